@@ -18,6 +18,7 @@ from marquee.plans.report_job import InputTables, load_inputs, run_report_job
 from marquee.schemas import ACTOR_SCHEMA, CATALOGUE_SCHEMAS, FILM_SCHEMA, required_columns
 from marquee.session import fresh_folder
 from marquee.sources import ParquetFolderSource, load_table, read_lines, write_lines
+from marquee.streaming import credit_stream, latest_result, start_report_stream
 
 
 def _inputs(spark: SparkSession, root: str) -> InputTables:
@@ -79,6 +80,36 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.labelled_counts({**t.by_name(), "result": result})
 
 
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter that stream the table stored at ``path``.
+
+    A table stored as a folder of parts streams that folder; a table stored
+    as one file streams its parent folder, filtered to that file name.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return parent, name
+    return path, None
+
+
+def streaming_long_film_actor_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report kept current over credits read as a stream of files.
+
+    Runs the stream over every credit file present (one or more
+    micro-batches), then returns the full result published after the last
+    batch. Progress and state live under a fresh shared folder.
+    """
+    t = _inputs(spark, root)
+    folder, glob = _stream_location(spark, ParquetFolderSource(spark, root).path("film_actor"))
+    out = fresh_folder(spark, "report-stream")
+    query = start_report_stream(
+        spark, credit_stream(spark, folder, file_glob=glob), t.films, t.actors, out
+    )
+    query.awaitTermination()
+    return latest_result(spark, out)
+
+
 # -- input audits -------------------------------------------------------------
 
 
