@@ -18,13 +18,18 @@ from marquee.plans.report_job import InputTables, load_inputs, run_report_job
 from marquee.schemas import ACTOR_SCHEMA, CATALOGUE_SCHEMAS, FILM_SCHEMA, required_columns
 from marquee.session import fresh_folder
 from marquee.sources import ParquetFolderSource, load_table, read_lines, write_lines
-from marquee.streaming import credit_stream, latest_result, start_report_stream
+from marquee.streaming import credit_stream, latest_result, publish_initial, start_report_stream
 
 
 def _inputs(spark: SparkSession, root: str) -> InputTables:
     return load_inputs(ParquetFolderSource(spark, root))
 
 
+def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One catalogue table, bound to its schema (NULLs not checked)."""
+    return load_table(ParquetFolderSource(spark, root), name, check_nulls=False)
+
+
 # -- the report and its outputs ---------------------------------------------
 
 
@@ -107,6 +112,8 @@ def streaming_long_film_actor_report(spark: SparkSession, root: str) -> DataFram
         spark, credit_stream(spark, folder, file_glob=glob), t.films, t.actors, out
     )
     query.awaitTermination()
+    # Without any credit file no batch runs; every name then has 0.
+    publish_initial(spark, t.actors, out)
     return latest_result(spark, out)
 
 
@@ -127,12 +134,12 @@ def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_credits(spark: SparkSession, root: str) -> DataFrame:
     """Actor and film pairs credited more than once."""
-    return audits.repeated_credits(_inputs(spark, root).credits)
+    return audits.repeated_credits(_table(spark, root, "film_actor"))
 
 
 def namesake_groups(spark: SparkSession, root: str) -> DataFrame:
     """Display names shared by several actors."""
-    return audits.namesake_groups(_inputs(spark, root).actors)
+    return audits.namesake_groups(_table(spark, root, "actor"))
 
 
 def required_null_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -164,13 +171,13 @@ def named_table_source(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_full_name(spark: SparkSession, root: str) -> DataFrame:
     """Every actor with its display name."""
-    actors = _inputs(spark, root).actors
+    actors = _table(spark, root, "actor")
     return actors.select("actor_id", full_name_column().alias("actor_name"))
 
 
 def filter_long_films(spark: SparkSession, root: str) -> DataFrame:
     """Films of 90 minutes or more, with all their columns."""
-    return ops.filter_long_films(_inputs(spark, root).films)
+    return ops.filter_long_films(_table(spark, root, "film"))
 
 
 def null_safe_inner_join(spark: SparkSession, root: str) -> DataFrame:

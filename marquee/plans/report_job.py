@@ -28,7 +28,7 @@ from marquee.plans.audits import required_null_counts
 from marquee.plans.report import long_film_actor_report, report_lines
 from marquee.schemas import CATALOGUE_SCHEMAS, required_columns
 from marquee.sources.binding import SchemaBindingError
-from marquee.sources.named import TableSource, load_table
+from marquee.sources.named import TableSource, load_tables
 from marquee.sources.text_sink import write_lines
 
 log = logging.getLogger("marquee.report")
@@ -58,10 +58,7 @@ class ReportRun:
 
 def load_inputs(source: TableSource) -> InputTables:
     """The three tables bound to their schemas (types only; NULLs unchecked)."""
-    tables = {
-        name: load_table(source, name, CATALOGUE_SCHEMAS[name], check_nulls=False)
-        for name in ("film", "actor", "film_actor")
-    }
+    tables = load_tables(source, ("film", "actor", "film_actor"), check_nulls=False)
     return InputTables(tables["film"], tables["film_actor"], tables["actor"])
 
 

@@ -15,6 +15,7 @@ from marquee.sources.named import (
     TableNotFoundError,
     TableSource,
     load_table,
+    load_tables,
 )
 from marquee.sources.text_sink import read_lines, write_lines
 
@@ -31,6 +32,7 @@ __all__ = [
     "can_up_cast",
     "check_required",
     "load_table",
+    "load_tables",
     "null_counts",
     "read_lines",
     "read_table",

@@ -7,6 +7,8 @@ catalog. An unknown name fails with ``could not load table <name>``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -83,6 +85,24 @@ def load_table(
     return bind_schema(df, schema, table=name, check_nulls=check_nulls)
 
 
+def load_tables(
+    source: TableSource,
+    names: Iterable[str],
+    check_nulls: bool = True,
+) -> dict[str, DataFrame]:
+    """Load and bind several catalogue tables by name.
+
+    Resolving a stored table reads its file listing and footers on the Spark
+    driver; the names are resolved concurrently so that this metadata work
+    overlaps. No table data is read unless ``check_nulls`` asks for the
+    NULL check of required columns.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        tables = list(pool.map(lambda n: load_table(source, n, check_nulls=check_nulls), names))
+    return dict(zip(names, tables))
+
+
 # The actor table by name, in its declared column order, in SQL.
 NAMED_ACTOR_SQL = """
 SELECT actor_id, first_name, last_name, last_update FROM actor

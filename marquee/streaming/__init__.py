@@ -3,7 +3,8 @@
 from marquee.streaming.report_stream import (
     credit_stream,
     latest_result,
+    publish_initial,
     start_report_stream,
 )
 
-__all__ = ["credit_stream", "latest_result", "start_report_stream"]
+__all__ = ["credit_stream", "latest_result", "publish_initial", "start_report_stream"]

@@ -40,6 +40,9 @@ from marquee.plans.report import long_film_copies
 from marquee.schemas import FILM_ACTOR_SCHEMA
 from marquee.sources.binding import bind_columns
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 MANIFEST_SCHEMA = StructType(
     [StructField("batch_id", LongType(), False), StructField("path", StringType(), False)]
 )
@@ -122,15 +125,16 @@ def start_report_stream(
     """Start the streaming report over ``credits`` (a streaming DataFrame).
 
     ``folder`` holds the checkpoint, the snapshots and the manifest; pass the
-    same folder to resume after a stop. With ``available_now`` the query
+    same folder to resume after a stop. A snapshot is published after every
+    batch; :func:`publish_initial` publishes one for the time before the
+    first batch. With ``available_now`` the query
     processes what has arrived and stops; otherwise it triggers every
     ``processing_time``.
     """
     layout = StreamLayout(folder.rstrip("/"))
-    if _manifest(spark, layout) is None:
-        # Before any credit, every name has 0.
-        empty = spark.createDataFrame([], "actor_id bigint, film_count bigint")
-        _publish(spark, layout, -1, _named_totals(actors, empty))
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        # Per-actor state lives in RocksDB on local disk, not in executor heap.
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
     long_path = layout.long_films()
     long_film_copies(films, min_length).write.parquet(long_path)
@@ -158,6 +162,17 @@ def start_report_stream(
     return writer.start()
 
 
+def publish_initial(spark: SparkSession, actors: DataFrame, folder: str) -> bool:
+    """Publish the result before any credit (every name at 0) if nothing has
+    been published under ``folder`` yet; returns whether it did."""
+    layout = StreamLayout(folder.rstrip("/"))
+    if _manifest(spark, layout) is not None:
+        return False
+    empty = spark.createDataFrame([], "actor_id bigint, film_count bigint")
+    _publish(spark, layout, -1, _named_totals(actors, empty))
+    return True
+
+
 def latest_result(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot published by the newest batch in ``folder``'s manifest."""
     layout = StreamLayout(folder.rstrip("/"))

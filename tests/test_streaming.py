@@ -7,7 +7,7 @@ import datetime as dt
 from fixtures import edge_tables
 
 from marquee.plans import report
-from marquee.streaming import credit_stream, latest_result, start_report_stream
+from marquee.streaming import credit_stream, latest_result, publish_initial, start_report_stream
 
 
 def _as_dict(df):
@@ -76,3 +76,11 @@ def test_results_published_before_any_credit(spark, scratch):
     ).awaitTermination()
     got = _as_dict(latest_result(spark, f"{scratch}/report"))
     assert got == dict.fromkeys(got, 0) and len(got) == 6
+
+
+def test_initial_result_has_every_name_at_zero(spark, scratch):
+    f, c, a = edge_tables(spark)
+    assert publish_initial(spark, a, f"{scratch}/report")
+    assert not publish_initial(spark, a, f"{scratch}/report")
+    got = _as_dict(latest_result(spark, f"{scratch}/report"))
+    assert got == dict.fromkeys(got, 0) and len(got) == 6
