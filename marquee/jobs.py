@@ -142,6 +142,11 @@ def namesake_groups(spark: SparkSession, root: str) -> DataFrame:
     return audits.namesake_groups(_table(spark, root, "actor"))
 
 
+def name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Report names that differ only in case, outer spaces or accent encoding."""
+    return audits.name_variants(_report(spark, root))
+
+
 def required_null_counts(spark: SparkSession, root: str) -> DataFrame:
     """NULLs in the required columns of the three tables, over every row."""
     t = _inputs(spark, root)

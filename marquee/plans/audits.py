@@ -93,6 +93,34 @@ def namesake_groups(actors: DataFrame) -> DataFrame:
     )
 
 
+# Collation under which two display names are taken for the same person: it
+# ignores case and treats composed and decomposed accents as equal.
+NAME_VARIANT_COLLATION = "UNICODE_CI"
+
+
+def name_variants(report: DataFrame) -> DataFrame:
+    """Report names that differ only in case, surrounding spaces or Unicode
+    composition, which the report counts apart.
+
+    One row per group of two or more such names: ``canonical_name`` is the
+    group's smallest name in code-point order, ``variants`` the number of
+    names and ``film_count`` the sum of their counts. Grouping is on the
+    trimmed name under the ``UNICODE_CI`` collation, evaluated in the JVM
+    and aggregated partially before the shuffle.
+    """
+    key = F.collate(F.trim(F.col("actor_name")), NAME_VARIANT_COLLATION)
+    return (
+        report.groupBy(key.alias("_key"))
+        .agg(
+            F.min("actor_name").alias("canonical_name"),
+            F.count(F.lit(1)).alias("variants"),
+            F.sum("film_count").cast("long").alias("film_count"),
+        )
+        .where(F.col("variants") >= 2)
+        .select("canonical_name", "variants", "film_count")
+    )
+
+
 def required_null_counts(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """``(table_name, column_name, null_count)`` per required column.
 

@@ -109,3 +109,38 @@ def test_report_matches_brute_force(spark, film_rows, credit_rows, actor_rows):
     a = spark.createDataFrame(actor_rows, "actor_id bigint, first_name string, last_name string")
     got = {r["actor_name"]: r["film_count"] for r in report.long_film_actor_report(f, c, a).collect()}
     assert got == brute_force_report(film_rows, credit_rows, actor_rows)
+
+
+def brute_force_variants(report_rows):
+    """Group names by NFC-normalized, trimmed, case-folded text."""
+    import unicodedata
+
+    groups: dict[str, list] = {}
+    for name, count in report_rows:
+        key = unicodedata.normalize("NFC", name.strip()).casefold()
+        groups.setdefault(key, []).append((name, count))
+    return sorted(
+        (min(n for n, _ in g), len(g), sum(c for _, c in g))
+        for g in groups.values()
+        if len(g) >= 2
+    )
+
+
+def test_name_variants_match_brute_force(spark):
+    # Made-up names for the test: case, outer spaces, composed and decomposed accents.
+    rows = [
+        ("ZOË KRAL", 3),
+        ("Zoë Kral", 1),
+        ("Zoë Kral", 2),
+        (" ZOË KRAL ", 0),
+        ("ZOE KRAL", 5),
+        ("ANN LEE", 4),
+        ("ann lee", 0),
+        ("BOB ROSS", 7),
+        ("BOB  ROSS", 1),
+    ]
+    report_df = spark.createDataFrame(rows, "actor_name string, film_count bigint")
+    got = sorted(tuple(r) for r in audits.name_variants(report_df).collect())
+    assert got == brute_force_variants(rows)
+    assert ("ANN LEE", 2, 4) in got
+    assert all(name != "ZOE KRAL" for name, _, _ in got)
