@@ -31,23 +31,25 @@ def _measures(df: DataFrame, measures: Mapping[str, F.Column]) -> DataFrame:
     return agg.select(F.inline(F.array(*pairs)))
 
 
-def credit_key_flags(films: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:
-    """Every credit with ``missing_film`` and ``missing_actor`` flags.
+def credit_key_flags(
+    films: DataFrame, credits: DataFrame, actors: DataFrame, columns: Sequence[str] = ()
+) -> DataFrame:
+    """``credits`` with ``missing_film`` and ``missing_actor`` flags.
 
     Each flag comes from a left join to the *distinct* ids of the other
     table, so the joined side is unique per key and a credit row is never
-    multiplied. A NULL id matches nothing and is flagged missing.
+    multiplied. A NULL id matches nothing and is flagged missing. ``columns``
+    names further credit columns to keep next to the two ids.
     """
     film_ids = films.select("film_id").distinct().withColumn("_has_film", F.lit(True))
     actor_ids = actors.select("actor_id").distinct().withColumn("_has_actor", F.lit(True))
+    kept = ["actor_id", "film_id", *columns]
     return (
-        credits.select("actor_id", "film_id", "last_update")
+        credits.select(*kept)
         .join(film_ids, "film_id", "left")
         .join(actor_ids, "actor_id", "left")
         .select(
-            "actor_id",
-            "film_id",
-            "last_update",
+            *kept,
             F.col("_has_film").isNull().alias("missing_film"),
             F.col("_has_actor").isNull().alias("missing_actor"),
         )
@@ -56,7 +58,7 @@ def credit_key_flags(films: DataFrame, credits: DataFrame, actors: DataFrame) ->
 
 def orphan_credits(films: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:
     """Credits whose film or actor (or both) does not exist, with flags."""
-    return credit_key_flags(films, credits, actors).where(
+    return credit_key_flags(films, credits, actors, ["last_update"]).where(
         F.col("missing_film") | F.col("missing_actor")
     )
 
@@ -169,21 +171,21 @@ def input_quality_profile(
             "actors_null_last_name": F.count_if(F.col("last_name").isNull()),
         },
     )
-    flags = credit_key_flags(films, credits, actors)
+    # Credits are read once: counted per (actor, film) pair (partially in each
+    # task), and the pairs, weighted by their count, carry every credit measure.
+    pairs = credits.groupBy("actor_id", "film_id").agg(F.count(F.lit(1)).alias("n"))
+    flagged = credit_key_flags(films, pairs, actors, ["n"])
+    n = F.col("n")
     credit_part = _measures(
-        flags,
+        flagged,
         {
-            "credit_rows": F.count(F.lit(1)),
-            "credits_missing_film": F.count_if(F.col("missing_film")),
-            "credits_missing_actor": F.count_if(F.col("missing_actor")),
+            "credit_rows": F.sum(n),
+            "credits_repeating_pair": F.sum(n) - F.count(F.lit(1)),
+            "credits_missing_film": F.sum(F.when(F.col("missing_film"), n)),
+            "credits_missing_actor": F.sum(F.when(F.col("missing_actor"), n)),
         },
     )
-    distinct_pairs = credits.groupBy("actor_id", "film_id").agg(F.count(F.lit(1)).alias("n"))
-    repeat_part = _measures(
-        distinct_pairs,
-        {"credits_repeating_pair": F.sum("n") - F.count(F.lit(1))},
-    )
-    return _union_all([film_part, actor_part, credit_part, repeat_part])
+    return _union_all([film_part, actor_part, credit_part])
 
 
 # Orphan credits in SQL.
