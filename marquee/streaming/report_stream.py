@@ -4,8 +4,10 @@ Credits are an append-only stream of Parquet files; films and actors are
 fixed lookup tables. The streaming plan is:
 
 * the long films are reduced to ``(film_id, copies)`` once per run and
-  written to the output folder, so micro-batches join a stored table
-  instead of re-scanning and re-aggregating the film table;
+  written to the output folder as a table bucketed on ``film_id``; each
+  micro-batch then shuffles only its own credits to meet the buckets,
+  instead of re-scanning, re-aggregating and re-shuffling the film table.
+  The display names are stored the same way, bucketed on ``actor_id``;
 * each micro-batch of credits joins that table on ``film_id`` and adds to a
   running sum per ``actor_id`` held in Spark's state store. There is no
   watermark: a late credit counts like any other, and ``last_update`` plays
@@ -65,8 +67,21 @@ class StreamLayout:
     def snapshot(self, batch_id: int) -> str:
         return f"{self.folder}/snapshots/batch={batch_id}-{uuid.uuid4().hex}"
 
-    def long_films(self) -> str:
-        return f"{self.folder}/long_films-{uuid.uuid4().hex}"
+    def lookup(self, name: str) -> tuple[str, str]:
+        """Folder and catalog table name for one run's copy of a lookup table."""
+        run = uuid.uuid4().hex
+        return f"{self.folder}/{name}-{run}", f"marquee_{name}_{run}"
+
+
+def _bucketed(spark: SparkSession, df: DataFrame, key: str, path: str, table: str) -> DataFrame:
+    """Write ``df`` as a table bucketed on ``key`` and read it back.
+
+    The bucket count is the session's shuffle partition count, so joins on
+    ``key`` with shuffled data need no exchange on this side.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    return spark.table(table)
 
 
 def credit_stream(
@@ -103,10 +118,13 @@ def _publish(spark: SparkSession, layout: StreamLayout, batch_id: int, result: D
     ).parquet(layout.manifest)
 
 
-def _named_totals(actors: DataFrame, per_actor: DataFrame) -> DataFrame:
+def _actor_names(actors: DataFrame) -> DataFrame:
+    return actors.select("actor_id", actor_full_name().alias("actor_name"))
+
+
+def _named_totals(names: DataFrame, per_actor: DataFrame) -> DataFrame:
     return (
-        actors.select("actor_id", actor_full_name().alias("actor_name"))
-        .join(per_actor, "actor_id", "left")
+        names.join(per_actor, "actor_id", "left")
         .groupBy("actor_name")
         .agg(F.coalesce(F.sum("film_count"), F.lit(0)).cast("long").alias("film_count"))
     )
@@ -136,9 +154,10 @@ def start_report_stream(
         # Per-actor state lives in RocksDB on local disk, not in executor heap.
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
-    long_path = layout.long_films()
-    long_film_copies(films, min_length).write.parquet(long_path)
-    long_films = spark.read.parquet(long_path)
+    long_films = _bucketed(
+        spark, long_film_copies(films, min_length), "film_id", *layout.lookup("long_films")
+    )
+    names = _bucketed(spark, _actor_names(actors), "actor_id", *layout.lookup("actor_names"))
 
     per_actor = (
         credits.select("film_id", "actor_id")
@@ -148,7 +167,7 @@ def start_report_stream(
     )
 
     def publish_batch(state: DataFrame, batch_id: int) -> None:
-        _publish(state.sparkSession, layout, batch_id, _named_totals(actors, state))
+        _publish(state.sparkSession, layout, batch_id, _named_totals(names, state))
 
     writer = (
         per_actor.writeStream.outputMode("complete")
@@ -169,7 +188,7 @@ def publish_initial(spark: SparkSession, actors: DataFrame, folder: str) -> bool
     if _manifest(spark, layout) is not None:
         return False
     empty = spark.createDataFrame([], "actor_id bigint, film_count bigint")
-    _publish(spark, layout, -1, _named_totals(actors, empty))
+    _publish(spark, layout, -1, _named_totals(_actor_names(actors), empty))
     return True
 
 
