@@ -7,6 +7,7 @@ sizes, coalesces small partitions and splits skewed ones.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,19 +46,30 @@ def build_session(
     return builder.getOrCreate()
 
 
+# Local-mode fallback folders, one per Spark application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for job outputs: ``spark.checkpoint.dir``.
 
     Every executor and the Spark driver must see this folder, so job outputs,
-    streaming checkpoints and tables that cut lineage go under it.
+    streaming checkpoints and tables that cut lineage go under it. Only when
+    Spark runs in local mode, where all tasks share one machine, does an
+    unset folder fall back to a new temporary folder for the application.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor shares, or pass output folders explicitly"
-        )
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        if sc.applicationId not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[sc.applicationId] = tempfile.mkdtemp(prefix="marquee-")
+        return _LOCAL_FOLDERS[sc.applicationId]
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a folder that every "
+        "executor shares, or pass output folders explicitly"
+    )
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

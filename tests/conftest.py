@@ -33,9 +33,12 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marquee-tests-"))
+        # The folder is fixed when the session starts; start one that has it.
+        session.stop()
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marquee-tests-"))
+        session = builder.getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
