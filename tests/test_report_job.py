@@ -45,3 +45,13 @@ def test_job_refuses_missing_column(spark, scratch):
     _register(f, c, a.drop("last_name"), "_job")
     with pytest.raises(SchemaBindingError, match="last_name"):
         run_report_job(spark, _Suffixed(spark), scratch)
+
+
+def test_command_line_report(spark, scratch):
+    from conftest import data_dir
+
+    from marquee.__main__ import main
+
+    assert main(["report", "--tables", data_dir("sf0.001"), "--output", f"{scratch}/out"]) == 0
+    lines = read_lines(spark, f"{scratch}/out/lines").collect()
+    assert len(lines) == spark.read.parquet(f"{scratch}/out/report").count() > 0
