@@ -9,6 +9,7 @@ from marquee.sources.binding import (
     null_counts,
 )
 from marquee.sources.jdbc import JdbcConnection, JdbcSource, read_table
+from marquee.sources.layout import BUCKET_KEYS, store_bucketed
 from marquee.sources.named import (
     CatalogSource,
     ParquetFolderSource,
@@ -20,6 +21,7 @@ from marquee.sources.named import (
 from marquee.sources.text_sink import read_lines, write_lines
 
 __all__ = [
+    "BUCKET_KEYS",
     "CatalogSource",
     "JdbcConnection",
     "JdbcSource",
@@ -36,5 +38,6 @@ __all__ = [
     "null_counts",
     "read_lines",
     "read_table",
+    "store_bucketed",
     "write_lines",
 ]
