@@ -9,12 +9,14 @@ session's shared folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marquee import operators as ops
 from marquee.functions import actor_full_name as full_name_column
 from marquee.plans import audits, report
 from marquee.plans.report_job import InputTables, load_inputs, run_report_job
+from marquee.plans.staging import BROADCAST_ROWS, stage
 from marquee.schemas import ACTOR_SCHEMA, CATALOGUE_SCHEMAS, FILM_SCHEMA, required_columns
 from marquee.session import fresh_folder
 from marquee.sources import ParquetFolderSource, load_table, read_lines, write_lines
@@ -127,9 +129,45 @@ def input_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
-    """Credits whose film or actor does not exist."""
+    """Credits whose film or actor does not exist.
+
+    The missing film and actor ids are found from per-key credit counts,
+    stored under a fresh shared folder and counted. Each set that proves
+    small is broadcast, so the credits are flagged without a shuffle; a
+    larger set is joined by shuffle.
+    """
     t = _inputs(spark, root)
-    return audits.orphan_credits(t.films, t.credits, t.actors)
+    missing_films, missing_actors = audits.missing_keys(t.films, t.credits, t.actors)
+    # Both key sets go to one stored table; their sizes are observed while it
+    # is written, so no extra job counts them.
+    kind = F.col("kind")
+    sizes = Observation("missing_keys")
+    stored = stage(
+        missing_films.select(F.lit("film").alias("kind"), F.col("film_id").alias("id"), "credits")
+        .unionByName(
+            missing_actors.select(
+                F.lit("actor").alias("kind"), F.col("actor_id").alias("id"), "credits"
+            )
+        )
+        .observe(
+            sizes,
+            F.count_if(kind == "film").alias("film"),
+            F.count_if(kind == "actor").alias("actor"),
+        ),
+        fresh_folder(spark, "orphan-keys"),
+    )
+    keys = (
+        stored.where(kind == "film").select(F.col("id").alias("film_id"), "credits"),
+        stored.where(kind == "actor").select(F.col("id").alias("actor_id"), "credits"),
+    )
+    return audits.orphan_credits(
+        t.films,
+        t.credits,
+        t.actors,
+        keys=keys,
+        broadcast_films=sizes.get["film"] <= BROADCAST_ROWS,
+        broadcast_actors=sizes.get["actor"] <= BROADCAST_ROWS,
+    )
 
 
 def repeated_credits(spark: SparkSession, root: str) -> DataFrame:

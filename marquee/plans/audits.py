@@ -31,35 +31,60 @@ def _measures(df: DataFrame, measures: Mapping[str, F.Column]) -> DataFrame:
     return agg.select(F.inline(F.array(*pairs)))
 
 
-def credit_key_flags(
-    films: DataFrame, credits: DataFrame, actors: DataFrame, columns: Sequence[str] = ()
+def missing_keys(
+    films: DataFrame, credits: DataFrame, actors: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Credit ``film_id`` values with no film and ``actor_id`` values with no
+    actor, each with its number of credits.
+
+    Credits are counted per key first (partially in each task, so a hot key
+    moves as one row per task); the anti joins then run on distinct keys. A
+    NULL key matches nothing and is kept as missing.
+    """
+    per_film = credits.groupBy("film_id").agg(F.count(F.lit(1)).alias("credits"))
+    per_actor = credits.groupBy("actor_id").agg(F.count(F.lit(1)).alias("credits"))
+    return (
+        per_film.join(films.select("film_id"), "film_id", "left_anti"),
+        per_actor.join(actors.select("actor_id"), "actor_id", "left_anti"),
+    )
+
+
+def orphan_credits(
+    films: DataFrame,
+    credits: DataFrame,
+    actors: DataFrame,
+    keys: tuple[DataFrame, DataFrame] | None = None,
+    broadcast_films: bool = False,
+    broadcast_actors: bool = False,
 ) -> DataFrame:
-    """``credits`` with ``missing_film`` and ``missing_actor`` flags.
+    """Credits whose film or actor (or both) does not exist, with flags.
 
-    Each flag comes from a left join to the *distinct* ids of the other
-    table, so the joined side is unique per key and a credit row is never
-    multiplied. A NULL id matches nothing and is flagged missing. ``columns``
-    names further credit columns to keep next to the two ids.
+    Each credit is matched against the *missing* keys rather than against
+    every film and actor. ``keys`` passes precomputed :func:`missing_keys`
+    (for example stored and counted). ``broadcast_films`` and
+    ``broadcast_actors`` are for a caller who has checked that set's size:
+    the credits are then flagged map-side against it without a shuffle.
     """
-    film_ids = films.select("film_id").distinct().withColumn("_has_film", F.lit(True))
-    actor_ids = actors.select("actor_id").distinct().withColumn("_has_actor", F.lit(True))
-    kept = ["actor_id", "film_id", *columns]
+    missing_films, missing_actors = keys or missing_keys(films, credits, actors)
+    missing_films = missing_films.select("film_id", F.lit(True).alias("_no_film"))
+    missing_actors = missing_actors.select("actor_id", F.lit(True).alias("_no_actor"))
+    if broadcast_films:
+        missing_films = F.broadcast(missing_films)
+    if broadcast_actors:
+        missing_actors = F.broadcast(missing_actors)
+    film_id, actor_id = F.col("film_id"), F.col("actor_id")
     return (
-        credits.select(*kept)
-        .join(film_ids, "film_id", "left")
-        .join(actor_ids, "actor_id", "left")
+        credits.select("actor_id", "film_id", "last_update")
+        .join(missing_films, "film_id", "left")
+        .join(missing_actors, "actor_id", "left")
         .select(
-            *kept,
-            F.col("_has_film").isNull().alias("missing_film"),
-            F.col("_has_actor").isNull().alias("missing_actor"),
+            "actor_id",
+            "film_id",
+            "last_update",
+            (film_id.isNull() | F.col("_no_film").isNotNull()).alias("missing_film"),
+            (actor_id.isNull() | F.col("_no_actor").isNotNull()).alias("missing_actor"),
         )
-    )
-
-
-def orphan_credits(films: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:
-    """Credits whose film or actor (or both) does not exist, with flags."""
-    return credit_key_flags(films, credits, actors, ["last_update"]).where(
-        F.col("missing_film") | F.col("missing_actor")
+        .where(F.col("missing_film") | F.col("missing_actor"))
     )
 
 
@@ -171,21 +196,21 @@ def input_quality_profile(
             "actors_null_last_name": F.count_if(F.col("last_name").isNull()),
         },
     )
-    # Credits are read once: counted per (actor, film) pair (partially in each
-    # task), and the pairs, weighted by their count, carry every credit measure.
+    # Raw credits are only aggregated, never joined: per (actor, film) pair for
+    # the repeats, and per key for the missing films and actors.
     pairs = credits.groupBy("actor_id", "film_id").agg(F.count(F.lit(1)).alias("n"))
-    flagged = credit_key_flags(films, pairs, actors, ["n"])
-    n = F.col("n")
-    credit_part = _measures(
-        flagged,
+    pair_part = _measures(
+        pairs,
         {
-            "credit_rows": F.sum(n),
-            "credits_repeating_pair": F.sum(n) - F.count(F.lit(1)),
-            "credits_missing_film": F.sum(F.when(F.col("missing_film"), n)),
-            "credits_missing_actor": F.sum(F.when(F.col("missing_actor"), n)),
+            "credit_rows": F.sum("n"),
+            "credits_repeating_pair": F.sum("n") - F.count(F.lit(1)),
         },
     )
-    return _union_all([film_part, actor_part, credit_part])
+    missing_films, missing_actors = missing_keys(films, credits, actors)
+    missing_part = _measures(
+        missing_films, {"credits_missing_film": F.sum("credits")}
+    ).unionByName(_measures(missing_actors, {"credits_missing_actor": F.sum("credits")}))
+    return _union_all([film_part, actor_part, pair_part, missing_part])
 
 
 # Orphan credits in SQL.

@@ -144,3 +144,34 @@ def test_name_variants_match_brute_force(spark):
     assert got == brute_force_variants(rows)
     assert ("ANN LEE", 2, 4) in got
     assert all(name != "ZOE KRAL" for name, _, _ in got)
+
+
+def test_orphan_credits_same_with_and_without_broadcast(spark, scratch):
+    from marquee.plans.staging import has_at_most, stage
+
+    f, c, a = edge_tables(spark)
+    c = c.unionByName(
+        spark.createDataFrame([(None, 101, None), (111, None, None)], c.schema)
+    )
+    films_missing, actors_missing = audits.missing_keys(f, c, a)
+    keys = (stage(films_missing, f"{scratch}/f"), stage(actors_missing, f"{scratch}/a"))
+    assert has_at_most(keys[0], 10) and not has_at_most(keys[0], 0)
+    shuffled = audits.orphan_credits(f, c, a, keys=keys)
+    broadcast = audits.orphan_credits(f, c, a, keys=keys, broadcast_films=True, broadcast_actors=True)
+
+    def rows(df):
+        return sorted(
+            (r["actor_id"] or -1, r["film_id"] or -1, r["missing_film"], r["missing_actor"])
+            for r in df.collect()
+        )
+
+    assert rows(shuffled) == rows(broadcast) == [
+        (-1, 101, False, True),
+        (111, -1, True, False),
+        (116, 999, True, False),
+        (999, 105, False, True),
+    ]
+    plan = broadcast._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in plan
