@@ -17,9 +17,17 @@ from marquee.functions import actor_full_name as full_name_column
 from marquee.plans import audits, report
 from marquee.plans.report_job import InputTables, load_inputs, run_report_job
 from marquee.plans.staging import BROADCAST_ROWS, stage
-from marquee.schemas import ACTOR_SCHEMA, CATALOGUE_SCHEMAS, FILM_SCHEMA, required_columns
+from marquee.schemas import (
+    ACTOR_SCHEMA,
+    CATALOGUE_SCHEMAS,
+    FILM_ACTOR_SCHEMA,
+    FILM_SCHEMA,
+    required_columns,
+)
 from marquee.session import fresh_folder
 from marquee.sources import ParquetFolderSource, load_table, read_lines, write_lines
+from marquee.sources.arrival import ARRIVAL_COLUMNS, with_arrival_order
+from marquee.sources.binding import bind_columns
 from marquee.streaming import credit_stream, latest_result, publish_initial, start_report_stream
 
 
@@ -170,6 +178,14 @@ def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def late_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Credits stamped earlier than a credit that arrived before them, in file order."""
+    source = ParquetFolderSource(spark, root)
+    scan = with_arrival_order(source.load("film_actor"))
+    credits = bind_columns(scan, FILM_ACTOR_SCHEMA, "film_actor", keep=ARRIVAL_COLUMNS)
+    return audits.late_credits(credits)
+
+
 def repeated_credits(spark: SparkSession, root: str) -> DataFrame:
     """Actor and film pairs credited more than once."""
     return audits.repeated_credits(_table(spark, root, "film_actor"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import actor_full_name
@@ -148,6 +148,64 @@ def name_variants(report: DataFrame) -> DataFrame:
     )
 
 
+# Credits stamped this many days before the latest time already seen count as
+# late: the delay of a watermark that would drop them.
+LATE_CREDIT_DAYS = 90
+
+
+def late_credits(
+    credits: DataFrame, allowed_delay_days: int = LATE_CREDIT_DAYS, chunk_rows: int = 1_000_000
+) -> DataFrame:
+    """Credits stamped long before credits that arrived ahead of them.
+
+    ``credits`` carries the arrival position of
+    :func:`marquee.sources.arrival.with_arrival_order`. ``latest_before`` is
+    the latest ``last_update`` of all credits that arrived earlier; a credit
+    is late when its own ``last_update`` is more than ``allowed_delay_days``
+    before that. These are the credits a stream with a watermark of that
+    delay would drop, and which the streaming report still counts. Credits
+    without a ``last_update`` are never late.
+
+    The running maximum is computed in chunks of ``chunk_rows`` consecutive
+    rows of a file. Each chunk's maximum goes into a small table with one row
+    per chunk; a window over that table gives each chunk the latest time seen
+    before it. Within a chunk, a window ordered by position adds the rows
+    before each row. No task holds more than one chunk of credits.
+    """
+    file_time, file, row = (F.col(c) for c in ("arrival_file_time", "arrival_file", "arrival_row"))
+    chunked = credits.withColumn("_chunk", F.floor(row / F.lit(chunk_rows)))
+    chunk_keys = ["arrival_file_time", "arrival_file", "_chunk"]
+    earlier_chunks = Window.orderBy(*chunk_keys).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        chunked.groupBy(*chunk_keys)
+        .agg(F.max("last_update").alias("_chunk_max"))
+        .select(*chunk_keys, F.max("_chunk_max").over(earlier_chunks).alias("_before_chunk"))
+    )
+    earlier_rows = (
+        Window.partitionBy(*chunk_keys)
+        .orderBy(row)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    latest_before = F.greatest(F.col("_before_chunk"), F.max("last_update").over(earlier_rows))
+    return (
+        chunked.join(carried, chunk_keys)
+        .select(
+            "actor_id",
+            "film_id",
+            "last_update",
+            latest_before.alias("latest_before"),
+            file.alias("arrival_file"),
+            row.alias("arrival_row"),
+            file_time,
+        )
+        .where(
+            F.col("last_update")
+            < F.col("latest_before") - F.make_dt_interval(days=F.lit(allowed_delay_days))
+        )
+        .drop("arrival_file_time")
+    )
+
+
 def required_null_counts(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """``(table_name, column_name, null_count)`` per required column.
 

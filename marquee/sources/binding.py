@@ -126,11 +126,14 @@ def _resolve(df: DataFrame, name: str, case_sensitive: bool) -> str | None:
     return hits[0] if hits else None
 
 
-def bind_columns(df: DataFrame, schema: StructType, table: str = "table") -> DataFrame:
+def bind_columns(
+    df: DataFrame, schema: StructType, table: str = "table", keep: Iterable[str] = ()
+) -> DataFrame:
     """Project and cast ``df`` to ``schema`` by column name; no data is read.
 
     Raises :class:`SchemaBindingError` naming the column for a missing column
-    or a cast that could lose values.
+    or a cast that could lose values. Columns named in ``keep`` follow the
+    declared ones unchanged.
     """
     case_sensitive = (
         df.sparkSession.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
@@ -150,7 +153,7 @@ def bind_columns(df: DataFrame, schema: StructType, table: str = "table") -> Dat
         if source_types[src] != field.dataType:
             column = column.cast(field.dataType)
         projection.append(column.alias(field.name))
-    return df.select(*projection)
+    return df.select(*projection, *[F.col(f"`{c}`") for c in keep])
 
 
 def null_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -175,3 +175,47 @@ def test_orphan_credits_same_with_and_without_broadcast(spark, scratch):
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan
+
+
+def test_late_credits_match_brute_force(spark, scratch):
+    import datetime as dt
+
+    from marquee.schemas import FILM_ACTOR_SCHEMA
+    from marquee.sources import ParquetFolderSource, bind_columns
+    from marquee.sources.arrival import ARRIVAL_COLUMNS, with_arrival_order
+
+    day = dt.timedelta(days=1)
+    t0 = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
+    # Arrival order: three files, written one after another.
+    files = [
+        [t0, t0 + 3 * day, t0 + day, None, t0 + 4 * day],
+        [t0 + 2 * day, t0 + 10 * day, t0 + 5 * day],
+        [t0 + 6 * day, t0, t0 + 11 * day, t0 + 9 * day],
+    ]
+    for i, stamps in enumerate(files):
+        rows = [(i * 10 + j, 100 + j, ts) for j, ts in enumerate(stamps)]
+        spark.createDataFrame(rows, FILM_ACTOR_SCHEMA).coalesce(1).write.parquet(
+            f"{scratch}/film_actor.parquet/batch-{i}"
+        )
+    scan = with_arrival_order(
+        spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/film_actor.parquet")
+    )
+    credits = bind_columns(scan, FILM_ACTOR_SCHEMA, keep=ARRIVAL_COLUMNS)
+
+    def brute(delay_days):
+        seen, late = None, []
+        for i, stamps in enumerate(files):
+            for j, ts in enumerate(stamps):
+                if ts is not None and seen is not None and ts < seen - delay_days * day:
+                    late.append((i * 10 + j, seen))
+                if ts is not None and (seen is None or ts > seen):
+                    seen = ts
+        return sorted(late)
+
+    for delay in (0, 1, 4):
+        for chunk in (2, 100):
+            got = sorted(
+                (r["actor_id"], r["latest_before"].replace(tzinfo=dt.timezone.utc))
+                for r in audits.late_credits(credits, delay, chunk_rows=chunk).collect()
+            )
+            assert got == brute(delay), (delay, chunk)
