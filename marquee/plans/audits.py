@@ -154,7 +154,7 @@ LATE_CREDIT_DAYS = 90
 
 
 def late_credits(
-    credits: DataFrame, allowed_delay_days: int = LATE_CREDIT_DAYS, chunk_rows: int = 1_000_000
+    credits: DataFrame, allowed_delay_days: int = LATE_CREDIT_DAYS, chunk_rows: int = 100_000
 ) -> DataFrame:
     """Credits stamped long before credits that arrived ahead of them.
 
@@ -166,43 +166,55 @@ def late_credits(
     delay would drop, and which the streaming report still counts. Credits
     without a ``last_update`` are never late.
 
-    The running maximum is computed in chunks of ``chunk_rows`` consecutive
-    rows of a file. Each chunk's maximum goes into a small table with one row
-    per chunk; a window over that table gives each chunk the latest time seen
-    before it. Within a chunk, a window ordered by position adds the rows
-    before each row. No task holds more than one chunk of credits.
+    The running maximum is built in three levels, none of which puts more
+    than a slice of the data in one task:
+
+    1. each file is cut into chunks of ``chunk_rows`` consecutive rows, and
+       each chunk's maximum is aggregated (one row per chunk);
+    2. per file, a window over its chunks gives the latest time in the
+       file's earlier chunks; a window over the files (one row per file)
+       gives the latest time in all earlier files;
+    3. per chunk, a window ordered by row adds the chunk's earlier rows.
     """
-    file_time, file, row = (F.col(c) for c in ("arrival_file_time", "arrival_file", "arrival_row"))
+    file_keys = ["arrival_file_time", "arrival_file"]
+    chunk_keys = [*file_keys, "_chunk"]
+    row = F.col("arrival_row")
     chunked = credits.withColumn("_chunk", F.floor(row / F.lit(chunk_rows)))
-    chunk_keys = ["arrival_file_time", "arrival_file", "_chunk"]
-    earlier_chunks = Window.orderBy(*chunk_keys).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        chunked.groupBy(*chunk_keys)
-        .agg(F.max("last_update").alias("_chunk_max"))
-        .select(*chunk_keys, F.max("_chunk_max").over(earlier_chunks).alias("_before_chunk"))
+
+    chunk_max = chunked.groupBy(*chunk_keys).agg(F.max("last_update").alias("_max"))
+    earlier_in_file = (
+        Window.partitionBy(*file_keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    earlier_files = Window.orderBy(*file_keys).rowsBetween(Window.unboundedPreceding, -1)
+    file_carry = (
+        chunk_max.groupBy(*file_keys)
+        .agg(F.max("_max").alias("_file_max"))
+        .select(*file_keys, F.max("_file_max").over(earlier_files).alias("_before_file"))
     )
+    chunk_carry = chunk_max.select(
+        *chunk_keys, F.max("_max").over(earlier_in_file).alias("_before_in_file")
+    ).join(file_carry, file_keys)
+
     earlier_rows = (
-        Window.partitionBy(*chunk_keys)
-        .orderBy(row)
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*chunk_keys).orderBy(row).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    latest_before = F.greatest(
+        F.col("_before_file"),
+        F.col("_before_in_file"),
+        F.max("last_update").over(earlier_rows),
     )
-    latest_before = F.greatest(F.col("_before_chunk"), F.max("last_update").over(earlier_rows))
+    delay = F.make_dt_interval(days=F.lit(allowed_delay_days))
     return (
-        chunked.join(carried, chunk_keys)
+        chunked.join(chunk_carry, chunk_keys)
         .select(
             "actor_id",
             "film_id",
             "last_update",
             latest_before.alias("latest_before"),
-            file.alias("arrival_file"),
+            F.col("arrival_file"),
             row.alias("arrival_row"),
-            file_time,
-        )
-        .where(
-            F.col("last_update")
-            < F.col("latest_before") - F.make_dt_interval(days=F.lit(allowed_delay_days))
         )
-        .drop("arrival_file_time")
+        .where(F.col("last_update") < F.col("latest_before") - delay)
     )
 
 
