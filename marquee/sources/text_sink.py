@@ -8,6 +8,7 @@ decomposed characters survive a round trip byte for byte.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -15,11 +16,16 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> Non
 
     ``mode`` is Spark's save mode. The default refuses to write over an
     existing folder; pass ``"overwrite"`` to have Spark replace the folder's
-    earlier output.
+    earlier output. A row containing a line feed would come back as two
+    lines, so the write fails on such a row instead.
     """
     if len(lines.columns) != 1:
         raise ValueError(f"expected one text column, got {lines.columns}")
-    lines.write.mode(mode).option("lineSep", "\n").text(path)
+    text = F.col(f"`{lines.columns[0]}`")
+    guarded = F.when(
+        text.contains("\n"), F.raise_error(F.lit("a report line contains a line feed"))
+    ).otherwise(text)
+    lines.select(guarded.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
