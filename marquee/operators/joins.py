@@ -6,12 +6,14 @@ use hash partitioning, sort-merge or broadcast like any other; note that
 all NULL keys then share one partition.
 
 Outer joins are planned as an inner join plus an anti join of the kept side
-against the *distinct* keys of the other side. Adaptive execution can split
-a hot key on either side of an inner join, but never on the side of an outer
-join whose rows may go unmatched; with one actor holding a tenth of all
-credits, a plain ``credits RIGHT JOIN actors`` would leave that actor's
-credits in one task. The distinct keys collapse the hot key map-side before
-the anti join shuffles.
+against the *distinct* keys of the other side. Adaptive execution splits a
+hot key by cutting one side's partition into pieces and copying the other
+side's partition to each piece. The side whose unmatched rows are kept must
+not be copied, or those rows would come out once per piece. So in a plain
+``credits RIGHT JOIN actors``, where one actor holds a tenth of all credits,
+that actor's credits stay in one task. An inner join can be split on either
+side, and the distinct keys of the anti join collapse the hot key map-side
+before they are shuffled.
 """
 
 from __future__ import annotations
