@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _source(spark, args):
     from marquee.sources import CatalogSource, JdbcConnection, JdbcSource, ParquetFolderSource
+    from marquee.sources.jdbc import FILM_SMALLINT_COLUMNS
 
     if args.jdbc_host:
         password = os.environ.get(args.password_env or "", "")
@@ -56,7 +57,7 @@ def _source(spark, args):
             args.jdbc_host, args.jdbc_port, args.jdbc_database, args.jdbc_user, password
         )
         split = {"film": "film_id", "actor": "actor_id", "film_actor": "film_id"}
-        return JdbcSource(spark, conn, split, args.partitions)
+        return JdbcSource(spark, conn, split, args.partitions, {"film": FILM_SMALLINT_COLUMNS})
     if args.catalog:
         return CatalogSource(spark)
     if not args.tables:

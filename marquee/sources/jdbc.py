@@ -149,13 +149,17 @@ class JdbcSource:
     """A table source over one database: each name is read in parallel ranges.
 
     ``partition_columns`` names the split column per table; a table without
-    one is read by a single query.
+    one is read by a single query. ``custom_schemas`` gives Spark's
+    ``customSchema`` per table, for columns the driver reports wider than
+    declared (``smallint`` read as ``int``, for instance), which binding
+    would otherwise refuse as narrowing.
     """
 
     spark: SparkSession
     conn: JdbcConnection
     partition_columns: dict[str, str] = field(default_factory=dict)
     num_partitions: int | None = None
+    custom_schemas: dict[str, str] = field(default_factory=dict)
 
     def load(self, name: str) -> DataFrame:
         return read_table(
@@ -164,4 +168,11 @@ class JdbcSource:
             name,
             partition_column=self.partition_columns.get(name),
             num_partitions=self.num_partitions,
+            custom_schema=self.custom_schemas.get(name),
         )
+
+
+# The film table's smallint columns, for databases whose driver widens them.
+FILM_SMALLINT_COLUMNS = (
+    "language_id SMALLINT, original_language_id SMALLINT, rental_duration SMALLINT, length SMALLINT"
+)
