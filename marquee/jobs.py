@@ -285,5 +285,14 @@ def film_indicator(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reduce_by_key(spark: SparkSession, root: str) -> DataFrame:
-    """Credits per actor name in any existing film, summed from indicator rows."""
-    return ops.reduce_by_key(ops.film_indicator(attach_actor_name(spark, root)))
+    """Credits per actor name in any existing film, summed by name.
+
+    The rows summed are ``(name, count)`` per actor row, where count is that
+    actor's matches over all films: the bridge join's indicator rows already
+    added up per actor, partially in each task. Addition is associative, so
+    summing these by name gives the same result as summing one indicator row
+    per bridge row, without materializing the bridge join.
+    """
+    t = _inputs(spark, root)
+    per_actor = report.long_film_credits_by_actor_id(t.films, t.credits, t.actors, min_length=None)
+    return ops.reduce_by_key(per_actor.select("actor_name", "film_count"))

@@ -31,17 +31,19 @@ from marquee.functions import actor_full_name, report_line
 from marquee.operators.filters import LONG_FILM_MINUTES, filter_long_films
 
 
-def long_film_copies(films: DataFrame, min_length: int = LONG_FILM_MINUTES) -> DataFrame:
-    """``(film_id, copies)``: each long film once, with its number of rows."""
-    return (
-        filter_long_films(films.select("film_id", "length"), min_length)
-        .groupBy("film_id")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+def long_film_copies(films: DataFrame, min_length: int | None = LONG_FILM_MINUTES) -> DataFrame:
+    """``(film_id, copies)``: each long film once, with its number of rows.
+
+    With ``min_length=None`` every film counts, whatever its length.
+    """
+    films = films.select("film_id", "length")
+    if min_length is not None:
+        films = filter_long_films(films, min_length)
+    return films.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def long_credits_per_actor(
-    films: DataFrame, credits: DataFrame, min_length: int = LONG_FILM_MINUTES
+    films: DataFrame, credits: DataFrame, min_length: int | None = LONG_FILM_MINUTES
 ) -> DataFrame:
     """``(actor_id, film_count)``: (long film row, credit) matches per credited actor."""
     return (
@@ -56,7 +58,7 @@ def long_film_credits_by_actor_id(
     films: DataFrame,
     credits: DataFrame,
     actors: DataFrame,
-    min_length: int = LONG_FILM_MINUTES,
+    min_length: int | None = LONG_FILM_MINUTES,
 ) -> DataFrame:
     """One row per actor row: ``(actor_id, actor_name, film_count)``.
 
@@ -78,7 +80,7 @@ def long_film_actor_report(
     films: DataFrame,
     credits: DataFrame,
     actors: DataFrame,
-    min_length: int = LONG_FILM_MINUTES,
+    min_length: int | None = LONG_FILM_MINUTES,
 ) -> DataFrame:
     """``(actor_name, film_count)``: one row per distinct display name.
 

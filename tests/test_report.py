@@ -151,3 +151,13 @@ def test_repartitioning_changes_nothing(spark):
         f.repartition(3), c.repartition(5, "film_id"), a.repartition(2)
     )
     assert as_dict(shuffled) == base
+
+
+def test_reduce_over_per_actor_sums_equals_reduce_over_bridge_rows(spark):
+    f, c, a = edge_tables(spark)
+    bridge = ops.attach_actor_name(ops.project_film_actor(f, c), a)
+    via_rows = ops.reduce_by_key(ops.film_indicator(bridge))
+    per_actor = report.long_film_credits_by_actor_id(f, c, a, min_length=None)
+    via_sums = ops.reduce_by_key(per_actor.select("actor_name", "film_count"))
+    assert as_dict(via_rows) == as_dict(via_sums)
+    assert as_dict(via_sums)["Ann Short"] == 2
