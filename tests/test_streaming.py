@@ -84,3 +84,26 @@ def test_initial_result_has_every_name_at_zero(spark, scratch):
     assert not publish_initial(spark, a, f"{scratch}/report")
     got = _as_dict(latest_result(spark, f"{scratch}/report"))
     assert got == dict.fromkeys(got, 0) and len(got) == 6
+
+
+def test_continuous_trigger_picks_up_new_files(spark, scratch):
+    f, c, a = edge_tables(spark)
+    incoming = f"{scratch}/incoming"
+    out = f"{scratch}/report"
+    expected = _as_dict(report.long_film_actor_report(f, c, a))
+    n = c.count()
+    _write_credit_files(c, incoming, 0, 4)
+    query = start_report_stream(
+        spark, credit_stream(spark, f"{incoming}/*"), f, a, out,
+        available_now=False, processing_time="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        _write_credit_files(c, incoming, 4, 9)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    # Restarted on the same folder, the query resumes after the files it read.
+    _write_credit_files(c, incoming, 9, n)
+    start_report_stream(spark, credit_stream(spark, f"{incoming}/*"), f, a, out).awaitTermination()
+    assert _as_dict(latest_result(spark, out)) == expected
