@@ -28,6 +28,7 @@ snapshot of the newest batch in the manifest (:func:`latest_result`).
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -154,10 +155,16 @@ def start_report_stream(
         # Per-actor state lives in RocksDB on local disk, not in executor heap.
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
-    long_films = _bucketed(
-        spark, long_film_copies(films, min_length), "film_id", *layout.lookup("long_films")
-    )
-    names = _bucketed(spark, _actor_names(actors), "actor_id", *layout.lookup("actor_names"))
+    # The two lookup tables are independent jobs; Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        long_job = pool.submit(
+            _bucketed, spark, long_film_copies(films, min_length), "film_id",
+            *layout.lookup("long_films"),
+        )
+        names_job = pool.submit(
+            _bucketed, spark, _actor_names(actors), "actor_id", *layout.lookup("actor_names")
+        )
+        long_films, names = long_job.result(), names_job.result()
 
     per_actor = (
         credits.select("film_id", "actor_id")
