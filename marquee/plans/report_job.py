@@ -22,9 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.aggregates import labelled_counts
 from marquee.operators.filters import LONG_FILM_MINUTES
-from marquee.plans.audits import required_null_counts
 from marquee.plans.report import long_film_actor_report, report_lines
 from marquee.schemas import CATALOGUE_SCHEMAS, required_columns
 from marquee.sources.binding import SchemaBindingError
@@ -65,19 +63,27 @@ def load_inputs(source: TableSource) -> InputTables:
 def validate_inputs(inputs: InputTables) -> dict[str, int]:
     """Row count per table; fails on a NULL in any required column.
 
-    One Spark job over the required columns of all three tables; the result
-    is a handful of rows.
+    One Spark job: each table is read once, only its required columns, by
+    one aggregate that counts its rows and the NULLs of each such column.
+    The result is a handful of rows.
     """
-    tables = inputs.by_name()
-    nulls = required_null_counts(
-        {name: (df, required_columns(CATALOGUE_SCHEMAS[name])) for name, df in tables.items()}
-    ).select("table_name", "column_name", F.col("null_count").alias("n"))
-    rows = labelled_counts(tables).select(
-        "table_name", F.lit(None).cast("string").alias("column_name"), F.col("row_count").alias("n")
-    )
+    parts = []
+    for name, df in inputs.by_name().items():
+        required = required_columns(CATALOGUE_SCHEMAS[name])
+        counts = df.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(c) for c in required],
+        )
+        cells = [F.struct(F.lit(None).cast("string").alias("column_name"), F.col("_rows").alias("n"))]
+        cells += [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n")) for c in required]
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells))))
+    checks = parts[0]
+    for part in parts[1:]:
+        checks = checks.unionByName(part)
+
     counts: dict[str, int] = {}
     offending = []
-    for row in nulls.unionByName(rows).collect():
+    for row in checks.collect():
         if row["column_name"] is None:
             counts[row["table_name"]] = row["n"]
         elif row["n"]:
