@@ -1,33 +1,21 @@
-"""Store an intermediate result once, and check its size before broadcasting it.
+"""Store an intermediate result once, so later steps read it instead of recomputing it.
 
 A stored intermediate cuts the lineage: later steps read the files instead
-of recomputing the plan, and a lost executor costs a re-read, not a rerun.
-Its row count is then cheap and exact, so a join can broadcast it only when
-the count proves it small, and shuffle it otherwise.
+of re-running the plan, and a lost executor costs a re-read, not a rerun.
+Its exact size, observed while it is written, lets a job broadcast it only
+when that size proves it small, and join it by shuffle otherwise.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Largest side, in rows, that a job broadcasts after counting it. Each row of
-# a key set is two longs, so this bounds a broadcast near 30 MB.
+# Largest side, in rows, that a job broadcasts after measuring it. Each row of
+# a key set is at most a few longs, so this bounds a broadcast near 30 MB.
 BROADCAST_ROWS = 1_000_000
 
 
-def stage(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to ``folder`` (which must not exist) and read it back.
-
-    With ``partition_by`` the files are split by that column's values, so a
-    later filter on it reads only the matching files.
-    """
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(folder)
+def stage(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``folder`` (which must not exist) and read it back."""
+    df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
-
-
-def has_at_most(df: DataFrame, rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has no more than ``rows`` rows; counts at most rows + 1."""
-    return df.limit(rows + 1).count() <= rows

@@ -147,7 +147,7 @@ def test_name_variants_match_brute_force(spark):
 
 
 def test_orphan_credits_same_with_and_without_broadcast(spark, scratch):
-    from marquee.plans.staging import has_at_most, stage
+    from marquee.plans.staging import stage
 
     f, c, a = edge_tables(spark)
     c = c.unionByName(
@@ -155,7 +155,7 @@ def test_orphan_credits_same_with_and_without_broadcast(spark, scratch):
     )
     films_missing, actors_missing = audits.missing_keys(f, c, a)
     keys = (stage(films_missing, f"{scratch}/f"), stage(actors_missing, f"{scratch}/a"))
-    assert has_at_most(keys[0], 10) and not has_at_most(keys[0], 0)
+    assert keys[0].count() == 2 and keys[1].count() == 2
     shuffled = audits.orphan_credits(f, c, a, keys=keys)
     broadcast = audits.orphan_credits(f, c, a, keys=keys, broadcast_films=True, broadcast_actors=True)
 
