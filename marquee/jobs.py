@@ -25,7 +25,7 @@ from marquee.schemas import (
     required_columns,
 )
 from marquee.session import fresh_folder
-from marquee.sources import ParquetFolderSource, load_table, read_lines, write_lines
+from marquee.sources import ParquetFolderSource, load_table, load_tables, read_lines, write_lines
 from marquee.sources.arrival import ARRIVAL_COLUMNS, with_arrival_order
 from marquee.sources.binding import bind_columns
 from marquee.streaming import credit_stream, latest_result, publish_initial, start_report_stream
@@ -40,6 +40,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return load_table(ParquetFolderSource(spark, root), name, check_nulls=False)
 
 
+def _tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    """Some catalogue tables, bound to their schemas (NULLs not checked)."""
+    return load_tables(ParquetFolderSource(spark, root), names, check_nulls=False)
+
+
 # -- the report and its outputs ---------------------------------------------
 
 
@@ -115,15 +120,15 @@ def streaming_long_film_actor_report(spark: SparkSession, root: str) -> DataFram
     micro-batches), then returns the full result published after the last
     batch. Progress and state live under a fresh shared folder.
     """
-    t = _inputs(spark, root)
+    t = _tables(spark, root, "film", "actor")
     folder, glob = _stream_location(spark, ParquetFolderSource(spark, root).path("film_actor"))
     out = fresh_folder(spark, "report-stream")
     query = start_report_stream(
-        spark, credit_stream(spark, folder, file_glob=glob), t.films, t.actors, out
+        spark, credit_stream(spark, folder, file_glob=glob), t["film"], t["actor"], out
     )
     query.awaitTermination()
     # Without any credit file no batch runs; every name then has 0.
-    publish_initial(spark, t.actors, out)
+    publish_initial(spark, t["actor"], out)
     return latest_result(spark, out)
 
 
@@ -241,30 +246,30 @@ def filter_long_films(spark: SparkSession, root: str) -> DataFrame:
 
 def null_safe_inner_join(spark: SparkSession, root: str) -> DataFrame:
     """Films joined to their credits on ``film_id``, NULLs equal."""
-    t = _inputs(spark, root)
-    return ops.null_safe_inner_join(t.films, t.credits, "film_id", "film_id", "f", "c").select(
+    t = _tables(spark, root, "film", "film_actor")
+    return ops.null_safe_inner_join(t["film"], t["film_actor"], "film_id", "film_id", "f", "c").select(
         "f.film_id", "f.length", "c.actor_id", "c.last_update"
     )
 
 
 def null_safe_right_join(spark: SparkSession, root: str) -> DataFrame:
     """Credits right-joined to actors on ``actor_id``, NULLs equal; every actor kept."""
-    t = _inputs(spark, root)
-    return ops.null_safe_right_join(t.credits, t.actors, "actor_id").select(
+    t = _tables(spark, root, "film_actor", "actor")
+    return ops.null_safe_right_join(t["film_actor"], t["actor"], "actor_id").select(
         "_2.actor_id", "_2.first_name", "_2.last_name", "_1.film_id"
     )
 
 
 def pair_join(spark: SparkSession, root: str) -> DataFrame:
     """Credits right-joined to actors, each side kept as one whole record."""
-    t = _inputs(spark, root)
-    return ops.pair_join(t.credits, t.actors, "actor_id", how="right")
+    t = _tables(spark, root, "film_actor", "actor")
+    return ops.pair_join(t["film_actor"], t["actor"], "actor_id", how="right")
 
 
 def project_film_actor(spark: SparkSession, root: str) -> DataFrame:
     """Each (film, credit) pair as its two ids and an empty name slot."""
-    t = _inputs(spark, root)
-    return ops.project_film_actor(t.films, t.credits)
+    t = _tables(spark, root, "film", "film_actor")
+    return ops.project_film_actor(t["film"], t["film_actor"])
 
 
 def attach_actor_name(spark: SparkSession, root: str) -> DataFrame:
