@@ -12,14 +12,18 @@ the scans and picks the join strategy, and the work runs on the executors.
 Sub-packages:
 
 * ``marquee.sources``   - loading tables by name or over JDBC, binding them
-  to declared schemas, writing text reports.
+  to declared schemas, arrival order of file rows, bucketed storage of the
+  catalogue, writing text reports.
 * ``marquee.functions`` - column expressions (display names, report lines).
 * ``marquee.operators`` - filters, null-safe joins, bridge joins and keyed
   aggregations, each usable on its own.
-* ``marquee.plans``     - the end-to-end reports and input audits.
+* ``marquee.plans``     - the end-to-end reports, the report job, input
+  audits and staging of intermediate results.
 * ``marquee.streaming`` - the report kept current over a stream of credits.
 * ``marquee.jobs``      - each report as a function of a session and a folder
   of tables.
+* ``python -m marquee`` - the report job and the streaming report from the
+  command line.
 """
 
 from marquee.schemas import ACTOR_SCHEMA, FILM_ACTOR_SCHEMA, FILM_SCHEMA
