@@ -79,3 +79,41 @@ def test_report_on_hot_tables_is_exact(spark):
     hot = credits.where("actor_id = 7").join(films.where("length >= 90"), "film_id").count()
     assert got["A 7"] == hot
     assert len(got) == 1000
+
+
+def hot_film_tables(spark):
+    """Nine credits in ten name film 42; actors spread evenly."""
+    credits = spark.range(0, 200_000, numPartitions=8).select(
+        (F.col("id") % 1000).alias("actor_id"),
+        F.when(F.col("id") % 10 < 9, F.lit(42)).otherwise(F.col("id") % 5000).alias("film_id"),
+        F.lit(None).cast("timestamp").alias("last_update"),
+    )
+    films = spark.range(0, 5000).select(
+        F.col("id").alias("film_id"), F.lit(120).cast("smallint").alias("length")
+    )
+    actors = spark.range(0, 1000).select(
+        F.col("id").alias("actor_id"),
+        F.lit("A").alias("first_name"),
+        F.col("id").cast("string").alias("last_name"),
+    )
+    return films, credits, actors
+
+
+def test_report_splits_a_hot_film(spark):
+    films, credits, actors = hot_film_tables(spark)
+    with settings(spark, SKEW_CONF):
+        df = report.long_film_credits_by_actor_id(films, credits, actors)
+        plan = final_plan(df)
+        total = df.agg(F.sum("film_count")).first()[0]
+    assert "SortMergeJoin(skew=true)" in plan
+    assert total == 200_000
+
+
+def test_film_credit_count_splits_a_hot_actor(spark):
+    films, credits, actors = hot_tables(spark)
+    with settings(spark, SKEW_CONF):
+        df = report.film_credit_count(films, credits, actors)
+        plan = final_plan(df)
+        total = df.agg(F.sum("credit_count")).first()[0]
+    assert "SortMergeJoin(skew=true)" in plan
+    assert total == 200_000
