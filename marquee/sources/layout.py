@@ -11,6 +11,11 @@ then per name.
 Use a bucket count equal to ``spark.sql.shuffle.partitions`` of the jobs
 that read the tables, so the per-actor sums land in the actor buckets
 directly.
+
+A bucketed join has no shuffle, so adaptive execution cannot split a hot
+bucket. If one film holds a large share of all credits, read with
+``spark.sql.sources.bucketing.enabled=false``: the ``film_id`` join then
+shuffles, and its hot key is split like any other.
 """
 
 from __future__ import annotations
