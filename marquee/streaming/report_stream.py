@@ -17,6 +17,11 @@ fixed lookup tables. The streaming plan is:
   new snapshot folder; a manifest row ``(batch_id, path)`` is appended only
   after the snapshot is written.
 
+Adaptive execution does not run inside micro-batches, so a hot key is not
+split there. Its work per batch is bounded by the batch itself: the per-actor
+sum is partial in each task before the state shuffle, and
+``max_files_per_trigger`` caps how many credits one batch joins.
+
 The checkpoint location records which files each batch read and the state
 after it, so a restarted query resumes after the last committed batch and
 neither loses nor double-counts a credit. A batch that is replayed after a
