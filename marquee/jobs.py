@@ -191,6 +191,11 @@ def late_credits(spark: SparkSession, root: str) -> DataFrame:
     return audits.late_credits(credits)
 
 
+def hot_credit_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty actors and twenty films with the most credits, and their share."""
+    return audits.hot_credit_keys(_table(spark, root, "film_actor"))
+
+
 def repeated_credits(spark: SparkSession, root: str) -> DataFrame:
     """Actor and film pairs credited more than once."""
     return audits.repeated_credits(_table(spark, root, "film_actor"))

@@ -218,6 +218,49 @@ def late_credits(
     )
 
 
+def hot_credit_keys(credits: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` actors and the ``top`` films with the most credits.
+
+    One row per key: ``key_kind`` (``actor`` or ``film``), ``key_id``,
+    ``credits`` and ``share`` of all credits. Ties are broken by the smaller
+    id. Counts are partial per task, and each top list is taken per task
+    before it is merged, so no step holds more than ``top`` rows per task.
+    The total is a single number computed first.
+    """
+    total = credits.agg(F.count(F.lit(1))).first()[0] or 0
+    parts = []
+    for kind, key in (("actor", "actor_id"), ("film", "film_id")):
+        counted = credits.groupBy(key).agg(F.count(F.lit(1)).alias("credits"))
+        parts.append(
+            counted.orderBy(F.col("credits").desc(), F.col(key).asc_nulls_first())
+            .limit(top)
+            .select(
+                F.lit(kind).alias("key_kind"),
+                F.col(key).alias("key_id"),
+                "credits",
+                (F.col("credits") / F.lit(max(total, 1))).alias("share"),
+            )
+        )
+    return _union_all(parts)
+
+
+# The top twenty credited actors and films, in SQL.
+HOT_CREDIT_KEYS_SQL = """
+WITH total AS (SELECT greatest(count(*), 1) AS n FROM film_actor),
+actors AS (
+    SELECT 'actor' AS key_kind, actor_id AS key_id, count(*) AS credits
+    FROM film_actor GROUP BY actor_id ORDER BY credits DESC, actor_id NULLS FIRST LIMIT 20
+),
+films AS (
+    SELECT 'film' AS key_kind, film_id AS key_id, count(*) AS credits
+    FROM film_actor GROUP BY film_id ORDER BY credits DESC, film_id NULLS FIRST LIMIT 20
+)
+SELECT key_kind, key_id, credits, credits / (SELECT n FROM total) AS share FROM actors
+UNION ALL
+SELECT key_kind, key_id, credits, credits / (SELECT n FROM total) AS share FROM films
+"""
+
+
 def required_null_counts(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """``(table_name, column_name, null_count)`` per required column.
 

@@ -38,6 +38,7 @@ CASES = [
     (jobs.input_quality_profile, audits.INPUT_QUALITY_PROFILE_SQL),
     (jobs.orphan_credits, audits.ORPHAN_CREDITS_SQL),
     (jobs.repeated_credits, audits.REPEATED_CREDITS_SQL),
+    (jobs.hot_credit_keys, audits.HOT_CREDIT_KEYS_SQL),
     (jobs.namesake_groups, audits.NAMESAKE_GROUPS_SQL),
     (jobs.required_null_counts, audits.REQUIRED_NULL_COUNTS_SQL),
     (jobs.bind_schema, BOUND_FILM_SQL),
