@@ -226,7 +226,7 @@ def test_hot_credit_keys_break_ties_by_id(spark):
     rows = [tuple(r) for r in audits.hot_credit_keys(c, top=2).collect()]
     actors = [r for r in rows if r[0] == "actor"]
     films = [r for r in rows if r[0] == "film"]
-    # Actors 111 and 116 have three credits each, ahead of 112 by id order
-    # and count; film 101 has five.
+    # Actors 111 and 116 have three credits each, more than any other actor;
+    # film 101 has five, more than any other film.
     assert sorted(actors) == [("actor", 111, 3, 3 / 13), ("actor", 116, 3, 3 / 13)]
     assert ("film", 101, 5, 5 / 13) in films and len(films) == 2
