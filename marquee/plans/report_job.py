@@ -105,7 +105,7 @@ def run_report_job(
 
     ``mode`` is Spark's save mode for both outputs.
     """
-    log.info("running app %s", spark.sparkContext.appName)
+    log.info("running app %s", spark.conf.get("spark.app.name", "marquee"))
     inputs = load_inputs(source)
     counts = validate_inputs(inputs)
     log.info("there are %d films", counts["film"])

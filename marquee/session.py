@@ -68,11 +68,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder.rstrip("/")
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        if sc.applicationId not in _LOCAL_FOLDERS:
-            _LOCAL_FOLDERS[sc.applicationId] = tempfile.mkdtemp(prefix="marquee-")
-        return _LOCAL_FOLDERS[sc.applicationId]
+    if spark.conf.get("spark.master", "").startswith("local"):
+        app = spark.conf.get("spark.app.id", "")
+        if app not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="marquee-")
+        return _LOCAL_FOLDERS[app]
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder that every "
         "executor shares, or pass output folders explicitly"
