@@ -107,3 +107,19 @@ def test_continuous_trigger_picks_up_new_files(spark, scratch):
     _write_credit_files(c, incoming, 9, n)
     start_report_stream(spark, credit_stream(spark, f"{incoming}/*"), f, a, out).awaitTermination()
     assert _as_dict(latest_result(spark, out)) == expected
+
+
+def test_command_line_stream(spark, scratch):
+    from conftest import data_dir
+
+    from marquee.__main__ import main
+
+    root = data_dir("sf0.001")
+    credits = spark.read.parquet(f"{root}/film_actor.parquet")
+    credits.write.parquet(f"{scratch}/credits/part-0")
+    out = f"{scratch}/report"
+    assert main(["stream", "--tables", root, "--credits", f"{scratch}/credits/*", "--output", out]) == 0
+    t_film = spark.read.parquet(f"{root}/film.parquet")
+    t_actor = spark.read.parquet(f"{root}/actor.parquet")
+    expected = _as_dict(report.long_film_actor_report(t_film, credits, t_actor))
+    assert _as_dict(latest_result(spark, out)) == expected
