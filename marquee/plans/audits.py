@@ -265,18 +265,19 @@ def required_null_counts(tables: Mapping[str, tuple[DataFrame, Sequence[str]]])
     """``(table_name, column_name, null_count)`` per required column.
 
     ``tables`` maps a table name to the table and its required columns. Each
-    table is scanned once, reading only those columns, over every row.
+    table is scanned once, reading only those columns, over every row. The
+    NULLs are the row count minus the column's count of values: plain
+    counts, which a Parquet reader with aggregate pushdown takes from file
+    footers.
     """
     parts = []
     for table, (df, columns) in tables.items():
-        counts = df.agg(
-            *[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in columns]
-        )
+        counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in columns])
         pairs = [
             F.struct(
                 F.lit(table).alias("table_name"),
                 F.lit(c).alias("column_name"),
-                F.col(c).alias("null_count"),
+                (F.col("_rows") - F.col(c)).alias("null_count"),
             )
             for c in columns
         ]

@@ -64,18 +64,22 @@ def validate_inputs(inputs: InputTables) -> dict[str, int]:
     """Row count per table; fails on a NULL in any required column.
 
     One Spark job: each table is read once, only its required columns, by
-    one aggregate that counts its rows and the NULLs of each such column.
-    The result is a handful of rows.
+    one aggregate of its row count and each such column's count of values;
+    the difference is the column's NULLs. These are plain counts, which a
+    Parquet reader with aggregate pushdown answers from file footers. The
+    result is a handful of rows.
     """
     parts = []
     for name, df in inputs.by_name().items():
         required = required_columns(CATALOGUE_SCHEMAS[name])
         counts = df.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in required],
+            F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in required]
         )
-        cells = [F.struct(F.lit(None).cast("string").alias("column_name"), F.col("_rows").alias("n"))]
-        cells += [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n")) for c in required]
+        rows = F.col("_rows")
+        cells = [F.struct(F.lit(None).cast("string").alias("column_name"), rows.alias("n"))]
+        cells += [
+            F.struct(F.lit(c).alias("column_name"), (rows - F.col(c)).alias("n")) for c in required
+        ]
         parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells))))
     checks = parts[0]
     for part in parts[1:]:

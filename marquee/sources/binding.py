@@ -157,13 +157,16 @@ def bind_columns(
 
 
 def null_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """One row with the number of NULLs of each column, over the whole table."""
+    """One row with the number of NULLs of each column, over the whole table.
+
+    Each is the row count minus the column's count of values: plain counts,
+    which a Parquet reader with aggregate pushdown takes from file footers.
+    """
     columns = list(columns)
     if not columns:
         return df.sparkSession.range(1).select()
-    return df.agg(
-        *[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in columns]
-    )
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in columns])
+    return counts.select(*[(F.col("_rows") - F.col(c)).alias(c) for c in columns])
 
 
 def check_required(df: DataFrame, schema: StructType, table: str = "table") -> None:

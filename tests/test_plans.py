@@ -55,3 +55,29 @@ def test_aggregates_are_partial_before_the_shuffle(spark, root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("partial_sum") >= 2
     assert "partial_count" in plan
+
+
+def test_null_check_is_answered_from_footers_when_pushdown_is_on(spark, root):
+    from marquee.schemas import FILM_SCHEMA
+    from marquee.sources import ParquetFolderSource, load_table, null_counts
+
+    conf = {
+        "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        films = load_table(ParquetFolderSource(spark, root), "film", FILM_SCHEMA, check_nulls=False)
+        counts = null_counts(films, ["film_id", "rental_duration"])
+        plan = plan_of(counts)
+        assert counts.collect()[0].asDict() == {"film_id": 0, "rental_duration": 0}
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "count(film_id)" in plan and "count(rental_duration)" in plan
+    assert "BatchScan" in plan
