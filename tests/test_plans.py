@@ -81,3 +81,32 @@ def test_null_check_is_answered_from_footers_when_pushdown_is_on(spark, root):
                 spark.conf.set(k, v)
     assert "count(film_id)" in plan and "count(rental_duration)" in plan
     assert "BatchScan" in plan
+
+
+def test_report_plan_for_large_tables(spark, root):
+    """With no side small enough to broadcast, the report shuffles five times:
+    long films by film_id (after a partial count), credits by film_id, partial
+    per-actor sums by actor_id, actors by actor_id, partial name sums by name."""
+    from marquee.plans.report import long_film_actor_report
+
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        t = jobs._inputs(spark, root)
+        plan = plan_of(long_film_actor_report(t.films, t.credits, t.actors))
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    shuffles = [line.strip() for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 5, plan
+    keys = sorted(line.split("hashpartitioning(")[1].split("#")[0] for line in shuffles)
+    assert keys == ["actor_id", "actor_id", "actor_name", "film_id", "film_id"]
+    assert plan.count("SortMergeJoin") == 2
+    for partial in ("partial_count", "partial_sum(copies", "partial_sum(film_count"):
+        assert partial in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
