@@ -37,6 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--partitions", type=int, help="parallel range reads per table")
     report.add_argument("--output", required=True, help="folder for the report and its lines")
     report.add_argument("--min-length", type=int, default=LONG_FILM_MINUTES)
+    report.add_argument(
+        "--print", action="store_true", help="also print the lines, one partition at a time"
+    )
 
     stream = sub.add_parser("stream", help="keep the report current over arriving credits")
     stream.add_argument("--tables", required=True, help="folder with film and actor tables")
@@ -81,6 +84,11 @@ def main(argv: list[str] | None = None) -> int:
 
         run = run_report_job(spark, _source(spark, args), args.output, args.min_length)
         print(f"report: {run.report_path}\nlines: {run.lines_path}")
+        if args.print:
+            from marquee.sources import read_lines
+
+            for row in read_lines(spark, run.lines_path).toLocalIterator():
+                print(row["value"])
         return 0
 
     from marquee.sources import ParquetFolderSource, load_tables

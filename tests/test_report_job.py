@@ -53,5 +53,7 @@ def test_command_line_report(spark, scratch):
     from marquee.__main__ import main
 
     assert main(["report", "--tables", data_dir("sf0.001"), "--output", f"{scratch}/out"]) == 0
+    assert main(["report", "--tables", data_dir("sf0.001"), "--output", f"{scratch}/again",
+                 "--print"]) == 0
     lines = read_lines(spark, f"{scratch}/out/lines").collect()
     assert len(lines) == spark.read.parquet(f"{scratch}/out/report").count() > 0
