@@ -28,7 +28,14 @@ class TableSource(Protocol):
     def load(self, name: str) -> DataFrame: ...
 
 
-def _not_found(name: str, cause: Exception) -> TableNotFoundError:
+# Spark error conditions that mean "no such table", as opposed to a table
+# that exists but cannot be read.
+_MISSING = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"}
+
+
+def _not_found(name: str, cause: AnalysisException) -> Exception:
+    if cause.getCondition() not in _MISSING:
+        return cause
     err = TableNotFoundError(f"could not load table {name}")
     err.__cause__ = cause
     return err
