@@ -116,11 +116,11 @@ def can_up_cast(source: DataType, target: DataType) -> bool:
 
 
 def _resolve(df: DataFrame, name: str, case_sensitive: bool) -> str | None:
-    if name in df.columns:
-        return name
+    """The source column bound to ``name``, matched as Spark's resolver does."""
     if case_sensitive:
-        return None
-    hits = [c for c in df.columns if c.lower() == name.lower()]
+        hits = [c for c in df.columns if c == name]
+    else:
+        hits = [c for c in df.columns if c.lower() == name.lower()]
     if len(hits) > 1:
         raise SchemaBindingError(f"column {name} is ambiguous: {hits}")
     return hits[0] if hits else None
