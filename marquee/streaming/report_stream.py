@@ -109,11 +109,16 @@ def credit_stream(
     return bind_columns(reader.parquet(folder), FILM_ACTOR_SCHEMA, "film_actor")
 
 
-def _manifest(spark: SparkSession, layout: StreamLayout) -> DataFrame | None:
+def _latest_path(spark: SparkSession, layout: StreamLayout) -> str | None:
+    """Snapshot path of the newest batch in the manifest; None before any."""
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(layout.manifest)
-    except AnalysisException:
-        return None
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(layout.manifest)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    newest = manifest.orderBy(F.col("batch_id").desc()).select("path").first()
+    return newest["path"] if newest is not None else None
 
 
 def _publish(spark: SparkSession, layout: StreamLayout, batch_id: int, result: DataFrame) -> None:
@@ -197,7 +202,7 @@ def publish_initial(spark: SparkSession, actors: DataFrame, folder: str) -> bool
     """Publish the result before any credit (every name at 0) if nothing has
     been published under ``folder`` yet; returns whether it did."""
     layout = StreamLayout(folder.rstrip("/"))
-    if _manifest(spark, layout) is not None:
+    if _latest_path(spark, layout) is not None:
         return False
     empty = spark.createDataFrame([], "actor_id bigint, film_count bigint")
     _publish(spark, layout, -1, _named_totals(_actor_names(actors), empty))
@@ -206,9 +211,7 @@ def publish_initial(spark: SparkSession, actors: DataFrame, folder: str) -> bool
 
 def latest_result(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot published by the newest batch in ``folder``'s manifest."""
-    layout = StreamLayout(folder.rstrip("/"))
-    manifest = _manifest(spark, layout)
-    if manifest is None:
+    path = _latest_path(spark, StreamLayout(folder.rstrip("/")))
+    if path is None:
         raise FileNotFoundError(f"no report has been published under {folder}")
-    newest = manifest.orderBy(F.col("batch_id").desc()).select("path").first()
-    return spark.read.parquet(newest["path"])
+    return spark.read.parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from fixtures import edge_tables
 
 from marquee.plans import report
@@ -123,3 +124,16 @@ def test_command_line_stream(spark, scratch):
     t_actor = spark.read.parquet(f"{root}/actor.parquet")
     expected = _as_dict(report.long_film_actor_report(t_film, credits, t_actor))
     assert _as_dict(latest_result(spark, out)) == expected
+
+
+def test_empty_manifest_folder_counts_as_nothing_published(spark, scratch):
+    import os
+
+    f, c, a = edge_tables(spark)
+    out = f"{scratch}/report"
+    # A manifest folder without committed files, as an interrupted first write leaves.
+    os.makedirs(f"{out}/manifest")
+    with pytest.raises(FileNotFoundError):
+        latest_result(spark, out)
+    assert publish_initial(spark, a, out)
+    assert len(_as_dict(latest_result(spark, out))) == 6
