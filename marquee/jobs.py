@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marquee import operators as ops
 from marquee.functions import actor_full_name as full_name_column
 from marquee.plans import audits, report
-from marquee.plans.report_job import InputTables, load_inputs, run_report_job
+from marquee.plans.report_job import InputTables, load_inputs, read_report, run_report_job
 from marquee.plans.staging import BROADCAST_ROWS, stage
 from marquee.schemas import (
     ACTOR_SCHEMA,
@@ -56,7 +56,7 @@ def long_film_actor_report(spark: SparkSession, root: str) -> DataFrame:
     returns the stored report.
     """
     run = run_report_job(spark, ParquetFolderSource(spark, root), fresh_folder(spark, "report"))
-    return spark.read.parquet(run.report_path)
+    return read_report(spark, run.report_path)
 
 
 def long_film_credits_by_actor_id(spark: SparkSession, root: str) -> DataFrame:

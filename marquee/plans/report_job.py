@@ -31,6 +31,9 @@ from marquee.sources.text_sink import write_lines
 
 log = logging.getLogger("marquee.report")
 
+# Columns of the stored report.
+REPORT_SCHEMA = "actor_name string, film_count bigint"
+
 
 @dataclass(frozen=True)
 class InputTables:
@@ -54,6 +57,11 @@ class ReportRun:
     lines_path: str
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A stored report, read with its schema (so an empty report reads back too)."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(path)
+
+
 def load_inputs(source: TableSource) -> InputTables:
     """The three tables bound to their schemas (types only; NULLs unchecked)."""
     tables = load_tables(source, ("film", "actor", "film_actor"), check_nulls=False)
@@ -85,16 +93,16 @@ def validate_inputs(inputs: InputTables) -> dict[str, int]:
     for part in parts[1:]:
         checks = checks.unionByName(part)
 
-    counts: dict[str, int] = {}
+    table_rows: dict[str, int] = {}
     offending = []
     for row in checks.collect():
         if row["column_name"] is None:
-            counts[row["table_name"]] = row["n"]
+            table_rows[row["table_name"]] = row["n"]
         elif row["n"]:
             offending.append(f"{row['table_name']}.{row['column_name']} ({row['n']} rows)")
     if offending:
         raise SchemaBindingError("NULL in required column " + ", ".join(sorted(offending)))
-    return counts
+    return table_rows
 
 
 def run_report_job(
@@ -124,8 +132,7 @@ def run_report_job(
     result_rows = int(observed.get["rows"])
     log.info("there are %d rows", result_rows)
 
-    stored = spark.read.parquet(report_path)
-    write_lines(report_lines(stored), lines_path, mode)
+    write_lines(report_lines(read_report(spark, report_path)), lines_path, mode)
     return ReportRun(
         film_rows=counts["film"],
         actor_rows=counts["actor"],

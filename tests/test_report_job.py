@@ -57,3 +57,14 @@ def test_command_line_report(spark, scratch):
                  "--print"]) == 0
     lines = read_lines(spark, f"{scratch}/out/lines").collect()
     assert len(lines) == spark.read.parquet(f"{scratch}/out/report").count() > 0
+
+
+def test_job_with_no_actors_writes_an_empty_report(spark, scratch):
+    from marquee.plans.report_job import read_report
+
+    f, c, a = edge_tables(spark)
+    _register(f, c, a.limit(0), "_job")
+    run = run_report_job(spark, _Suffixed(spark), scratch)
+    assert (run.actor_rows, run.result_rows) == (0, 0)
+    assert read_report(spark, run.report_path).count() == 0
+    assert read_lines(spark, run.lines_path).count() == 0
