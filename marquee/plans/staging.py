@@ -16,6 +16,9 @@ BROADCAST_ROWS = 1_000_000
 
 
 def stage(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``folder`` (which must not exist) and read it back."""
+    """Write ``df`` as Parquet to ``folder`` (which must not exist) and read it back.
+
+    The read uses ``df``'s schema, so an empty result reads back as well.
+    """
     df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

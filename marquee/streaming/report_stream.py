@@ -51,6 +51,9 @@ from marquee.sources.binding import bind_columns
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Columns of a published result.
+RESULT_SCHEMA = "actor_name string, film_count bigint"
+
 MANIFEST_SCHEMA = StructType(
     [StructField("batch_id", LongType(), False), StructField("path", StringType(), False)]
 )
@@ -214,4 +217,4 @@ def latest_result(spark: SparkSession, folder: str) -> DataFrame:
     path = _latest_path(spark, StreamLayout(folder.rstrip("/")))
     if path is None:
         raise FileNotFoundError(f"no report has been published under {folder}")
-    return spark.read.parquet(path)
+    return spark.read.schema(RESULT_SCHEMA).parquet(path)
