@@ -161,3 +161,9 @@ def test_reduce_over_per_actor_sums_equals_reduce_over_bridge_rows(spark):
     via_sums = ops.reduce_by_key(per_actor.select("actor_name", "film_count"))
     assert as_dict(via_rows) == as_dict(via_sums)
     assert as_dict(via_sums)["Ann Short"] == 2
+
+
+def test_pair_join_refuses_other_join_types(spark):
+    f, c, a = edge_tables(spark)
+    with pytest.raises(ValueError, match="unsupported join type"):
+        ops.pair_join(c, a, "actor_id", how="left")
