@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from collections import Counter
 from decimal import Decimal
 
@@ -53,3 +55,12 @@ def assert_same_bag(df: DataFrame, folder: str, sql: str) -> int:
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
     )
     return sum(got.values())
+
+
+def plan_text(df: DataFrame) -> str:
+    """The physical plan as ``DataFrame.explain`` prints it; after an action
+    under adaptive execution, this includes the final plan."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

@@ -7,6 +7,7 @@ from collections import Counter
 from fixtures import credits, edge_tables
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from oracle import plan_text
 from pyspark.sql import functions as F
 
 from marquee.plans import audits, report
@@ -171,7 +172,7 @@ def test_orphan_credits_same_with_and_without_broadcast(spark, scratch):
         (116, 999, True, False),
         (999, 105, False, True),
     ]
-    plan = broadcast._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(broadcast)
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from conftest import data_dir
-from oracle import assert_same_bag
+from oracle import assert_same_bag, plan_text
 
 from marquee.plans.report import LONG_FILM_ACTOR_REPORT_SQL, long_film_actor_report
 from marquee.plans.report_job import load_inputs
@@ -24,7 +24,7 @@ def test_report_over_bucketed_tables(spark, scratch):
         t = load_inputs(CatalogSource(spark, database))
         report = long_film_actor_report(t.films, t.credits, t.actors)
         assert_same_bag(report, root, LONG_FILM_ACTOR_REPORT_SQL)
-        plan = report._jdf.queryExecution().executedPlan().toString()
+        plan = plan_text(report)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     # Final plan: per-actor partial sums and per-name partial sums only.

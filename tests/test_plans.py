@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 from conftest import data_dir
+from oracle import plan_text
 
 from marquee import jobs
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from oracle import plan_text
 from pyspark.sql import functions as F
 
 from marquee import operators as ops
@@ -56,7 +57,7 @@ def hot_tables(spark):
 
 def final_plan(df) -> str:
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 def test_right_join_splits_the_hot_actor(spark):
