@@ -9,14 +9,13 @@ session's shared folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee import operators as ops
 from marquee.functions import actor_full_name as full_name_column
 from marquee.plans import audits, report
 from marquee.plans.report_job import InputTables, load_inputs, read_report, run_report_job
-from marquee.plans.staging import BROADCAST_ROWS, stage
+from marquee.plans.staging import small, table_rows
 from marquee.schemas import (
     ACTOR_SCHEMA,
     CATALOGUE_SCHEMAS,
@@ -66,9 +65,17 @@ def long_film_credits_by_actor_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def film_credit_count(spark: SparkSession, root: str) -> DataFrame:
-    """Per distinct film, the credits that name an existing actor; 0 if none."""
+    """Per distinct film, the credits that name an existing actor; 0 if none.
+
+    The actor table is counted first; if its row count proves its ids small,
+    they are broadcast and no credit is shuffled by actor. Otherwise the
+    semi join shuffles, and adaptive execution splits a hot actor.
+    """
     t = _inputs(spark, root)
-    return report.film_credit_count(t.films, t.credits, t.actors)
+    rows = table_rows({"actor": t.actors})
+    return report.film_credit_count(
+        t.films, t.credits, t.actors, broadcast_actors=small(rows["actor"])
+    )
 
 
 def _report(spark: SparkSession, root: str) -> DataFrame:
@@ -144,42 +151,18 @@ def input_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
     """Credits whose film or actor does not exist.
 
-    The missing film and actor ids are found from per-key credit counts,
-    stored under a fresh shared folder and counted. Each set that proves
-    small is broadcast, so the credits are flagged without a shuffle; a
-    larger set is joined by shuffle.
+    The film and actor tables are counted first, in one job. Each whose row
+    count proves its ids small has them broadcast, so the credits are
+    flagged against it without a shuffle; a larger one is joined by shuffle.
     """
     t = _inputs(spark, root)
-    missing_films, missing_actors = audits.missing_keys(t.films, t.credits, t.actors)
-    # Both key sets go to one stored table; their sizes are observed while it
-    # is written, so no extra job counts them.
-    kind = F.col("kind")
-    sizes = Observation("missing_keys")
-    stored = stage(
-        missing_films.select(F.lit("film").alias("kind"), F.col("film_id").alias("id"), "credits")
-        .unionByName(
-            missing_actors.select(
-                F.lit("actor").alias("kind"), F.col("actor_id").alias("id"), "credits"
-            )
-        )
-        .observe(
-            sizes,
-            F.count_if(kind == "film").alias("film"),
-            F.count_if(kind == "actor").alias("actor"),
-        ),
-        fresh_folder(spark, "orphan-keys"),
-    )
-    keys = (
-        stored.where(kind == "film").select(F.col("id").alias("film_id"), "credits"),
-        stored.where(kind == "actor").select(F.col("id").alias("actor_id"), "credits"),
-    )
+    rows = table_rows({"film": t.films, "actor": t.actors})
     return audits.orphan_credits(
         t.films,
         t.credits,
         t.actors,
-        keys=keys,
-        broadcast_films=sizes.get["film"] <= BROADCAST_ROWS,
-        broadcast_actors=sizes.get["actor"] <= BROADCAST_ROWS,
+        broadcast_films=small(rows["film"]),
+        broadcast_actors=small(rows["actor"]),
     )
 
 

@@ -41,48 +41,53 @@ def missing_keys(
     moves as one row per task); the anti joins then run on distinct keys. A
     NULL key matches nothing and is kept as missing.
     """
+    return missing_film_keys(films, credits), missing_actor_keys(credits, actors)
+
+
+def missing_film_keys(films: DataFrame, credits: DataFrame) -> DataFrame:
+    """``(film_id, credits)`` for credit film ids that name no film."""
     per_film = credits.groupBy("film_id").agg(F.count(F.lit(1)).alias("credits"))
+    return per_film.join(films.select("film_id"), "film_id", "left_anti")
+
+
+def missing_actor_keys(credits: DataFrame, actors: DataFrame) -> DataFrame:
+    """``(actor_id, credits)`` for credit actor ids that name no actor."""
     per_actor = credits.groupBy("actor_id").agg(F.count(F.lit(1)).alias("credits"))
-    return (
-        per_film.join(films.select("film_id"), "film_id", "left_anti"),
-        per_actor.join(actors.select("actor_id"), "actor_id", "left_anti"),
-    )
+    return per_actor.join(actors.select("actor_id"), "actor_id", "left_anti")
 
 
 def orphan_credits(
     films: DataFrame,
     credits: DataFrame,
     actors: DataFrame,
-    keys: tuple[DataFrame, DataFrame] | None = None,
     broadcast_films: bool = False,
     broadcast_actors: bool = False,
 ) -> DataFrame:
     """Credits whose film or actor (or both) does not exist, with flags.
 
-    Each credit is matched against the *missing* keys rather than against
-    every film and actor. ``keys`` passes precomputed :func:`missing_keys`
-    (for example stored and counted). ``broadcast_films`` and
-    ``broadcast_actors`` are for a caller who has checked that set's size:
-    the credits are then flagged map-side against it without a shuffle.
+    Each flag comes from a left join to the *distinct* ids of the other
+    table, so the joined side is unique per key and a credit row is never
+    multiplied. A NULL id matches nothing and is flagged missing.
+    ``broadcast_films`` and ``broadcast_actors`` are for a caller who has
+    bounded that table's size (its row count bounds its distinct ids): the
+    credits are then flagged map-side against it without a shuffle.
     """
-    missing_films, missing_actors = keys or missing_keys(films, credits, actors)
-    missing_films = missing_films.select("film_id", F.lit(True).alias("_no_film"))
-    missing_actors = missing_actors.select("actor_id", F.lit(True).alias("_no_actor"))
+    film_ids = films.select("film_id").distinct().withColumn("_has_film", F.lit(True))
+    actor_ids = actors.select("actor_id").distinct().withColumn("_has_actor", F.lit(True))
     if broadcast_films:
-        missing_films = F.broadcast(missing_films)
+        film_ids = F.broadcast(film_ids)
     if broadcast_actors:
-        missing_actors = F.broadcast(missing_actors)
-    film_id, actor_id = F.col("film_id"), F.col("actor_id")
+        actor_ids = F.broadcast(actor_ids)
     return (
         credits.select("actor_id", "film_id", "last_update")
-        .join(missing_films, "film_id", "left")
-        .join(missing_actors, "actor_id", "left")
+        .join(film_ids, "film_id", "left")
+        .join(actor_ids, "actor_id", "left")
         .select(
             "actor_id",
             "film_id",
             "last_update",
-            (film_id.isNull() | F.col("_no_film").isNotNull()).alias("missing_film"),
-            (actor_id.isNull() | F.col("_no_actor").isNotNull()).alias("missing_actor"),
+            F.col("_has_film").isNull().alias("missing_film"),
+            F.col("_has_actor").isNull().alias("missing_actor"),
         )
         .where(F.col("missing_film") | F.col("missing_actor"))
     )

@@ -108,16 +108,27 @@ def report_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def film_credit_count(films: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:
+def film_credit_count(
+    films: DataFrame,
+    credits: DataFrame,
+    actors: DataFrame,
+    broadcast_actors: bool = False,
+) -> DataFrame:
     """``(film_id, credit_count)`` per distinct film: credits naming an existing actor.
 
     The credits are semi-joined to the actor ids and counted per film
     (partial count per task), then each distinct film takes its count or 0.
     Both sides of the last join arrive hash-partitioned on ``film_id``.
+    ``broadcast_actors`` is for a caller who has bounded the actor table's
+    size: the semi join then runs map-side and no credit is shuffled by
+    actor. Otherwise a hot actor is split by adaptive execution.
     """
+    actor_ids = actors.select("actor_id")
+    if broadcast_actors:
+        actor_ids = F.broadcast(actor_ids)
     counted = (
         credits.select("film_id", "actor_id")
-        .join(actors.select("actor_id"), "actor_id", "left_semi")
+        .join(actor_ids, "actor_id", "left_semi")
         .groupBy("film_id")
         .agg(F.count(F.lit(1)).alias("credit_count"))
     )

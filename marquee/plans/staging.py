@@ -1,24 +1,34 @@
-"""Store an intermediate result once, so later steps read it instead of recomputing it.
+"""Bound a table's size before broadcasting anything derived from it.
 
-A stored intermediate cuts the lineage: later steps read the files instead
-of re-running the plan, and a lost executor costs a re-read, not a rerun.
-Its exact size, observed while it is written, lets a job broadcast it only
-when that size proves it small, and join it by shuffle otherwise.
+A set of distinct ids of a table never has more rows than the table, so the
+table's row count is a proof that the set is small. Counting rows reads no
+column data from Parquet, so the check costs one light job for all tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Largest side, in rows, that a job broadcasts after measuring it. Each row of
-# a key set is at most a few longs, so this bounds a broadcast near 30 MB.
+# Largest number of rows whose ids a job broadcasts. Ids are longs, so this
+# bounds a broadcast table near 30 MB.
 BROADCAST_ROWS = 1_000_000
 
 
-def stage(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``folder`` (which must not exist) and read it back.
+def table_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row count of each table, from one Spark job."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+        for name, df in tables.items()
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {row["t"]: row["n"] for row in union.collect()}
+
 
-    The read uses ``df``'s schema, so an empty result reads back as well.
-    """
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def small(rows: int, bound: int = BROADCAST_ROWS) -> bool:
+    """Whether ``rows`` rows of ids may be broadcast."""
+    return rows <= bound

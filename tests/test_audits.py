@@ -147,18 +147,13 @@ def test_name_variants_match_brute_force(spark):
     assert all(name != "ZOE KRAL" for name, _, _ in got)
 
 
-def test_orphan_credits_same_with_and_without_broadcast(spark, scratch):
-    from marquee.plans.staging import stage
-
+def test_orphan_credits_same_with_and_without_broadcast(spark):
     f, c, a = edge_tables(spark)
     c = c.unionByName(
         spark.createDataFrame([(None, 101, None), (111, None, None)], c.schema)
     )
-    films_missing, actors_missing = audits.missing_keys(f, c, a)
-    keys = (stage(films_missing, f"{scratch}/f"), stage(actors_missing, f"{scratch}/a"))
-    assert keys[0].count() == 2 and keys[1].count() == 2
-    shuffled = audits.orphan_credits(f, c, a, keys=keys)
-    broadcast = audits.orphan_credits(f, c, a, keys=keys, broadcast_films=True, broadcast_actors=True)
+    shuffled = audits.orphan_credits(f, c, a)
+    broadcast = audits.orphan_credits(f, c, a, broadcast_films=True, broadcast_actors=True)
 
     def rows(df):
         return sorted(
@@ -172,10 +167,9 @@ def test_orphan_credits_same_with_and_without_broadcast(spark, scratch):
         (116, 999, True, False),
         (999, 105, False, True),
     ]
-    plan = plan_text(broadcast)
-    final = plan.split("== Initial Plan ==")[0]
+    final = plan_text(broadcast).split("== Initial Plan ==")[0]
     assert final.count("BroadcastHashJoin") == 2
-    assert "SortMergeJoin" not in plan
+    assert "SortMergeJoin" not in final
 
 
 def test_late_credits_match_brute_force(spark, scratch):

@@ -167,3 +167,12 @@ def test_pair_join_refuses_other_join_types(spark):
     f, c, a = edge_tables(spark)
     with pytest.raises(ValueError, match="unsupported join type"):
         ops.pair_join(c, a, "actor_id", how="left")
+
+
+def test_film_credit_count_skips_missing_and_null_actors(spark):
+    f, c, a = edge_tables(spark)
+    c = c.unionByName(spark.createDataFrame([(None, 101, None), (None, 101, None)], c.schema))
+    expected = {101: 5, 102: 3, 103: 2, 104: 1, 105: 0}
+    for broadcast in (False, True):
+        got = report.film_credit_count(f, c, a, broadcast_actors=broadcast).collect()
+        assert {r["film_id"]: r["credit_count"] for r in got} == expected

@@ -118,3 +118,14 @@ def test_film_credit_count_splits_a_hot_actor(spark):
         total = df.agg(F.sum("credit_count")).first()[0]
     assert "SortMergeJoin(skew=true)" in plan
     assert total == 200_000
+
+
+def test_film_credit_count_with_bounded_actors_does_not_shuffle_credits_by_actor(spark):
+    films, credits, actors = hot_tables(spark)
+    with settings(spark, SKEW_CONF):
+        df = report.film_credit_count(films, credits, actors, broadcast_actors=True)
+        plan = final_plan(df)
+        total = df.agg(F.sum("credit_count")).first()[0]
+    assert total == 200_000
+    assert "BroadcastHashJoin" in plan
+    assert not any("LeftSemi" in line and "SortMergeJoin" in line for line in plan.splitlines())
