@@ -304,8 +304,9 @@ def input_quality_profile(
             "film_rows": F.count(F.lit(1)),
             "long_films": F.count_if(length >= min_length),
             "films_null_length": F.count_if(length.isNull()),
-            "films_length_89": F.count_if(length == min_length - 1),
-            "films_length_90": F.count_if(length == min_length),
+            # The two lengths on either side of the bound (89 and 90 by default).
+            f"films_length_{min_length - 1}": F.count_if(length == min_length - 1),
+            f"films_length_{min_length}": F.count_if(length == min_length),
         },
     )
     actor_part = _measures(
