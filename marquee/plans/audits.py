@@ -138,7 +138,10 @@ def name_variants(report: DataFrame) -> DataFrame:
     group's smallest name in code-point order, ``variants`` the number of
     names and ``film_count`` the sum of their counts. Grouping is on the
     trimmed name under the ``UNICODE_CI`` collation, evaluated in the JVM
-    and aggregated partially before the shuffle.
+    and aggregated partially before the shuffle. That collation is ICU's
+    comparison at secondary strength: besides case it ignores other
+    third-level differences such as full-width letters, while accents,
+    inner spaces and punctuation still tell names apart.
     """
     key = F.collate(F.trim(F.col("actor_name")), NAME_VARIANT_COLLATION)
     return (
