@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     report = sub.add_parser("report", help="validate the inputs, write the report and its lines")
     report.add_argument("--tables", help="folder with film, actor and film_actor Parquet tables")
     report.add_argument("--catalog", action="store_true", help="read the tables from the catalog")
+    report.add_argument("--database", help="catalog database holding the tables")
     report.add_argument("--jdbc-host")
     report.add_argument("--jdbc-port", type=int, default=5432)
     report.add_argument("--jdbc-database")
@@ -61,8 +62,8 @@ def _source(spark, args):
         )
         split = {"film": "film_id", "actor": "actor_id", "film_actor": "film_id"}
         return JdbcSource(spark, conn, split, args.partitions, {"film": FILM_SMALLINT_COLUMNS})
-    if args.catalog:
-        return CatalogSource(spark)
+    if args.catalog or args.database:
+        return CatalogSource(spark, args.database)
     if not args.tables:
         raise SystemExit("give --tables, --catalog or --jdbc-host")
     return ParquetFolderSource(spark, args.tables)

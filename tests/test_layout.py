@@ -33,3 +33,15 @@ def test_report_over_bucketed_tables(spark, scratch):
     assert len(shuffled) == 2, final
     assert any("actor_id" in line for line in shuffled)
     assert any("actor_name" in line for line in shuffled)
+
+
+def test_command_line_reads_a_catalog_database(spark, scratch):
+    from marquee.__main__ import main
+    from marquee.plans.report_job import read_report
+
+    root = data_dir("sf0.001")
+    database = f"catalogue_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/db'")
+    store_bucketed(spark, ParquetFolderSource(spark, root), database, 4)
+    assert main(["report", "--database", database, "--output", f"{scratch}/out"]) == 0
+    assert_same_bag(read_report(spark, f"{scratch}/out/report"), root, LONG_FILM_ACTOR_REPORT_SQL)
