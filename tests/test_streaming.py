@@ -137,3 +137,37 @@ def test_empty_manifest_folder_counts_as_nothing_published(spark, scratch):
         latest_result(spark, out)
     assert publish_initial(spark, a, out)
     assert len(_as_dict(latest_result(spark, out))) == 6
+
+
+def test_crash_inside_a_batch_replays_it(spark, scratch, monkeypatch):
+    import marquee.streaming.report_stream as stream_module
+
+    f, c, a = edge_tables(spark)
+    incoming = f"{scratch}/incoming"
+    out = f"{scratch}/report"
+    expected = _as_dict(report.long_film_actor_report(f, c, a))
+    _write_credit_files(c, incoming, 0, c.count())
+
+    publish = stream_module._publish
+    crashed = []
+
+    def crash_once(spark_, layout, batch_id, result):
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            result.write.parquet(layout.snapshot(batch_id))  # snapshot written, manifest not
+            raise RuntimeError("simulated crash inside batch 1")
+        publish(spark_, layout, batch_id, result)
+
+    monkeypatch.setattr(stream_module, "_publish", crash_once)
+    query = start_report_stream(
+        spark, credit_stream(spark, f"{incoming}/*", max_files_per_trigger=5), f, a, out
+    )
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert crashed == [1]
+
+    # Restarted on the same folder, batch 1 runs again and the stream finishes.
+    start_report_stream(
+        spark, credit_stream(spark, f"{incoming}/*", max_files_per_trigger=5), f, a, out
+    ).awaitTermination()
+    assert _as_dict(latest_result(spark, out)) == expected
