@@ -68,3 +68,40 @@ def test_job_with_no_actors_writes_an_empty_report(spark, scratch):
     assert (run.actor_rows, run.result_rows) == (0, 0)
     assert read_report(spark, run.report_path).count() == 0
     assert read_lines(spark, run.lines_path).count() == 0
+
+
+def test_job_over_a_jdbc_source(spark, scratch, monkeypatch):
+    """The database form of the job, with Spark's JDBC reader serving stored
+    tables: parallel range reads, binding, validation, counts and lines."""
+    from conftest import data_dir
+    from oracle import assert_same_bag
+    from pyspark.sql import functions as F
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from marquee.plans.report import LONG_FILM_ACTOR_REPORT_SQL
+    from marquee.plans.report_job import read_report
+    from marquee.sources import JdbcConnection, JdbcSource
+
+    root = data_dir("sf0.01")
+    stored = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in ("film", "actor", "film_actor")}
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None,
+                  numPartitions=None, predicates=None, properties=None):
+        if table.startswith("(SELECT MIN("):
+            name = table.split(" FROM ")[1].split(")")[0]
+            col = table.split("MIN(")[1].split(")")[0]
+            return stored[name].agg(
+                F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("n")
+            )
+        return stored[table]
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    # Made-up connection for the test.
+    conn = JdbcConnection("db.example", 5432, "catalogue", "reader", "not-a-real-secret")
+    source = JdbcSource(spark, conn, {"film": "film_id", "actor": "actor_id", "film_actor": "film_id"}, 4)
+    run = run_report_job(spark, source, scratch)
+    assert (run.film_rows, run.actor_rows, run.credit_rows) == tuple(
+        stored[n].count() for n in ("film", "actor", "film_actor")
+    )
+    assert_same_bag(read_report(spark, run.report_path), root, LONG_FILM_ACTOR_REPORT_SQL)
+    assert read_lines(spark, run.lines_path).count() == run.result_rows
