@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from marquee.functions import actor_full_name
 
@@ -75,15 +76,43 @@ def pair_join(
     if how == "inner":
         return matched
     left_type = matched.schema["_1"].dataType
-    left_keys = left.select(F.col(left_key).alias("_key")).distinct()
     unmatched = (
         right.alias("r")
-        .join(left_keys, F.col(f"r.{right_key}").eqNullSafe(F.col("_key")), "left_anti")
+        .join(*_distinct_key_side(left, left_key, F.col(f"r.{right_key}")), "left_anti")
         .select(F.lit(None).cast(left_type).alias("_1"), _struct_of("r", right).alias("_2"))
     )
     return matched.unionByName(unmatched)
 
 
+def _null_safe_zero(data_type: DataType) -> Column | None:
+    """The stand-in value Spark pairs with ``isnull`` to plan ``<=>`` on this type."""
+    if isinstance(data_type, NumericType):
+        return F.lit(0).cast(data_type)
+    if isinstance(data_type, StringType):
+        return F.lit("")
+    if isinstance(data_type, BooleanType):
+        return F.lit(False)
+    return None
+
+
+def _distinct_key_side(left: DataFrame, left_key: str, other: Column) -> tuple[DataFrame, Column]:
+    """The distinct keys of ``left`` and the condition matching ``other`` to them by ``<=>``.
+
+    Where possible the keys are grouped on the pair ``(coalesce(k, zero), isnull(k))``,
+    which is how Spark plans ``<=>``; equal pairs mean ``<=>``-equal keys. The
+    aggregate's partitioning then already suits the anti join, and the other
+    side reuses the shuffle of the inner join, so neither side moves again.
+    """
+    key = F.col(left_key)
+    zero = _null_safe_zero(left.schema[left_key].dataType)
+    if zero is None:
+        keys = left.select(key.alias("_key")).distinct()
+        return keys, other.eqNullSafe(F.col("_key"))
+    keys = left.select(F.coalesce(key, zero).alias("_k0"), key.isNull().alias("_k1")).distinct()
+    condition = (F.coalesce(other, zero) == F.col("_k0")) & (other.isNull() == F.col("_k1"))
+    return keys, condition
+
+
 def null_safe_right_join(
     left: DataFrame,
     right: DataFrame,

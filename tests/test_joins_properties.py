@@ -77,3 +77,24 @@ def test_bridge_join_matches_nested_loops(spark, films, credits, actors):
         tuple(r) for r in ops.join_films_and_actors(ops.filter_long_films(f), c, a).collect()
     )
     assert got == expected
+
+
+string_keys = st.one_of(st.none(), st.sampled_from(["", "a", "b"]))
+string_sides = st.lists(st.tuples(string_keys, st.integers(0, 99)), max_size=8)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(left=string_sides, right=string_sides)
+def test_right_join_on_string_keys_keeps_null_and_empty_apart(spark, left, right):
+    l_df = spark.createDataFrame(left, "k string, lv int")
+    r_df = spark.createDataFrame(right, "k string, rv int")
+    expected = Counter(
+        (lv, rk, rv) for lk, lv in left for rk, rv in right if same(lk, rk)
+    ) + Counter(
+        (None, rk, rv) for rk, rv in right if not any(same(lk, rk) for lk, _ in left)
+    )
+    got = Counter(
+        (r["_1"]["lv"] if r["_1"] is not None else None, r["_2"]["k"], r["_2"]["rv"])
+        for r in ops.null_safe_right_join(l_df, r_df, "k").collect()
+    )
+    assert got == expected

@@ -111,3 +111,29 @@ def test_report_plan_for_large_tables(spark, root):
     for partial in ("partial_count", "partial_sum(copies", "partial_sum(film_count"):
         assert partial in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_right_join_shuffles_the_distinct_keys_once(spark, root):
+    from marquee import operators as ops
+
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        t = jobs._inputs(spark, root)
+        plan = plan_of(ops.pair_join(t.credits, t.actors, "actor_id", how="right"))
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    # Inner join: credits and actors once each; anti join: the distinct keys
+    # once, and the actors' shuffle is reused.
+    shuffles = [
+        line for line in plan.splitlines()
+        if "Exchange hashpartitioning" in line and "ReusedExchange" not in line
+    ]
+    assert len(shuffles) == 3, plan
+    assert "ReusedExchange" in plan
