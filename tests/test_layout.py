@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+
 from conftest import data_dir
 from oracle import assert_same_bag, plan_text
 
@@ -45,3 +47,14 @@ def test_command_line_reads_a_catalog_database(spark, scratch):
     store_bucketed(spark, ParquetFolderSource(spark, root), database, 4)
     assert main(["report", "--database", database, "--output", f"{scratch}/out"]) == 0
     assert_same_bag(read_report(spark, f"{scratch}/out/report"), root, LONG_FILM_ACTOR_REPORT_SQL)
+
+
+def test_store_bucketed_never_replaces_a_table(spark, scratch):
+    root = data_dir("sf0.001")
+    database = f"catalogue_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/db'")
+    source = ParquetFolderSource(spark, root)
+    store_bucketed(spark, source, database, 4, names=["actor"])
+    with pytest.raises(Exception, match="(?i)already exists"):
+        store_bucketed(spark, source, database, 4, names=["actor"])
+    assert spark.table(f"{database}.actor").count() == source.load("actor").count()
