@@ -24,6 +24,7 @@ from marquee.llm.texts import text_chunks
 from marquee.llm.token_counts import REMEMBERED, distinct_slices, merge_by_heap
 
 _SHORT_SLICE = 48
+NONE = np.int64(1 << 40)
 
 
 class BytePairs:
@@ -40,47 +41,89 @@ class BytePairs:
         self.tokens, self.lengths = tokens, lengths
         self.bytes = np.frombuffer(b"".join(tokens[k] for k in sorted(tokens)), np.uint8)
         self.first = np.cumsum(lengths) - lengths
+        self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        pairs = {}
+        for token, rank in self.ranks.items():
+            for k in range(1, len(token)):
+                if (a := self.ranks.get(token[:k])) is not None and (b := self.ranks.get(token[k:])) is not None:
+                    pairs[a << 20 | b] = rank
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
         self.known: dict[int, bytes] = {}
 
     def __getstate__(self):
         return self.__dict__ | {"known": {}}
 
-    def encode_slice(self, piece: bytes) -> list[int]:
-        """Ids of one slice: the adjacent pair that forms the lowest token merges first."""
-        ranks = self.ranks
-        if (whole := ranks.get(piece)) is not None:
-            return [whole]
-        if len(piece) > _SHORT_SLICE:  # long slices need the heap's n log n
-            def merges(a: int, b: int) -> tuple[int, int] | None:
-                rank = ranks.get(self.tokens[a] + self.tokens[b])
-                return None if rank is None else (rank, rank)
-
-            return merge_by_heap([ranks[piece[k : k + 1]] for k in range(len(piece))], merges)
-        parts = [piece[k : k + 1] for k in range(len(piece))]
-        none = len(self.lengths)
-        joined = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
-        while joined and (least := min(joined)) < none:
-            k = joined.index(least)
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-            del joined[k]
-            if k:
-                joined[k - 1] = ranks.get(parts[k - 1] + parts[k], none)
-            if k < len(joined):
-                joined[k] = ranks.get(parts[k] + parts[k + 1], none)
-        return [ranks[p] for p in parts]
+    def _merge_long(self, piece: bytes) -> list[int]:
+        """Ids of a long slice, by the heap's n log n."""
+        ranks, tokens = self.ranks, self.tokens
+
+        def merge_of(pair: int) -> int | None:
+            rank = ranks.get(tokens[pair >> 20] + tokens[pair & 0xFFFFF])
+            return None if rank is None else rank << 20 | rank
+
+        return merge_by_heap([ranks[piece[k : k + 1]] for k in range(len(piece))], merge_of)
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The id that each pair of ids merges to, or NONE."""
+        pair = left.astype(np.int64) << 20 | right
+        at = np.searchsorted(self.pairs, pair)
+        at[at == len(self.pairs)] = 0
+        return np.where(self.pairs[at] == pair, self.merged[at], NONE)
+
+    def _merge_short(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """Packed ids of many slices: in each round, every slice merges its lowest pair."""
+        lengths = ends - starts
+        first = np.cumsum(lengths) - lengths
+        ids = self.of_byte[data[np.repeat(starts - first, lengths) + np.arange(lengths.sum())]]
+        slice_of = np.repeat(np.arange(len(starts)), lengths)
+        inner = slice_of == np.append(slice_of[1:], -1)
+        ranks = np.where(inner, self._ranks_of(ids, np.append(ids[1:], 0)), NONE)
+        out: list[bytes] = [b""] * len(starts)
+        while len(ids):
+            first = np.flatnonzero(np.diff(slice_of, prepend=-1))
+            least = np.minimum.reduceat(ranks, first)
+            sizes = np.diff(np.append(first, len(ids)))
+            done = least == NONE
+            packed = ids.astype("<u4").tobytes()
+            for k, a, n in zip(slice_of[first[done]].tolist(), first[done].tolist(), sizes[done].tolist(), strict=True):
+                out[k] = packed[4 * a : 4 * (a + n)]
+            hits = np.flatnonzero((ranks == np.repeat(least, sizes)) & (ranks != NONE))
+            at = hits[np.flatnonzero(np.diff(slice_of[hits], prepend=-1))]  # the leftmost of equals
+            ids[at] = ranks[at]
+            keep = np.repeat(~done, sizes)
+            keep[at + 1] = False
+            place = np.cumsum(keep) - 1
+            at = place[at]
+            ids, slice_of, ranks = ids[keep], slice_of[keep], ranks[keep]
+            for k in (at, at[at > 0] - 1):  # only pairs with a new symbol change
+                follows = np.minimum(k + 1, len(ids) - 1)
+                same = (slice_of[k] == slice_of[follows]) & (k < follows)
+                ranks[k] = np.where(same, self._ranks_of(ids[k], ids[follows]), NONE)
+        return out
+
+    def encode_slices(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """Packed ids of slices; the pair that forms the lowest id always merges first."""
+        out = [b""] * len(starts)
+        short = ends - starts <= _SHORT_SLICE
+        for k, ids in zip(np.flatnonzero(short).tolist(), self._merge_short(data, starts[short], ends[short]), strict=True):
+            out[k] = ids
+        for k in np.flatnonzero(~short).tolist():
+            piece = data[starts[k] : ends[k]].tobytes()
+            ids = [self.ranks[piece]] if piece in self.ranks else self._merge_long(piece)
+            out[k] = np.array(ids, "<u4").tobytes()
+        return out
 
     def encode_chunk(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """Packed ids of each text of a chunk."""
         number, hashes, starts, ends, first = distinct_slices(data, offsets)
-        known, raw = self.known, data.tobytes()
+        known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        pieces = []
-        for h, a, b in zip(hashes, starts.tolist(), ends.tolist(), strict=True):
-            ids = known.get(h)
-            if ids is None:
-                ids = known[h] = np.array(self.encode_slice(raw[a:b]), "<u4").tobytes()
-            pieces.append(ids)
+        new = np.array([k for k, h in enumerate(hashes) if h not in known], np.int64)
+        for k, ids in zip(new.tolist(), self.encode_slices(data, starts[new], ends[new]), strict=True):
+            known[hashes[k]] = ids
+        pieces = [known[h] for h in hashes]
         order = number.tolist()
         return [b"".join([pieces[k] for k in order[a:b]]) for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
 

@@ -17,13 +17,26 @@ from pyspark.sql import functions as F
 
 from marquee.llm.byte_pairs import add_decoded_bytes, add_token_ids, token_count
 from marquee.llm.fingerprints import fingerprint_strings, likeness, signatures
+from marquee.llm.license_scan import find_licenses, word_array
+from marquee.llm.mixing import document_sizes, source_targets, taken_words
 from marquee.llm.neighbours import consecutive_groups
 from marquee.llm.quality import score_quality, train_quality_model
+from marquee.llm.stored import stored
 from marquee.llm.token_counts import add_token_counts
+from marquee.llm.url_filter import canonical, filter_urls, host_of, path_of
 
 KEEP_SCORE = 0.7
 TOKEN_LIMIT = 512
 
+# Which parts of which sites a crawl keeps.
+SITE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # Python workers look for this package where the session's own process found it,
@@ -122,3 +135,55 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Label every document with the license phrases and notices in its text.
+
+    ``n_base``, ``first_word`` and ``last_word`` describe the places of whole
+    phrases; ``score`` is the best share of a template that the text has.
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    exact = F.col("exact")
+    labels = (
+        find_licenses(documents)
+        .groupBy("doc_id")
+        .agg(
+            F.count(F.when(exact, 1)).alias("n_base"),
+            F.min(F.when(exact, F.col("start"))).cast("long").alias("first_word"),
+            F.max(F.when(exact, F.col("start"))).cast("long").alias("last_word"),
+            F.array_join(F.array_sort(F.collect_set(F.when(exact, F.col("label")))), ",").alias("base_labels"),
+            F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
+            F.max("share").alias("score"),
+        )
+    )
+    words = documents.select("doc_id", F.size(word_array("text")).cast("long").alias("n_words"))
+    return words.join(labels, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the documents' sources to weights of 1, 2 and 3 in turn.
+
+    Shows for every document its size, its source's size and target, and how
+    many of its words the mix takes.
+    """
+    sizes = document_sizes(_table(spark, folder, "documents"))
+    targets = stored(source_targets(sizes), "targets")
+    of_source = targets.withColumnRenamed("source", "target_source")
+    return (
+        sizes.join(of_source, F.col("source").eqNullSafe(F.col("target_source")))
+        .join(taken_words(sizes, targets), "key", "left")
+        .select(F.col("key").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the site rules.
+
+    Pages that no rule fits are blocked if several pages share their canonical
+    URL: such addresses answer differently each time, so none of them is the page.
+    """
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    parts = pages.select(host_of("url").alias("host"), path_of("url").alias("path"))
+    shared = parts.groupBy(canonical("host", "path").alias("key")).count().where("count > 1 AND key IS NOT NULL").select("key")
+    return filter_urls(pages, SITE_RULES, shared)

@@ -27,28 +27,39 @@ from marquee.llm.texts import _BYTE_VALUES, span_hashes, text_chunks
 REMEMBERED = 1_000_000
 
 
-def merge_by_heap(symbols: list[int], merges: Callable[[int, int], tuple[int, int] | None]) -> list[int]:
-    """``symbols`` after all merges; ``merges`` gives a pair's rank and its merged symbol."""
+def merge_by_heap(symbols: list[int], merge_of: Callable[[int], int | None]) -> list[int]:
+    """``symbols`` after all merges.
+
+    ``merge_of`` takes a pair as ``left << 20 | right`` and gives its rank and
+    merged symbol as ``rank << 20 | symbol``, or None if the two don't merge.
+    """
     n = len(symbols)
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     heap = []
     for k in range(n - 1):
-        if found := merges(symbols[k], symbols[k + 1]):
-            heap.append((found[0], k, found[1], symbols[k], symbols[k + 1]))
+        if (found := merge_of(symbols[k] << 20 | symbols[k + 1])) is not None:
+            heap.append(found >> 20 << 32 | k)
+    if not heap:
+        return symbols
     heapify(heap)
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     while heap:
-        _, k, merged, left, right = heappop(heap)
+        least = heappop(heap)
+        k = least & 0xFFFFFFFF
         m = after[k]
-        if symbols[k] != left or m >= n or symbols[m] != right:
+        if m >= n or symbols[k] < 0:
+            continue
+        found = merge_of(symbols[k] << 20 | symbols[m])
+        if found is None or found >> 20 != least >> 32:
             continue  # one of the two has merged meanwhile
-        symbols[k], symbols[m] = merged, -1
+        symbols[k] = merged = found & 0xFFFFF
+        symbols[m] = -1
         after[k] = end = after[m]
         if end < n:
             before[end] = k
-            if found := merges(merged, symbols[end]):
-                heappush(heap, (found[0], k, found[1], merged, symbols[end]))
-        if (start := before[k]) >= 0 and (found := merges(symbols[start], merged)):
-            heappush(heap, (found[0], start, found[1], symbols[start], merged))
+            if (found := merge_of(merged << 20 | symbols[end])) is not None:
+                heappush(heap, found >> 20 << 32 | k)
+        if (start := before[k]) >= 0 and (found := merge_of(symbols[start] << 20 | merged)) is not None:
+            heappush(heap, found >> 20 << 32 | start)
     return [s for s in symbols if s >= 0]
 
 
@@ -73,7 +84,7 @@ class TokenCounter:
         free = iter(range(0x100, 0x200))
         self.symbols = [ids[chr(b if b in printable else next(free))] for b in range(256)]
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in saved["model"]["merges"]]
-        self.ranks = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.merges = {ids[a] << 20 | ids[b]: rank << 20 | ids[a + b] for rank, (a, b) in enumerate(pairs)}
         self.special = [t["content"].encode() for t in saved["added_tokens"]]
         self.counts: dict[int, int] = {}
 
@@ -81,8 +92,7 @@ class TokenCounter:
         return self.__dict__ | {"counts": {}}
 
     def slice_count(self, piece: bytes) -> int:
-        ranks = self.ranks
-        return len(merge_by_heap([self.symbols[b] for b in piece], lambda a, b: ranks.get((a, b))))
+        return len(merge_by_heap([self.symbols[b] for b in piece], self.merges.get))
 
     def chunk_counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Tokens in each text of a chunk."""
