@@ -47,7 +47,7 @@ def bloom_filter(entries: DataFrame, key: str = "key") -> np.ndarray:
     """
     blocks = int(min(MOST_BLOCKS, max(1, -(-entries.count() * BITS_PER_ENTRY // (64 * _WORDS)))))
     hashed = F.xxhash64(key)
-    bits = [F.shiftleft(F.lit(1).cast("long"), F.shiftright(F.xxhash64(F.lit(1), key), 6 * k).bitwiseAND(63).cast("int")) for k in range(_WORDS)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(F.xxhash64(F.lit(1), key), 6 * k).bitwiseAND(63).cast("int")) for k in range(_WORDS)]
     rows = (
         entries.where(F.col(key).isNotNull())
         .select(F.pmod(hashed, F.lit(blocks)).alias("block"), *(b.alias(f"w{k}") for k, b in enumerate(bits)))
@@ -94,7 +94,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], listed: DataFrame, url:
     # A rule's key is a domain above the host plus as much of the path as some rule has.
     lengths = F.array(*(F.lit(n) for n in sorted({len(r) - r.index("/") for r in rules})))
     domains = F.transform(
-        F.sequence(F.lit(1), F.size(F.split("host", r"\."))), lambda n: F.substring_index("host", ".", -n)
+        F.sequence(F.lit(1), F.size(F.split("host", r"\."))), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)
     )
     prefixes = F.flatten(F.transform(domains, lambda d: F.transform(lengths, lambda n: F.concat(d, F.substring("path", F.lit(1), n)))))
     keys = addresses.where("host != ''").select("id", F.explode(F.array_union(prefixes, F.array(canonical("host", "path")))).alias("key"))
