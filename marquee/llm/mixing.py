@@ -141,5 +141,7 @@ def mixed_slots(targets: DataFrame) -> DataFrame:
 def taken_words(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """``key`` and ``taken`` of every document in the mix: its words taken, repeats counted."""
     times = mixed_slots(targets).groupBy(F.col("source").alias("slot_source"), F.col("block").alias("slot_block")).agg(F.count("*").alias("times"))
-    joined = packed_blocks(sizes).join(times, F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("block") == F.col("slot_block")))
+    # The slots grow with the corpus though they come from a short table of sources,
+    # so their size must not be guessed from that table.
+    joined = packed_blocks(sizes).join(times.hint("merge"), F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("block") == F.col("slot_block")))
     return joined.groupBy("key").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))

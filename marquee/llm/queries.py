@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.byte_pairs import add_decoded_bytes, add_token_ids, token_count
 from marquee.llm.fingerprints import fingerprint_strings, likeness, signatures
+from marquee.llm.jaccard_join import jaccard_groups
 from marquee.llm.license_scan import find_licenses, word_array
 from marquee.llm.mixing import document_sizes, source_targets, taken_words
 from marquee.llm.neighbours import consecutive_groups
@@ -187,3 +188,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     parts = pages.select(host_of("url").alias("host"), path_of("url").alias("path"))
     shared = parts.groupBy(canonical("host", "path").alias("key")).count().where("count > 1 AND key IS NOT NULL").select("key")
     return filter_urls(pages, SITE_RULES, shared)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    return jaccard_groups(_table(spark, folder, "documents"))
