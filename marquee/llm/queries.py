@@ -25,6 +25,7 @@ from marquee.llm.quality import score_quality, train_quality_model
 from marquee.llm.stored import stored
 from marquee.llm.token_counts import add_token_counts
 from marquee.llm.url_filter import canonical, filter_urls, host_of, path_of
+from marquee.llm.vector_links import vector_groups
 
 KEEP_SCORE = 0.7
 TOKEN_LIMIT = 512
@@ -193,3 +194,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
     return jaccard_groups(_table(spark, folder, "documents"))
+
+
+def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings of each label that point the same way; ``kept`` marks one of each group."""
+    groups = vector_groups(_table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
