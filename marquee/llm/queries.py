@@ -22,6 +22,7 @@ from marquee.llm.license_scan import find_licenses, word_array
 from marquee.llm.mixing import document_sizes, source_targets, taken_words
 from marquee.llm.neighbours import consecutive_groups
 from marquee.llm.quality import score_quality, train_quality_model
+from marquee.llm.repeated_text import cut_repeats
 from marquee.llm.stored import stored
 from marquee.llm.token_counts import add_token_counts
 from marquee.llm.url_filter import canonical, filter_urls, host_of, path_of
@@ -200,3 +201,16 @@ def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Group the embeddings of each label that point the same way; ``kept`` marks one of each group."""
     groups = vector_groups(_table(spark, folder, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut from every document what an earlier document, or an earlier place in it, already says."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut_repeats(documents).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

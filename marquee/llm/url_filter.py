@@ -1,9 +1,7 @@
 """Filter addresses by rules and by lists of canonical URLs that may be very long.
 
-All entries go into a blocked Bloom filter: a key sets and tests one bit in each
-of the eight words of a single block, which is one memory access. Each address
-is looked up under its canonical URL and under the forms that a rule could
-have. Only keys that pass the filter are joined to the entries, exactly, so a
+All entries go into a blocked Bloom filter. Each address is looked up in it under
+its canonical URL and under the forms that a rule could have. Only keys that pass the filter are joined to the entries, exactly, so a
 false hit of the filter changes nothing.
 
 Defined cases: an address that is NULL or has no ``://`` has an empty host and
@@ -13,14 +11,10 @@ entries disagree, ``block`` wins. Row ids are unique and not NULL.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS_PER_ENTRY = 16
-MOST_BLOCKS = 1 << 18  # 16 MB; a longer list lets more keys pass to the join
-_WORDS = 8
+from marquee.llm.bloom import held_by
 
 
 def host_of(url: str) -> Column:
@@ -40,42 +34,6 @@ def canonical(host: str, path: str) -> Column:
     return F.when(F.col(host) != "", F.concat(F.lit("="), host, F.regexp_replace(path, "/+$", "")))
 
 
-def bloom_filter(entries: DataFrame, key: str = "key") -> np.ndarray:
-    """Blocks of eight 64-bit words over the hashes of all keys, at most :data:`MOST_BLOCKS`.
-
-    Blocks are put together by the tasks; only the filter itself reaches the driver.
-    """
-    blocks = int(min(MOST_BLOCKS, max(1, -(-entries.count() * BITS_PER_ENTRY // (64 * _WORDS)))))
-    hashed = F.xxhash64(key)
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(F.xxhash64(F.lit(1), key), 6 * k).bitwiseAND(63).cast("int")) for k in range(_WORDS)]
-    rows = (
-        entries.where(F.col(key).isNotNull())
-        .select(F.pmod(hashed, F.lit(blocks)).alias("block"), *(b.alias(f"w{k}") for k, b in enumerate(bits)))
-        .groupBy("block")
-        .agg(*(F.bit_or(f"w{k}").alias(f"w{k}") for k in range(_WORDS)))
-        .toPandas()
-    )
-    found = np.zeros((blocks, _WORDS), np.int64)
-    found[rows["block"].to_numpy(np.int64)] = rows.drop(columns="block").to_numpy(np.int64)
-    return found
-
-
-def may_contain(rows: DataFrame, found: np.ndarray, key: str = "key") -> DataFrame:
-    """The ``rows`` whose ``key`` the filter ``found`` may hold; it drops no key that it holds."""
-    known = rows.sparkSession.sparkContext.broadcast(found)
-
-    @F.pandas_udf("boolean")
-    def test(block: pd.Series, bits: pd.Series) -> pd.Series:
-        words, bits = known.value[block.to_numpy()], bits.to_numpy()
-        hit = np.ones(len(block), bool)
-        for k in range(_WORDS):
-            hit &= (words[:, k] >> ((bits >> (6 * k)) & 63)) & 1 == 1
-        return pd.Series(hit)
-
-    block = F.pmod(F.xxhash64(key), F.lit(len(found)))
-    return rows.where(F.col(key).isNotNull()).where(test(block, F.xxhash64(F.lit(1), key)))
-
-
 def filter_urls(pages: DataFrame, rules: dict[str, str], listed: DataFrame, url: str = "url", key: str = "page_id") -> DataFrame:
     """``key``, ``host``, ``path``, ``rule`` and ``verdict`` of every address.
 
@@ -98,7 +56,8 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], listed: DataFrame, url:
     )
     prefixes = F.flatten(F.transform(domains, lambda d: F.transform(lengths, lambda n: F.concat(d, F.substring("path", F.lit(1), n)))))
     keys = addresses.where("host != ''").select("id", F.explode(F.array_union(prefixes, F.array(canonical("host", "path")))).alias("key"))
-    hits = may_contain(keys, bloom_filter(entries)).join(entries, "key")
+    possible = held_by(entries.select(F.xxhash64("key").alias("hash")), "hash", F.xxhash64("key"))
+    hits = keys.where(F.col("key").isNotNull() & possible).join(entries, "key")
     # Rules before lists, longer rules before shorter ones.
     best = hits.groupBy("id").agg(
         F.max_by(F.struct("rule", "verdict"), F.coalesce(F.length("rule"), F.lit(0))).alias("best")
