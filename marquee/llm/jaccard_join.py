@@ -1,4 +1,4 @@
-"""Group documents whose sets of word shingles overlap by a Jaccard similarity of 0.9.
+"""Group documents whose sets of word shingles have a high Jaccard similarity.
 
 The join asks, for every document, which others share at least T of its
 shingles. Of the inverted lists of a document's shingles, all but the shortest
@@ -34,27 +34,27 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from marquee.llm.components import connected_components
 from marquee.llm.shingles import shingle_sets
 from marquee.llm.stored import stored
 from marquee.llm.texts import mix, text_chunks
 
-# Documents link if 100 * shared >= SIMILARITY * all shingles of the two.
-SIMILARITY = 90
+# Documents link if 100 * shared >= similarity * all shingles of the two.
+SIMILARITY = 80
+SHINGLE_WORDS = 5
 # A shingle in this share of the documents has a long list. At most (shingles per
 # document / FREQUENT) * 2 shingles are that frequent, however many documents there are.
 FREQUENT = 0.0005
 _LEAST_FREQUENT = 4
 
 
-def needed_overlap(n: int, m: int) -> int:
+def needed_overlap(n: int, m: int, similarity: int) -> int:
     """Shared shingles that sets of ``n`` and ``m`` need to link."""
-    return -(-SIMILARITY * (n + m) // (100 + SIMILARITY))
+    return -(-similarity * (n + m) // (100 + similarity))
 
 
-def divide_skip(query: list[int], candidates: dict[int, list[int]]) -> list[int]:
+def divide_skip(query: list[int], candidates: dict[int, list[int]], similarity: int = SIMILARITY) -> list[int]:
     """The candidates that share enough elements with ``query``; all are ascending lists."""
     lists: dict[int, list[int]] = defaultdict(list)
     wanted = set(query)
@@ -62,7 +62,7 @@ def divide_skip(query: list[int], candidates: dict[int, list[int]]) -> list[int]
         for element in candidates[k]:
             if element in wanted:
                 lists[element].append(k)
-    need = {k: needed_overlap(len(query), len(found)) for k, found in candidates.items()}
+    need = {k: needed_overlap(len(query), len(found), similarity) for k, found in candidates.items()}
     least = min(need.values(), default=1)
     by_length = sorted(lists.values(), key=len)
     longest = len(by_length[-1]) if by_length else 1
@@ -82,7 +82,7 @@ def divide_skip(query: list[int], candidates: dict[int, list[int]]) -> list[int]
     return found
 
 
-def _frequent_shingles(documents: DataFrame) -> pd.DataFrame:
+def _frequent_shingles(documents: DataFrame, words: int) -> pd.DataFrame:
     """Shingles with long lists, and about how long they are.
 
     A shingle frequent in all documents is frequent in some batch of them, so
@@ -91,7 +91,7 @@ def _frequent_shingles(documents: DataFrame) -> pd.DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_sets(data, offsets)[0] for _, data, offsets in text_chunks(batch.column("text"))]
+            sets = [shingle_sets(data, offsets, words)[0] for _, data, offsets in text_chunks(batch.column("text"))]
             found, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
             often = counts >= max(_LEAST_FREQUENT, FREQUENT * batch.num_rows)
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "count"])
@@ -117,7 +117,7 @@ def least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def _described(documents: DataFrame, frequent: pd.DataFrame) -> DataFrame:
+def _described(documents: DataFrame, frequent: pd.DataFrame, words: int, similarity: int) -> DataFrame:
     """``doc_id``, set size ``n``, set name, parity sketch and short-list shingles of every document."""
     frequent = frequent.sort_values("shingle")
     known = documents.sparkSession.sparkContext.broadcast(
@@ -129,7 +129,7 @@ def _described(documents: DataFrame, frequent: pd.DataFrame) -> DataFrame:
         for batch in batches:
             sizes, names, sketches, shorts = [], [], [], []
             for _, data, offsets in text_chunks(batch.column("text")):
-                found, first = shingle_sets(data, offsets)
+                found, first = shingle_sets(data, offsets, words)
                 length = np.zeros(len(found), np.int64)
                 if len(keys):
                     at = np.minimum(np.searchsorted(keys, found.view(np.int64)), len(keys) - 1)
@@ -143,7 +143,7 @@ def _described(documents: DataFrame, frequent: pd.DataFrame) -> DataFrame:
                     names.append(name[:, a:b].sum(axis=1, dtype=np.uint64).tobytes() + n.to_bytes(8, "little"))
                     sketches.append(parity_sketch(found[a:b]) if n else b"")
                     # Without this many lists, too few are left to reach the overlap.
-                    merged = n - -(-SIMILARITY * n // 100) + 1 if n else 0
+                    merged = n - -(-similarity * n // 100) + 1 if n else 0
                     shorts.append(found[order[a : a + merged]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -159,32 +159,32 @@ def _described(documents: DataFrame, frequent: pd.DataFrame) -> DataFrame:
     return documents.mapInArrow(describe, "doc_id long, n long, name binary, sketch binary, short array<long>")
 
 
-@F.pandas_udf(BooleanType())
-def _may_link(a: pd.Series, b: pd.Series, total: pd.Series) -> pd.Series:
-    # Sets of together s elements link if they differ in at most this share of s.
-    share = (100 - SIMILARITY) / (100 + SIMILARITY)
-    return pd.Series([least_difference(x, y) <= share * s + 1e-9 for x, y, s in zip(a, b, total, strict=True)], dtype=bool)
+def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, similarity: int) -> DataFrame:
+    """The ``pairs`` of documents ``a`` and ``b`` that link, decided on their whole sets."""
 
+    @F.pandas_udf("boolean")
+    def may_link(a: pd.Series, b: pd.Series, total: pd.Series) -> pd.Series:
+        # Sets of together s elements link if they differ in at most this share of s.
+        share = (100 - similarity) / (100 + similarity)
+        return pd.Series([least_difference(x, y) <= share * s + 1e-9 for x, y, s in zip(a, b, total, strict=True)], dtype=bool)
 
-def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``pairs`` of documents ``a`` and ``b`` that link, decided on their whole sets."""
     sketches = sets.select("doc_id", "n", "sketch")
     for end in ("a", "b"):
         pairs = pairs.join(sketches.toDF(end, f"n_{end}", f"sketch_{end}"), end)
-    likely = stored(pairs.where(_may_link("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))).select("a", "b"), "pairs")
+    likely = stored(pairs.where(may_link("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))).select("a", "b"), "pairs")
 
     def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for _, data, offsets in text_chunks(batch.column("text")):
-                shingles, first = shingle_sets(data, offsets)
+                shingles, first = shingle_sets(data, offsets, words)
                 found += [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
     def decide(rows: pd.DataFrame) -> pd.DataFrame:
         found = {k: np.frombuffer(s, np.uint64).tolist() for k, s in zip(rows["id"], rows["shingles"], strict=True)}
         query = int(rows["a"].iloc[0])
-        return pd.DataFrame({"b": divide_skip(found.pop(query), found)}).assign(a=query)[["a", "b"]]
+        return pd.DataFrame({"b": divide_skip(found.pop(query), found, similarity)}).assign(a=query)[["a", "b"]]
 
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     whole = stored(documents.join(wanted, "doc_id", "left_semi").mapInArrow(add_sets, "doc_id long, shingles binary"), "shingles")
@@ -195,13 +195,19 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame
     return stored(found, "links")
 
 
-def jaccard_groups(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def jaccard_groups(
+    documents: DataFrame,
+    words: int = SHINGLE_WORDS,
+    similarity: int = SIMILARITY,
+    text: str = "text",
+    key: str = "doc_id",
+) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every document.
 
     ``component_id`` is the smallest id that links lead to, the document's own included.
     """
     documents = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = stored(_described(documents, _frequent_shingles(documents)), "sets")
+    described = stored(_described(documents, _frequent_shingles(documents, words), words, similarity), "sets")
     classes = stored(described.groupBy("name").agg(F.min("doc_id").alias("doc_id")), "classes")
     sets = described.join(classes.select("doc_id"), "doc_id", "left_semi").where("n > 0")
 
@@ -210,8 +216,8 @@ def jaccard_groups(documents: DataFrame, text: str = "text", key: str = "doc_id"
     before = postings.select(
         F.lag("doc_id").over(by_size).alias("before"), F.lag("n").over(by_size).alias("n_before"), "doc_id", "n"
     )
-    near = before.where(F.col("n_before") * 100 >= F.col("n") * SIMILARITY)
-    links = _links(near.select(F.least("before", "doc_id").alias("a"), F.greatest("before", "doc_id").alias("b")).distinct(), sets, documents)
+    near = before.where(F.col("n_before") * 100 >= F.col("n") * similarity)
+    links = _links(near.select(F.least("before", "doc_id").alias("a"), F.greatest("before", "doc_id").alias("b")).distinct(), sets, documents, words, similarity)
     groups = stored(connected_components(links), "groups")
 
     # In each short list, compare all documents outside its largest group with all others.
@@ -230,11 +236,11 @@ def jaccard_groups(documents: DataFrame, text: str = "text", key: str = "doc_id"
     across = (
         mixed.join(outside, "shingle")
         .where("group_id != group_b AND doc_id != b")
-        .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * SIMILARITY)
+        .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * similarity)
         .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
         .distinct()
     )
-    more = _links(across, sets, documents)
+    more = _links(across, sets, documents, words, similarity)
     groups = connected_components(links.union(more))
 
     of_class = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select("name", F.coalesce("component", "doc_id").alias("component_id"))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
@@ -23,7 +22,7 @@ from marquee.llm.mixing import document_sizes, source_targets, taken_words
 from marquee.llm.neighbours import consecutive_groups
 from marquee.llm.quality import score_quality, train_quality_model
 from marquee.llm.repeated_text import cut_repeats
-from marquee.llm.stored import stored
+from marquee.llm.stored import read_table, stored
 from marquee.llm.token_counts import add_token_counts
 from marquee.llm.url_filter import canonical, filter_urls, host_of, path_of
 from marquee.llm.vector_links import vector_groups
@@ -41,23 +40,15 @@ SITE_RULES = {
 }
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    # Python workers look for this package where the session's own process found it,
-    # so a source checkout works without being installed.
-    root = str(Path(__file__).resolve().parents[2])
-    spark.sparkContext.environment.setdefault("PYTHONPATH", root)
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality with a model that never saw the held-out quarter.
 
     ``held_out`` marks documents whose labels were not learned from;
     ``predicted`` is 1 for scores of 0.7 or more.
     """
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    weights = train_quality_model(documents, _table(spark, folder, "labels").where(~held_out))
+    weights = train_quality_model(documents, read_table(spark, folder, "labels").where(~held_out))
     return score_quality(documents, weights).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -97,7 +88,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     own last quarter. ``near_edited`` and ``near_next`` compare the document's
     fingerprint with that of its edited text and of the next document.
     """
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return (
         consecutive_groups(documents, "doc_id")
         .groupBy("group_id")
@@ -120,7 +111,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ``decoded_sha256`` equals the checksum of the text's own UTF-8 bytes.
     """
     ranks = _tokenizer_file("byte_bpe_50k.tiktoken")
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return add_decoded_bytes(add_token_ids(documents, ranks), ranks).select(
         "doc_id",
         token_count().alias("n_tokens"),
@@ -131,7 +122,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count every document's bytes and tokens, and mark those over 512 tokens."""
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return add_token_counts(documents, _tokenizer_file("byte_bpe_50k.json")).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
@@ -146,7 +137,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     ``n_base``, ``first_word`` and ``last_word`` describe the places of whole
     phrases; ``score`` is the best share of a template that the text has.
     """
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
     exact = F.col("exact")
     labels = (
         find_licenses(documents)
@@ -170,7 +161,7 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     Shows for every document its size, its source's size and target, and how
     many of its words the mix takes.
     """
-    sizes = document_sizes(_table(spark, folder, "documents"))
+    sizes = document_sizes(read_table(spark, folder, "documents"))
     targets = stored(source_targets(sizes), "targets")
     of_source = targets.withColumnRenamed("source", "target_source")
     return (
@@ -186,7 +177,7 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     Pages that no rule fits are blocked if several pages share their canonical
     URL: such addresses answer differently each time, so none of them is the page.
     """
-    pages = _table(spark, folder, "pages").select("page_id", "url")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
     parts = pages.select(host_of("url").alias("host"), path_of("url").alias("path"))
     shared = parts.groupBy(canonical("host", "path").alias("key")).count().where("count > 1 AND key IS NOT NULL").select("key")
     return filter_urls(pages, SITE_RULES, shared)
@@ -194,18 +185,18 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
-    return jaccard_groups(_table(spark, folder, "documents"))
+    return jaccard_groups(read_table(spark, folder, "documents"), words=3, similarity=90)
 
 
 def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Group the embeddings of each label that point the same way; ``kept`` marks one of each group."""
-    groups = vector_groups(_table(spark, folder, "embeddings"))
+    groups = vector_groups(read_table(spark, folder, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut from every document what an earlier document, or an earlier place in it, already says."""
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut_repeats(documents).select(
         "doc_id",

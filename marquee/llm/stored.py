@@ -1,14 +1,28 @@
-"""Intermediate results as tables in the shared folder, so lost executors cost no recomputation."""
+"""Input tables, and intermediate results kept in the shared folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import fresh_folder
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` in ``folder``."""
+    # Python workers look for this package where the session's own process found it,
+    # so a source checkout works without being installed.
+    root = str(Path(__file__).resolve().parents[2])
+    spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows`` written to a new folder and read back with their schema."""
+    """``rows`` written to a new folder and read back with their schema.
+
+    Every executor sees the folder, so losing one costs no recomputation.
+    """
     folder = fresh_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
