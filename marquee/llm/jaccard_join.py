@@ -6,11 +6,13 @@ few can be left out of the merge: a document in none of the short lists can't
 reach T. That is DivideSkip's division. Shingles found in many documents form
 the long lists; the others are ordered by their hash.
 
-1. Short lists are merged in order of size, and each document is paired with
-   the one before it. That links every large group of near copies with few pairs.
-2. Pairs across the groups found so far follow, so no link between groups is lost.
+1. In each short list, every document is paired with the one next to it in size
+   and with the list's first, often the original of the others. That links large
+   groups of near copies with few pairs.
+2. Where a short list holds several of the groups found so far, its documents are
+   compared across them, so no link between groups is lost.
 3. A parity sketch bounds every pair's difference from below; pairs above the
-   limit are no links. The rest are decided by DivideSkip itself: heap-merge the
+   limit are no links and go no further. The rest are decided by DivideSkip itself: heap-merge the
    short lists, look the long ones up by binary search, and count to T.
 
 Documents with equal sets are compared once, whatever their number.
@@ -45,8 +47,9 @@ SIMILARITY = 80
 SHINGLE_WORDS = 5
 # A shingle in this share of the documents has a long list. At most (shingles per
 # document / FREQUENT) * 2 shingles are that frequent, however many documents there are.
-FREQUENT = 0.0005
-_LEAST_FREQUENT = 4
+FREQUENT = 0.0001
+_LEAST_FREQUENT = 2
+BLOCK_ROWS = 1024  # of one short list, compared at once
 
 
 def needed_overlap(n: int, m: int, similarity: int) -> int:
@@ -96,7 +99,7 @@ def _frequent_shingles(documents: DataFrame, words: int) -> pd.DataFrame:
             often = counts >= max(_LEAST_FREQUENT, FREQUENT * batch.num_rows)
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "count"])
 
-    least = max(_LEAST_FREQUENT, FREQUENT / 2 * documents.count())
+    least = max(2 * _LEAST_FREQUENT, FREQUENT / 2 * documents.count())
     rows = documents.select("text").mapInArrow(count, "shingle long, count long")
     return rows.groupBy("shingle").agg(F.sum("count").alias("count")).where(F.col("count") >= least).toPandas()
 
@@ -108,6 +111,11 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def _folded(sketch: bytes) -> np.ndarray:
+    """A sketch of any length as one of 512 bins, in eight words."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, 8), axis=0)
+
+
 def least_difference(a: bytes, b: bytes) -> int:
     """A lower bound of the shingles that only one of two sketched sets has."""
     x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
@@ -159,6 +167,32 @@ def _described(documents: DataFrame, frequent: pd.DataFrame, words: int, similar
     return documents.mapInArrow(describe, "doc_id long, n long, name binary, sketch binary, short array<long>")
 
 
+def _across_groups(rows: pd.DataFrame, similarity: int) -> pd.DataFrame:
+    """Pairs of different groups in the same list whose sketches allow a link."""
+    rows = rows.sort_values("list", ignore_index=True)
+    brief = np.stack([_folded(s) for s in rows["sketch"]])
+    ids, sizes, groups = (rows[c].to_numpy() for c in ("doc_id", "n", "group_id"))
+    share = (100 - similarity) / (100 + similarity)
+    cuts = np.flatnonzero(np.diff(rows["list"].to_numpy(), prepend=rows["list"].iloc[0] - 1, append=rows["list"].iloc[-1] + 1))
+    found = [np.zeros((0, 2), np.int64)]
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        for k in range(a, b - 1, 64):  # a few rows at a time against all later ones
+            own, later = slice(k, min(k + 64, b)), slice(k + 1, b)
+            differ = np.bitwise_count(brief[own, None] ^ brief[None, later]).sum(axis=2)
+            possible = differ <= share * (sizes[own, None] + sizes[None, later]) + 1e-9
+            x, y = np.nonzero(possible & (groups[own, None] != groups[None, later]))
+            found.append(np.stack([ids[own][x], ids[later][y]], axis=1))
+    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+    # Few pairs are left for the whole sketches, which tell long texts apart.
+    known = {k: (s, n) for k, s, n in zip(ids.tolist(), rows["sketch"], sizes.tolist(), strict=True)}
+    likely = []
+    for x, y in pairs.tolist():
+        (sketch, n), (other, m) = known[x], known[y]
+        if least_difference(sketch, other) <= share * (n + m) + 1e-9:
+            likely.append((x, y))
+    return pd.DataFrame(likely, columns=["a", "b"], dtype=np.int64)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, similarity: int) -> DataFrame:
     """The ``pairs`` of documents ``a`` and ``b`` that link, decided on their whole sets."""
 
@@ -213,31 +247,41 @@ def jaccard_groups(
 
     postings = stored(sets.select(F.explode("short").alias("shingle"), "doc_id", "n"), "postings")
     by_size = Window.partitionBy("shingle").orderBy("n", "doc_id")
-    before = postings.select(
-        F.lag("doc_id").over(by_size).alias("before"), F.lag("n").over(by_size).alias("n_before"), "doc_id", "n"
+    next_in_size = F.struct(F.lag("doc_id").over(by_size).alias("id"), F.lag("n").over(by_size).alias("n"))
+    first = F.min(F.struct(F.col("doc_id").alias("id"), "n")).over(Window.partitionBy("shingle"))
+    near = (
+        postings.select("doc_id", "n", next_in_size.alias("next"), first.alias("first"))
+        .select("doc_id", "n", F.explode(F.array("next", "first")).alias("other"))
+        .where("other.id != doc_id")
+        .where(F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * similarity)
+        .select(F.least("other.id", "doc_id").alias("a"), F.greatest("other.id", "doc_id").alias("b"))
+        .distinct()
     )
-    near = before.where(F.col("n_before") * 100 >= F.col("n") * similarity)
-    links = _links(near.select(F.least("before", "doc_id").alias("a"), F.greatest("before", "doc_id").alias("b")).distinct(), sets, documents, words, similarity)
+    links = _links(near, sets, documents, words, similarity)
     groups = stored(connected_components(links), "groups")
 
-    # In each short list, compare all documents outside its largest group with all others.
+    # Short lists that hold several groups are compared whole, large ones in pairs of blocks.
     grouped = stored(
         postings.join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("group_id")),
+        .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group_id")),
         "postings",
     )
-    largest = (
-        grouped.groupBy("shingle", "group_id").count()
-        .groupBy("shingle").agg(F.max_by("group_id", F.struct("count", "group_id")).alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1").drop("groups")
+    several = (
+        grouped.groupBy("shingle")
+        .agg(F.count("*").alias("length"), F.min("group_id").alias("low"), F.max("group_id").alias("high"))
+        .where("low < high")
+        .select("shingle", F.ceil(F.col("length") / BLOCK_ROWS).alias("blocks"))
     )
-    mixed = stored(grouped.join(largest, "shingle"), "postings")
-    outside = mixed.where("group_id != largest").select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("group_id").alias("group_b"))
+    mixed = stored(grouped.join(several, "shingle").join(sets.select("doc_id", "n", "sketch"), "doc_id"), "postings")
+    tasks = max(1, mixed.count() // (16 * BLOCK_ROWS))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     across = (
-        mixed.join(outside, "shingle")
-        .where("group_id != group_b AND doc_id != b")
-        .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * similarity)
-        .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
+        mixed.withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("list", F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")))
+        .select("list", "doc_id", "n", "group_id", "sketch", F.pmod("list", F.lit(tasks)).alias("task"))
+        .groupBy("task")
+        .applyInPandas(lambda rows: _across_groups(rows, similarity), "a long, b long")
         .distinct()
     )
     more = _links(across, sets, documents, words, similarity)
