@@ -18,7 +18,7 @@ Sub-packages:
 * ``marquee.operators`` - filters, null-safe joins, bridge joins and keyed
   aggregations, each usable on its own.
 * ``marquee.plans``     - the end-to-end reports, the report job, input
-  audits and size checks before broadcasting.
+  and audits.
 * ``marquee.streaming`` - the report kept current over a stream of credits.
 * ``marquee.jobs``      - each report as a function of a session and a folder
   of tables.

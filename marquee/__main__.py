@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="checkpoint and published results")
     stream.add_argument("--every", default=None, help="trigger interval, e.g. '1 minute'")
     stream.add_argument("--min-length", type=int, default=LONG_FILM_MINUTES)
+    stream.add_argument("--files-per-batch", type=int, default=1000)
     return parser
 
 
@@ -56,7 +57,9 @@ def _source(spark, args):
     from marquee.sources.jdbc import FILM_SMALLINT_COLUMNS
 
     if args.jdbc_host:
-        password = os.environ.get(args.password_env or "", "")
+        if args.password_env and args.password_env not in os.environ:
+            raise SystemExit(f"the environment variable {args.password_env} is not set")
+        password = os.environ[args.password_env] if args.password_env else ""
         conn = JdbcConnection(
             args.jdbc_host, args.jdbc_port, args.jdbc_database, args.jdbc_user, password
         )
@@ -99,7 +102,7 @@ def main(argv: list[str] | None = None) -> int:
     publish_initial(spark, lookups["actor"], args.output)
     query = start_report_stream(
         spark,
-        credit_stream(spark, args.credits),
+        credit_stream(spark, args.credits, max_files_per_trigger=args.files_per_batch),
         lookups["film"],
         lookups["actor"],
         args.output,

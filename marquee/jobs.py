@@ -15,7 +15,6 @@ from marquee import operators as ops
 from marquee.functions import actor_full_name as full_name_column
 from marquee.plans import audits, report
 from marquee.plans.report_job import InputTables, load_inputs, read_report, run_report_job
-from marquee.plans.staging import small, table_rows
 from marquee.schemas import (
     ACTOR_SCHEMA,
     CATALOGUE_SCHEMAS,
@@ -65,17 +64,9 @@ def long_film_credits_by_actor_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def film_credit_count(spark: SparkSession, root: str) -> DataFrame:
-    """Per distinct film, the credits that name an existing actor; 0 if none.
-
-    The actor table is counted first; if its row count proves its ids small,
-    they are broadcast and no credit is shuffled by actor. Otherwise the
-    semi join shuffles, and adaptive execution splits a hot actor.
-    """
+    """Per distinct film, the credits that name an existing actor; 0 if none."""
     t = _inputs(spark, root)
-    rows = table_rows({"actor": t.actors})
-    return report.film_credit_count(
-        t.films, t.credits, t.actors, broadcast_actors=small(rows["actor"])
-    )
+    return report.film_credit_count(t.films, t.credits, t.actors)
 
 
 def _report(spark: SparkSession, root: str) -> DataFrame:
@@ -88,10 +79,18 @@ def report_lines(spark: SparkSession, root: str) -> DataFrame:
     return report.report_lines(_report(spark, root))
 
 
-def report_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Write the report lines as text from the executors and read them back."""
-    folder = fresh_folder(spark, "report-lines")
-    write_lines(report.report_lines(_report(spark, root)), folder)
+def report_sink(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the report lines as text from the executors and read them back.
+
+    Given a ``folder``, Spark replaces the earlier output in it; without one,
+    the lines go to a new folder.
+    """
+    lines = report.report_lines(_report(spark, root))
+    if folder is None:
+        folder = fresh_folder(spark, "report-lines")
+        write_lines(lines, folder)
+    else:
+        write_lines(lines, folder, mode="overwrite")
     return read_lines(spark, folder)
 
 
@@ -149,21 +148,9 @@ def input_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
-    """Credits whose film or actor does not exist.
-
-    The film and actor tables are counted first, in one job. Each whose row
-    count proves its ids small has them broadcast, so the credits are
-    flagged against it without a shuffle; a larger one is joined by shuffle.
-    """
+    """Credits whose film or actor does not exist."""
     t = _inputs(spark, root)
-    rows = table_rows({"film": t.films, "actor": t.actors})
-    return audits.orphan_credits(
-        t.films,
-        t.credits,
-        t.actors,
-        broadcast_films=small(rows["film"]),
-        broadcast_actors=small(rows["actor"]),
-    )
+    return audits.orphan_credits(t.films, t.credits, t.actors)
 
 
 def late_credits(spark: SparkSession, root: str) -> DataFrame:

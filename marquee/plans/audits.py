@@ -56,40 +56,33 @@ def missing_actor_keys(credits: DataFrame, actors: DataFrame) -> DataFrame:
     return per_actor.join(actors.select("actor_id"), "actor_id", "left_anti")
 
 
-def orphan_credits(
-    films: DataFrame,
-    credits: DataFrame,
-    actors: DataFrame,
-    broadcast_films: bool = False,
-    broadcast_actors: bool = False,
-) -> DataFrame:
+def orphan_credits(films: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:
     """Credits whose film or actor (or both) does not exist, with flags.
 
-    Each flag comes from a left join to the *distinct* ids of the other
-    table, so the joined side is unique per key and a credit row is never
-    multiplied. A NULL id matches nothing and is flagged missing.
-    ``broadcast_films`` and ``broadcast_actors`` are for a caller who has
-    bounded that table's size (its row count bounds its distinct ids): the
-    credits are then flagged map-side against it without a shuffle.
+    The flags come from anti and semi joins on the tables' own rows, which
+    never multiply a credit and let adaptive execution split the credits of a
+    hot actor or film. A NULL id matches nothing and is flagged missing.
     """
-    film_ids = films.select("film_id").distinct().withColumn("_has_film", F.lit(True))
-    actor_ids = actors.select("actor_id").distinct().withColumn("_has_actor", F.lit(True))
-    if broadcast_films:
-        film_ids = F.broadcast(film_ids)
-    if broadcast_actors:
-        actor_ids = F.broadcast(actor_ids)
-    return (
-        credits.select("actor_id", "film_id", "last_update")
-        .join(film_ids, "film_id", "left")
-        .join(actor_ids, "actor_id", "left")
-        .select(
+    credits = credits.select("actor_id", "film_id", "last_update")
+    film_ids, actor_ids = films.select("film_id"), actors.select("actor_id")
+    no_actor = credits.join(actor_ids, "actor_id", "left_anti")
+    with_actor = credits.join(actor_ids, "actor_id", "left_semi")
+
+    def flagged(rows: DataFrame, missing_film: bool, missing_actor: bool) -> DataFrame:
+        return rows.select(
             "actor_id",
             "film_id",
             "last_update",
-            F.col("_has_film").isNull().alias("missing_film"),
-            F.col("_has_actor").isNull().alias("missing_actor"),
+            F.lit(missing_film).alias("missing_film"),
+            F.lit(missing_actor).alias("missing_actor"),
         )
-        .where(F.col("missing_film") | F.col("missing_actor"))
+
+    return _union_all(
+        [
+            flagged(no_actor.join(film_ids, "film_id", "left_semi"), False, True),
+            flagged(no_actor.join(film_ids, "film_id", "left_anti"), True, True),
+            flagged(with_actor.join(film_ids, "film_id", "left_anti"), True, False),
+        ]
     )
 
 
@@ -170,9 +163,9 @@ def late_credits(
     :func:`marquee.sources.arrival.with_arrival_order`. ``latest_before`` is
     the latest ``last_update`` of all credits that arrived earlier; a credit
     is late when its own ``last_update`` is more than ``allowed_delay_days``
-    before that. These are the credits a stream with a watermark of that
-    delay would drop, and which the streaming report still counts. Credits
-    without a ``last_update`` are never late.
+    before that. A stream with a watermark of that delay may drop such credits
+    (its watermark moves only between batches); the streaming report counts
+    them. Credits without a ``last_update`` are never late.
 
     The running maximum is built in three levels, none of which puts more
     than a slice of the data in one task:

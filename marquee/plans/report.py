@@ -4,12 +4,11 @@ actor name, with names that have none at 0.
 The plan aggregates before every shuffle instead of materializing the
 many-to-many bridge join and counting its rows:
 
-1. long films are reduced to ``(film_id, copies)``; repeated film rows add
-   their multiplicity instead of extra rows;
-2. credits (only ``film_id`` and ``actor_id`` are read) join those films on
-   ``film_id`` and are summed per ``actor_id``. The sum is partial in each
-   task, so an actor holding a tenth of all credits leaves every task as a
-   single row;
+1. only the ids of long film rows are kept; a repeated film row matches again;
+2. credits (only ``film_id`` and ``actor_id`` are read) join those ids on
+   ``film_id``, where adaptive execution can split a hot film, and are counted
+   per ``actor_id``. The count is partial in each task, so an actor holding a
+   tenth of all credits leaves every task as a single row;
 3. actors (one row each) are left-joined to their sums on ``actor_id``, which
    reuses the hash partitioning of step 2;
 4. display names are summed, again partial before the shuffle, so namesakes
@@ -31,15 +30,15 @@ from marquee.functions import actor_full_name, report_line
 from marquee.operators.filters import LONG_FILM_MINUTES, filter_long_films
 
 
-def long_film_copies(films: DataFrame, min_length: int | None = LONG_FILM_MINUTES) -> DataFrame:
-    """``(film_id, copies)``: each long film once, with its number of rows.
+def long_film_ids(films: DataFrame, min_length: int | None = LONG_FILM_MINUTES) -> DataFrame:
+    """``film_id`` of each long film row; repeated rows stay, as each adds to the counts.
 
     With ``min_length=None`` every film counts, whatever its length.
     """
     films = films.select("film_id", "length")
     if min_length is not None:
         films = filter_long_films(films, min_length)
-    return films.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    return films.select("film_id")
 
 
 def long_credits_per_actor(
@@ -48,9 +47,9 @@ def long_credits_per_actor(
     """``(actor_id, film_count)``: (long film row, credit) matches per credited actor."""
     return (
         credits.select("film_id", "actor_id")
-        .join(long_film_copies(films, min_length), "film_id")
+        .join(long_film_ids(films, min_length), "film_id")
         .groupBy("actor_id")
-        .agg(F.sum("copies").alias("film_count"))
+        .agg(F.count(F.lit(1)).alias("film_count"))
     )
 
 
@@ -108,27 +107,17 @@ def report_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def film_credit_count(
-    films: DataFrame,
-    credits: DataFrame,
-    actors: DataFrame,
-    broadcast_actors: bool = False,
-) -> DataFrame:
+def film_credit_count(films: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:
     """``(film_id, credit_count)`` per distinct film: credits naming an existing actor.
 
-    The credits are semi-joined to the actor ids and counted per film
-    (partial count per task), then each distinct film takes its count or 0.
-    Both sides of the last join arrive hash-partitioned on ``film_id``.
-    ``broadcast_actors`` is for a caller who has bounded the actor table's
-    size: the semi join then runs map-side and no credit is shuffled by
-    actor. Otherwise a hot actor is split by adaptive execution.
+    The credits are semi-joined to the actor ids, where adaptive execution
+    can split a hot actor, and counted per film (partial count per task).
+    Each distinct film then takes its count or 0. Both sides of the last join
+    arrive hash-partitioned on ``film_id``.
     """
-    actor_ids = actors.select("actor_id")
-    if broadcast_actors:
-        actor_ids = F.broadcast(actor_ids)
     counted = (
         credits.select("film_id", "actor_id")
-        .join(actor_ids, "actor_id", "left_semi")
+        .join(actors.select("actor_id"), "actor_id", "left_semi")
         .groupBy("film_id")
         .agg(F.count(F.lit(1)).alias("credit_count"))
     )

@@ -84,6 +84,9 @@ def can_up_cast(source: DataType, target: DataType) -> bool:
         # A decimal fits a floating type only if the float holds its digits.
         digits = 15 if isinstance(target, DoubleType) else 7
         return source.precision <= digits
+    if type(source) in _INTEGRAL_AS_DECIMAL and isinstance(target, DoubleType | FloatType):
+        digits = 15 if isinstance(target, DoubleType) else 7
+        return _INTEGRAL_AS_DECIMAL[type(source)].precision <= digits
     src_rank, tgt_rank = _precedence(source), _precedence(target)
     if src_rank >= 0 and tgt_rank >= 0:
         return src_rank < tgt_rank

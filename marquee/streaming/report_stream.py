@@ -32,6 +32,7 @@ snapshot of the newest batch in the manifest (:func:`latest_result`).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -44,7 +45,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marquee.functions import actor_full_name
 from marquee.operators.filters import LONG_FILM_MINUTES
-from marquee.plans.report import long_film_copies
+from marquee.plans.report import long_film_ids
 from marquee.schemas import FILM_ACTOR_SCHEMA
 from marquee.sources.binding import bind_columns
 
@@ -59,6 +60,10 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
+# Credit files read into one micro-batch.
+FILES_PER_BATCH = 1000
+
+
 @dataclass(frozen=True)
 class StreamLayout:
     """Where one streaming report keeps its checkpoint and its results."""
@@ -77,17 +82,19 @@ class StreamLayout:
         return f"{self.folder}/snapshots/batch={batch_id}-{uuid.uuid4().hex}"
 
     def lookup(self, name: str) -> tuple[str, str]:
-        """Folder and catalog table name for one run's copy of a lookup table."""
-        run = uuid.uuid4().hex
-        return f"{self.folder}/{name}-{run}", f"marquee_{name}_{run}"
+        """Folder and catalog table name of a lookup table, the same name at every start."""
+        report = hashlib.sha256(self.folder.encode()).hexdigest()[:16]
+        return f"{self.folder}/{name}-{uuid.uuid4().hex}", f"marquee_{name}_{report}"
 
 
 def _bucketed(spark: SparkSession, df: DataFrame, key: str, path: str, table: str) -> DataFrame:
-    """Write ``df`` as a table bucketed on ``key`` and read it back.
+    """Write ``df`` as a table bucketed on ``key``, unless an earlier start did, and read it.
 
     The bucket count is the session's shuffle partition count, so joins on
     ``key`` with shuffled data need no exchange on this side.
     """
+    if spark.catalog.tableExists(table):
+        return spark.table(table)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
     return spark.table(table)
@@ -97,18 +104,18 @@ def credit_stream(
     spark: SparkSession,
     folder: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Credits arriving as Parquet files in ``folder``, bound to their schema.
 
     ``file_glob`` limits the stream to matching file names;
-    ``max_files_per_trigger`` bounds the size of each micro-batch.
+    ``max_files_per_trigger`` bounds the size of each micro-batch, so a long
+    backlog is read in several.
     """
     reader = spark.readStream.schema(FILM_ACTOR_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return bind_columns(reader.parquet(folder), FILM_ACTOR_SCHEMA, "film_actor")
 
 
@@ -164,15 +171,11 @@ def start_report_stream(
     ``processing_time``.
     """
     layout = StreamLayout(folder.rstrip("/"))
-    if not spark.conf.get(STATE_STORE_CONF, None):
-        # Per-actor state lives in RocksDB on local disk, not in executor heap.
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
-
     # The two lookup tables are independent jobs; Spark runs them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
         long_job = pool.submit(
-            _bucketed, spark, long_film_copies(films, min_length), "film_id",
-            *layout.lookup("long_films"),
+            _bucketed, spark, long_film_ids(films, min_length), "film_id",
+            *layout.lookup(f"films_from_{min_length}"),
         )
         names_job = pool.submit(
             _bucketed, spark, _actor_names(actors), "actor_id", *layout.lookup("actor_names")
@@ -183,7 +186,7 @@ def start_report_stream(
         credits.select("film_id", "actor_id")
         .join(long_films, "film_id")
         .groupBy("actor_id")
-        .agg(F.sum("copies").alias("film_count"))
+        .agg(F.count(F.lit(1)).alias("film_count"))
     )
 
     def publish_batch(state: DataFrame, batch_id: int) -> None:
@@ -198,7 +201,15 @@ def start_report_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if spark.conf.get(STATE_STORE_CONF, None):
+        return writer.start()
+    # Per-actor state lives in RocksDB on local disk, not in executor heap. The
+    # query copies the session's settings as it starts.
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE_CONF)
 
 
 def publish_initial(spark: SparkSession, actors: DataFrame, folder: str) -> bool:

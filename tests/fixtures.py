@@ -1,7 +1,7 @@
 """Small catalogue tables built in the tests.
 
 Each table has its full declared schema; columns a test does not set take
-the values of one default row (a 95-minute film, actor Bob Filmstar and the
+the values of one default row (a 95-minute film, actor Noor Example and the
 credit linking them). The names, titles and dates are made up for the tests.
 """
 
@@ -18,32 +18,32 @@ UTC = dt.timezone.utc
 
 DEFAULT_FILM = {
     "film_id": 101,
-    "title": "film title",
-    "description": "film description",
-    "release_year": 2022,
-    "language_id": 2,
-    "original_language_id": 3,
-    "rental_duration": 4,
-    "rental_rate": Decimal("4.99"),
+    "title": "QUIET HARBOUR",
+    "description": "A made-up film for the tests",
+    "release_year": 2019,
+    "language_id": 1,
+    "original_language_id": None,
+    "rental_duration": 6,
+    "rental_rate": Decimal("2.75"),
     "length": 95,
-    "replacement_cost": Decimal("16.50"),
-    "rating": "PG-13",
-    "last_update": dt.datetime(2022, 3, 1, 12, 30, 0, tzinfo=UTC),
-    "special_features": ["a feature"],
-    "fulltext": "more text",
+    "replacement_cost": Decimal("21.30"),
+    "rating": "G",
+    "last_update": dt.datetime(2021, 5, 9, 8, 15, 0, tzinfo=UTC),
+    "special_features": ["Trailers", "Commentary"],
+    "fulltext": "'harbour':2 'quiet':1",
 }
 
 DEFAULT_ACTOR = {
     "actor_id": 111,
-    "first_name": "Bob",
-    "last_name": "Filmstar",
-    "last_update": dt.datetime(2020, 1, 1, 15, 58, 30, tzinfo=UTC),
+    "first_name": "Noor",
+    "last_name": "Example",
+    "last_update": dt.datetime(2021, 6, 2, 17, 5, 10, tzinfo=UTC),
 }
 
 DEFAULT_CREDIT = {
     "actor_id": 111,
     "film_id": 101,
-    "last_update": dt.datetime(2022, 3, 1, 12, 30, 15, tzinfo=UTC),
+    "last_update": dt.datetime(2021, 7, 11, 9, 45, 20, tzinfo=UTC),
 }
 
 
@@ -84,10 +84,10 @@ def edge_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
     a = actors(
         spark,
-        {"actor_id": 111, "first_name": "Bob", "last_name": "Filmstar"},
+        {"actor_id": 111, "first_name": "Noor", "last_name": "Example"},
         {"actor_id": 112, "first_name": "Ann", "last_name": "Short"},
         {"actor_id": 113, "first_name": "Cy", "last_name": "Idle"},
-        {"actor_id": 114, "first_name": "Bob", "last_name": "Filmstar"},
+        {"actor_id": 114, "first_name": "Noor", "last_name": "Example"},
         {"actor_id": 115, "first_name": "Dee", "last_name": None},
         {"actor_id": 116, "first_name": "Eve", "last_name": "Twice"},
         {"actor_id": 117, "first_name": "Mary Jo", "last_name": "Lee"},
@@ -103,7 +103,7 @@ def edge_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 EDGE_REPORT = {
     "Ann Short": 0,
-    "Bob Filmstar": 3,
+    "Noor Example": 3,
     "Cy Idle": 0,
     "Dee null": 1,
     "Eve Twice": 2,

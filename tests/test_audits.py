@@ -39,7 +39,7 @@ def test_repeated_credits(spark):
 def test_namesake_groups(spark):
     f, c, a = edge_tables(spark)
     got = sorted(tuple(r) for r in audits.namesake_groups(a).collect())
-    assert got == [("Bob Filmstar", 2, 111, 114), ("Mary Jo Lee", 2, 117, 118)]
+    assert got == [("Mary Jo Lee", 2, 117, 118), ("Noor Example", 2, 111, 114)]
 
 
 def test_input_quality_profile(spark):
@@ -147,13 +147,12 @@ def test_name_variants_match_brute_force(spark):
     assert all(name != "ZOE KRAL" for name, _, _ in got)
 
 
-def test_orphan_credits_same_with_and_without_broadcast(spark):
+def test_orphan_credits_with_null_and_missing_ids(spark):
     f, c, a = edge_tables(spark)
     c = c.unionByName(
         spark.createDataFrame([(None, 101, None), (111, None, None)], c.schema)
     )
-    shuffled = audits.orphan_credits(f, c, a)
-    broadcast = audits.orphan_credits(f, c, a, broadcast_films=True, broadcast_actors=True)
+    orphans = audits.orphan_credits(f, c, a)
 
     def rows(df):
         return sorted(
@@ -161,15 +160,12 @@ def test_orphan_credits_same_with_and_without_broadcast(spark):
             for r in df.collect()
         )
 
-    assert rows(shuffled) == rows(broadcast) == [
+    assert rows(orphans) == [
         (-1, 101, False, True),
         (111, -1, True, False),
         (116, 999, True, False),
         (999, 105, False, True),
     ]
-    final = plan_text(broadcast).split("== Initial Plan ==")[0]
-    assert final.count("BroadcastHashJoin") == 2
-    assert "SortMergeJoin" not in final
 
 
 def test_late_credits_match_brute_force(spark, scratch):

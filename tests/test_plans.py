@@ -54,8 +54,7 @@ def test_aggregates_are_partial_before_the_shuffle(spark, root):
         plan = plan_of(long_film_actor_report(t.films, t.credits, t.actors))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("partial_sum") >= 2
-    assert "partial_count" in plan
+    assert "partial_count" in plan and "partial_sum(film_count" in plan
 
 
 def test_null_check_is_answered_from_footers_when_pushdown_is_on(spark, root):
@@ -86,8 +85,7 @@ def test_null_check_is_answered_from_footers_when_pushdown_is_on(spark, root):
 
 def test_report_plan_for_large_tables(spark, root):
     """With no side small enough to broadcast, the report shuffles five times:
-    long films by film_id (after a partial count), credits by film_id, partial
-    per-actor sums by actor_id, actors by actor_id, partial name sums by name."""
+    long films by film_id, credits by film_id, partial per-actor counts by actor_id, actors by actor_id, partial name sums by name."""
     from marquee.plans.report import long_film_actor_report
 
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -108,7 +106,7 @@ def test_report_plan_for_large_tables(spark, root):
     keys = sorted(line.split("hashpartitioning(")[1].split("#")[0] for line in shuffles)
     assert keys == ["actor_id", "actor_id", "actor_name", "film_id", "film_id"]
     assert plan.count("SortMergeJoin") == 2
-    for partial in ("partial_count", "partial_sum(copies", "partial_sum(film_count"):
+    for partial in ("partial_count", "partial_sum(film_count"):
         assert partial in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 

@@ -35,7 +35,7 @@ def test_filter_keeps_all_columns_and_repeats(spark):
 
 def test_default_rows_give_one_credit(spark):
     out = report.long_film_actor_report(films(spark, {}), credits(spark, {}), actors(spark, {}))
-    assert out.collect() == [("Bob Filmstar", 1)]
+    assert out.collect() == [("Noor Example", 1)]
 
 
 def test_edge_report(spark):
@@ -82,7 +82,7 @@ def test_strict_names_drop_rows_with_a_null_part(spark):
     bridge = ops.join_films_and_actors(ops.filter_long_films(f), c, a, name=strict_full_name())
     counts = as_dict(ops.actor_film_count(bridge))
     assert "Dee null" not in counts and None not in counts
-    assert counts["Bob Filmstar"] == 3
+    assert counts["Noor Example"] == 3
 
 
 def test_null_keys_match_each_other(spark):
@@ -139,7 +139,7 @@ def test_report_lines_and_summary(spark):
     f, c, a = edge_tables(spark)
     rep = report.long_film_actor_report(f, c, a)
     lines = sorted(r["line"] for r in report.report_lines(rep).collect())
-    assert lines[0] == "Ann Short -> 0" and "Bob Filmstar -> 3" in lines
+    assert lines[0] == "Ann Short -> 0" and "Noor Example -> 3" in lines
     assert report.report_summary(rep).collect() == [(6, 8, 2)]
     assert report.report_summary(rep.limit(0)).collect() == [(0, 0, 0)]
 
@@ -173,6 +173,5 @@ def test_film_credit_count_skips_missing_and_null_actors(spark):
     f, c, a = edge_tables(spark)
     c = c.unionByName(spark.createDataFrame([(None, 101, None), (None, 101, None)], c.schema))
     expected = {101: 5, 102: 3, 103: 2, 104: 1, 105: 0}
-    for broadcast in (False, True):
-        got = report.film_credit_count(f, c, a, broadcast_actors=broadcast).collect()
-        assert {r["film_id"]: r["credit_count"] for r in got} == expected
+    got = report.film_credit_count(f, c, a).collect()
+    assert {r["film_id"]: r["credit_count"] for r in got} == expected

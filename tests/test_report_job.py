@@ -105,3 +105,26 @@ def test_job_over_a_jdbc_source(spark, scratch, monkeypatch):
     )
     assert_same_bag(read_report(spark, run.report_path), root, LONG_FILM_ACTOR_REPORT_SQL)
     assert read_lines(spark, run.lines_path).count() == run.result_rows
+
+
+def test_report_sink_replaces_earlier_output_in_a_named_folder(spark, scratch):
+    from conftest import data_dir
+
+    from marquee import jobs
+
+    folder = f"{scratch}/lines"
+    first = jobs.report_sink(spark, data_dir("sf0.01"), folder).count()
+    second = jobs.report_sink(spark, data_dir("sf0.001"), folder)
+    expected = jobs.report_lines(spark, data_dir("sf0.001"))
+    assert sorted(r[0] for r in second.collect()) == sorted(r[0] for r in expected.collect())
+    assert second.count() < first
+
+
+def test_a_missing_password_variable_is_an_error(monkeypatch):
+    from argparse import Namespace
+
+    from marquee.__main__ import _source
+
+    monkeypatch.delenv("NO_SUCH_PASSWORD", raising=False)
+    with pytest.raises(SystemExit, match="NO_SUCH_PASSWORD"):
+        _source(None, Namespace(jdbc_host="db.example", password_env="NO_SUCH_PASSWORD"))

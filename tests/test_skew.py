@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import tempfile
 from contextlib import contextmanager
 
 from oracle import plan_text
 from pyspark.sql import functions as F
 
 from marquee import operators as ops
-from marquee.plans import report
+from marquee.plans import audits, report
 
 # Tiny thresholds so that a few hundred kilobytes count as skew.
 SKEW_CONF = {
@@ -36,6 +37,14 @@ def settings(spark, conf):
                 spark.conf.set(k, v)
 
 
+def _as_stored(*tables):
+    """The tables written to Parquet and read back, without the partitioning they were made with."""
+    folder = tempfile.mkdtemp(prefix="marquee-skew-")
+    for number, table in enumerate(tables):
+        table.write.parquet(f"{folder}/{number}")
+    return [t.sparkSession.read.parquet(f"{folder}/{k}") for k, t in enumerate(tables)]
+
+
 def hot_tables(spark):
     """Nine credits in ten name actor 7; the rest spread over 1000 actors."""
     credits = spark.range(0, 200_000, numPartitions=8).select(
@@ -52,7 +61,7 @@ def hot_tables(spark):
     films = spark.range(0, 5000).select(
         F.col("id").alias("film_id"), (F.col("id") % 200).cast("smallint").alias("length")
     )
-    return films, credits, actors
+    return _as_stored(films, credits, actors)
 
 
 def final_plan(df) -> str:
@@ -97,7 +106,7 @@ def hot_film_tables(spark):
         F.lit("A").alias("first_name"),
         F.col("id").cast("string").alias("last_name"),
     )
-    return films, credits, actors
+    return _as_stored(films, credits, actors)
 
 
 def test_report_splits_a_hot_film(spark):
@@ -120,12 +129,11 @@ def test_film_credit_count_splits_a_hot_actor(spark):
     assert total == 200_000
 
 
-def test_film_credit_count_with_bounded_actors_does_not_shuffle_credits_by_actor(spark):
+def test_orphan_credits_split_a_hot_actor(spark):
     films, credits, actors = hot_tables(spark)
     with settings(spark, SKEW_CONF):
-        df = report.film_credit_count(films, credits, actors, broadcast_actors=True)
+        df = audits.orphan_credits(films.where("film_id >= 10"), credits, actors.where("actor_id != 3"))
         plan = final_plan(df)
-        total = df.agg(F.sum("credit_count")).first()[0]
-    assert total == 200_000
-    assert "BroadcastHashJoin" in plan
-    assert not any("LeftSemi" in line and "SortMergeJoin" in line for line in plan.splitlines())
+        found = df.count()
+    assert "SortMergeJoin(skew=true)" in plan
+    assert found == credits.where("film_id < 10 OR actor_id = 3").count() > 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from fixtures import edge_tables
@@ -29,6 +30,7 @@ def test_stream_equals_batch_report_across_restarts(spark, scratch):
     out = f"{scratch}/report"
     expected = _as_dict(report.long_film_actor_report(f, c, a))
     n = c.count()
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
 
     def run():
         stream = credit_stream(spark, f"{incoming}/*", max_files_per_trigger=2)
@@ -40,9 +42,14 @@ def test_stream_equals_batch_report_across_restarts(spark, scratch):
     assert set(partial) == set(expected)
     assert sum(partial.values()) <= sum(expected.values())
 
-    # A restart with nothing new changes nothing.
+    # A restart with nothing new changes nothing, and reads the same lookup tables.
+    tables = {t.name for t in spark.catalog.listTables()}
+    folders = set(os.listdir(out))
     run()
     assert _as_dict(latest_result(spark, out)) == partial
+    assert {t.name for t in spark.catalog.listTables()} == tables
+    assert set(os.listdir(out)) == folders
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == provider
 
     _write_credit_files(c, incoming, 5, n)
     run()
@@ -65,7 +72,7 @@ def test_late_credits_still_count(spark, scratch):
     stream = credit_stream(spark, f"{incoming}/*")
     start_report_stream(spark, stream, f, a, out).awaitTermination()
     got = _as_dict(latest_result(spark, out))
-    assert got["Bob Filmstar"] == 3 + 2
+    assert got["Noor Example"] == 3 + 2
 
 
 def test_results_published_before_any_credit(spark, scratch):
