@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marquee.llm.pretokens import slice_starts
 from marquee.llm.texts import _BYTE_VALUES, span_hashes, text_chunks
 
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def merge_by_heap(symbols: list[int], merge_of: Callable[[int], int | None]) -> list[int]:
