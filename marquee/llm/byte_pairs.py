@@ -15,7 +15,6 @@ import base64
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,13 +137,13 @@ def add_token_ids(documents: DataFrame, ranks: str, text: str = "text", to: str
     """``documents`` with the packed token ids of ``text`` by the rank file ``ranks``; one narrow pass."""
     known = documents.sparkSession.sparkContext.broadcast(BytePairs(ranks))
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found: list[bytes] = []
-            for _, data, offsets in text_chunks(pa.array(texts, pa.large_string(), from_pandas=True)):
+            for _, data, offsets in text_chunks(texts):
                 found += known.value.encode_chunk(data, offsets)
-            yield pd.Series(found, dtype=object)
+            yield pa.array(found, pa.binary())
 
     return documents.withColumn(to, encode(F.col(text)))
 
@@ -153,9 +152,9 @@ def add_decoded_bytes(documents: DataFrame, ranks: str, token_ids: str = "token_
     """``documents`` with the bytes that the packed ``token_ids`` stand for."""
     known = documents.sparkSession.sparkContext.broadcast(BytePairs(ranks))
 
-    @F.pandas_udf("binary")
-    def decode(packed: pd.Series) -> pd.Series:
-        return pd.Series([known.value.decode(p or b"") for p in packed], dtype=object)
+    @F.arrow_udf("binary")
+    def decode(packed: pa.Array) -> pa.Array:
+        return pa.array([known.value.decode(p.as_py() or b"") for p in packed], pa.binary())
 
     return documents.withColumn(to, decode(F.col(token_ids)))
 

@@ -159,15 +159,15 @@ def score_quality(documents: DataFrame, weights: np.ndarray, text: str = "text",
     """
     known = documents.sparkSession.sparkContext.broadcast(weights)
 
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         w = known.value
         for texts in batches:
             out = np.zeros(len(texts))
-            for first, data, offsets in text_chunks(pa.array(texts, pa.large_string(), from_pandas=True)):
+            for first, data, offsets in text_chunks(texts):
                 features, begin = gram_features(data, offsets)
                 total = np.concatenate([[0.0], np.cumsum(w[features], dtype=np.float64)])
                 counts = np.diff(begin)
                 out[first : first + len(counts)] = np.diff(total[begin]) / np.sqrt(np.maximum(counts, 1))
-            yield pd.Series(1 / (1 + np.exp(-np.clip(out + w[-1], -35, 35))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(out + w[-1], -35, 35))))
 
-    return documents.withColumn(score, F.pandas_udf(scores, "double")(F.col(text)))
+    return documents.withColumn(score, F.arrow_udf(scores, "double")(F.col(text)))

@@ -9,12 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.session import fresh_folder
 
 
+# Python workers stay between tasks. These make them give freed memory back to the
+# system, so that idle ones take little of an executor's.
+WORKER_MEMORY = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_ARENA_MAX": "2",
+    "MALLOC_MMAP_THRESHOLD_": "262144",
+    "MALLOC_TRIM_THRESHOLD_": "262144",
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
     # Python workers look for this package where the session's own process found it,
     # so a source checkout works without being installed.
     root = str(Path(__file__).resolve().parents[2])
-    spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+    for variable, value in {"PYTHONPATH": root, **WORKER_MEMORY}.items():
+        spark.sparkContext.environment.setdefault(variable, value)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from marquee.llm.pretokens import slice_starts
 from marquee.llm.texts import _BYTE_VALUES, span_hashes, text_chunks
 
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def merge_by_heap(symbols: list[int], merge_of: Callable[[int], int | None]) -> list[int]:
@@ -127,12 +126,12 @@ def add_token_counts(documents: DataFrame, tokenizer: str, text: str = "text", t
     """
     known = documents.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer))
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             out = np.zeros(len(texts), np.int64)
-            for first, data, offsets in text_chunks(pa.array(texts, pa.large_string(), from_pandas=True)):
+            for first, data, offsets in text_chunks(texts):
                 out[first : first + len(offsets) - 1] = known.value.chunk_counts(data, offsets)
-            yield pd.Series(out)
+            yield pa.array(out)
 
     return documents.withColumn(to, count(F.col(text)))
