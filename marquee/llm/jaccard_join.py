@@ -245,12 +245,19 @@ def jaccard_groups(
     classes = stored(described.groupBy("name").agg(F.min("doc_id").alias("doc_id")), "classes")
     sets = described.join(classes.select("doc_id"), "doc_id", "left_semi").where("n > 0")
 
-    postings = stored(sets.select(F.explode("short").alias("shingle"), "doc_id", "n"), "postings")
+    # Most shingles are in one document only; those lists lead nowhere and end here.
     by_size = Window.partitionBy("shingle").orderBy("n", "doc_id")
     next_in_size = F.struct(F.lag("doc_id").over(by_size).alias("id"), F.lag("n").over(by_size).alias("n"))
     first = F.min(F.struct(F.col("doc_id").alias("id"), "n")).over(Window.partitionBy("shingle"))
+    postings = stored(
+        sets.select(F.explode("short").alias("shingle"), "doc_id", "n")
+        .select("*", next_in_size.alias("next"), first.alias("first"), F.lead("doc_id").over(by_size).alias("after"))
+        .where("next.id IS NOT NULL OR after IS NOT NULL")
+        .drop("after"),
+        "postings",
+    )
     near = (
-        postings.select("doc_id", "n", next_in_size.alias("next"), first.alias("first"))
+        postings
         .select("doc_id", "n", F.explode(F.array("next", "first")).alias("other"))
         .where("other.id != doc_id")
         .where(F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * similarity)
