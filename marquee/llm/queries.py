@@ -24,7 +24,7 @@ from marquee.llm.quality import score_quality, train_quality_model
 from marquee.llm.repeated_text import cut_repeats
 from marquee.llm.stored import read_table, stored
 from marquee.llm.token_counts import add_token_counts
-from marquee.llm.url_filter import canonical, filter_urls, host_of, path_of
+from marquee.llm.url_filter import canonical_with_query, filter_urls
 from marquee.llm.vector_links import vector_groups
 
 KEEP_SCORE = 0.7
@@ -174,13 +174,12 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the site rules.
 
-    Pages that no rule fits are blocked if several pages share their canonical
-    URL: such addresses answer differently each time, so none of them is the page.
+    A page that no rule fits is blocked if a page of smaller id has the same
+    canonical URL, with the same query parameters that select a page.
     """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    parts = pages.select(host_of("url").alias("host"), path_of("url").alias("path"))
-    shared = parts.groupBy(canonical("host", "path").alias("key")).count().where("count > 1 AND key IS NOT NULL").select("key")
-    return filter_urls(pages, SITE_RULES, shared)
+    copies = pages.groupBy(canonical_with_query("url").alias("key")).agg(F.min("page_id").alias("kept"), F.count("*").alias("pages"))
+    return filter_urls(pages, SITE_RULES, copies.where("pages > 1 AND key IS NOT NULL").select("key", "kept"))
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from marquee.llm.jaccard_join import divide_skip, jaccard_groups
 from marquee.llm.license_scan import find_licenses
 from marquee.llm.mixing import MOST_REPEATS, document_sizes, source_targets, taken_words
 from marquee.llm.quality import score_quality, train_quality_model
+from marquee.llm.queries import page_verdicts
 from marquee.llm.repeated_text import WINDOW, blind_trie_groups, cut_repeats
 from marquee.llm.stored import stored
 from marquee.llm.token_counts import add_token_counts
@@ -221,6 +222,16 @@ def test_longest_rule_wins_and_lists_are_exact(spark):
     ]
 
 
+def test_first_of_several_copies_of_a_page_is_allowed(spark, scratch):
+    urls = [
+        "http://a.net/x?utm_source=feed", "https://a.net/x/", "http://a.net/x?page=2", "http://a.net/x?page=2&utm_source=feed#top",
+        "http://a.net/x?page=3", "http://a.net/y", "http://a.com/de/1", "http://a.com/fr/1", "http://a.com/fr/1", None, None,
+    ]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    found = {r["page_id"]: r["verdict"] for r in page_verdicts(spark, scratch).collect()}
+    assert len(found) == len(urls) and {k for k, v in found.items() if v == "block"} == {1, 3, 6}
+
+
 def test_quality_is_learned_for_texts_not_seen_before(spark, documents):
     good = [(k, " ".join(prose(k, 60)), None, None, None) for k in range(300)]
     junk = [(k, " ".join(w + "$$$" for w in prose(k, 60)), None, None, None) for k in range(300, 600)]
