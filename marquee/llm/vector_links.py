@@ -2,9 +2,12 @@
 
 A rotation is learned that makes the signs of the rotated, principal components
 a good and balanced binary code (Gong and Lazebnik, "Iterative Quantization",
-2011). Codes are cut into four parts, each an index of its own: two codes that
-differ in three bits or fewer agree in one part at least. Vectors that meet in
-an index are compared by their true cosine.
+2011). Codes are cut into four parts, each an index of its own. Every vector is
+also looked up with any one bit of a part flipped, so two codes that differ in
+seven bits or fewer always meet: one part at least differs in no more than one
+bit. Vectors that meet in an index are compared by their true cosine. Links of
+vectors whose codes differ more can be missed, at a cosine of 0.98 less than one
+in a hundred.
 
 Equal vectors are compared once, whatever their number. Large index entries are
 cut into blocks, and every pair of blocks is a task of its own that returns one
@@ -62,7 +65,9 @@ def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     linked = x @ x.T >= cosine
     codes = np.array(rows["parts"].tolist())
     for earlier in range(first["part"]):  # such pairs meet in an earlier index
-        linked &= codes[:, None, earlier] != codes[None, :, earlier]
+        linked &= np.bitwise_count(codes[:, None, earlier] ^ codes[None, :, earlier]) > 1
+    own = codes[:, first["part"]] == first["bits"]
+    linked &= own[:, None] | own[None, :]  # two that are only looked up here meet elsewhere, if at all
     if first["low"] != first["high"]:  # pairs inside a block have a task of their own
         linked &= rows["block"].to_numpy()[:, None] != rows["block"].to_numpy()[None, :]
     np.fill_diagonal(linked, False)
@@ -122,12 +127,27 @@ def vector_groups(
     coded = stored(classes.mapInPandas(encode, f"vec_id long, label {label_type}, size int, copies long, unit array<double>, parts array<long>"), "codes")
     entry = ["label", "size", "part", "bits"]
     indexed = coded.select("vec_id", "label", "size", F.posexplode("parts").alias("part", "bits"))
-    full = indexed.groupBy(*entry).agg(F.count("*").alias("rows")).where("rows > 1")
-    blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
+    # Of two codes that differ in one bit, the one that has it is looked up where the other stands.
+    flips = F.array(*(F.lit(1 << k).cast("long") for k in range(PART_BITS)))
+    flipped = F.transform(F.filter(flips, lambda f: F.col("bits").bitwiseAND(f) != 0), lambda f: F.col("bits").bitwiseXOR(f))
+    looked_up = indexed.withColumn("bits", F.explode(flipped))
+    met = indexed.withColumn("own", F.lit(True)).unionByName(looked_up.withColumn("own", F.lit(False)))
+    full = (
+        met.groupBy(*entry)
+        .agg(F.count_if("own").alias("owners"), F.count_if(~F.col("own")).alias("guests"))
+        .where("owners > 0 AND owners + guests > 1")
+    )
+    # Large entries are cut into blocks of owners, then blocks of guests, which need no comparison among themselves.
+    large = F.col("owners") + F.col("guests") > BLOCK_ROWS
+    owner_blocks = F.when(large, F.ceil(F.col("owners") / BLOCK_ROWS)).otherwise(1)
+    guest_blocks = F.when(large, F.ceil(F.col("guests") / BLOCK_ROWS)).otherwise(0)
+    own_block = F.pmod(F.xxhash64("vec_id"), "owner_blocks")
+    guest_block = F.when(F.col("guest_blocks") > 0, F.col("owner_blocks") + F.pmod(F.xxhash64("vec_id"), "guest_blocks")).otherwise(0)
+    last = F.when(F.col("own"), F.col("owner_blocks") + F.col("guest_blocks")).otherwise(F.col("owner_blocks")) - 1
     placed = (
-        indexed.join(full, entry)
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        met.join(full.select(*entry, owner_blocks.alias("owner_blocks"), guest_blocks.alias("guest_blocks")), entry)
+        .withColumn("block", F.when(F.col("own"), own_block).otherwise(guest_block))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
         .select("vec_id", "part", "bits", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
     compared = stored(

@@ -183,6 +183,30 @@ def test_vectors_link_by_cosine_within_their_label(spark):
     assert all(found[k]["n_links"] == 0 and found[k]["component_id"] == k for k in range(900, 906))
 
 
+def test_vectors_just_above_the_cosine_link(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(axis=1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9801, 0.99, size=(len(base), 1))
+    near = cosine * base + np.sqrt(1 - cosine**2) * aside
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(np.concatenate([base, near]))]
+    found = {r["vec_id"]: r for r in vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    linked = [found[k + len(base)]["component_id"] == k and found[k]["n_links"] == 1 for k in range(len(base))]
+    assert np.mean(linked) > 0.99
+
+
+def test_large_index_entries_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr("marquee.llm.vector_links.BLOCK_ROWS", 8)
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.normal(size=(3, 64)), 40, axis=0) + rng.normal(size=(120, 64)) * 0.05
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(vectors)]
+    found = {r["vec_id"]: r["n_links"] for r in vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert found == {k: 39 for k in range(120)}
+
+
 def test_mix_meets_its_targets(spark, documents):
     rows = [(k, " ".join(["w"] * (k % 97 + 50)), "abc"[k % 3] if k % 11 else None, None, None) for k in range(1500)]
     for table in (documents, spark.createDataFrame(rows, SCHEMA)):
