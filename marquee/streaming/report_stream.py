@@ -1,7 +1,7 @@
 """The long-film actor report kept current while credits arrive as files.
 
 Credits are an append-only stream of Parquet files; films and actors are
-fixed lookup tables. The streaming plan is:
+lookup tables, taken as they are at each start. The streaming plan is:
 
 * the long films are reduced to ``(film_id, copies)`` once per run and
   written to the output folder as a table bucketed on ``film_id``; each
@@ -87,14 +87,24 @@ class StreamLayout:
         return f"{self.folder}/{name}-{uuid.uuid4().hex}", f"marquee_{name}_{report}"
 
 
+def _content(df: DataFrame) -> tuple:
+    """Row count and sum of row hashes: equal for the same rows in any order."""
+    row_hash = F.xxhash64(*df.columns).cast("decimal(20,0)")
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
+
+
 def _bucketed(spark: SparkSession, df: DataFrame, key: str, path: str, table: str) -> DataFrame:
-    """Write ``df`` as a table bucketed on ``key``, unless an earlier start did, and read it.
+    """Write ``df`` as a table bucketed on ``key`` and read it.
 
-    The bucket count is the session's shuffle partition count, so joins on
-    ``key`` with shuffled data need no exchange on this side.
+    If an earlier start left the table with the same rows, it is read as it is.
+    If the rows have changed, the table moves to the new ``path``; the earlier
+    files stay. The bucket count is the session's shuffle partition count, so
+    joins on ``key`` with shuffled data need no exchange on this side.
     """
     if spark.catalog.tableExists(table):
-        return spark.table(table)
+        if _content(spark.table(table).select(*df.columns)) == _content(df):
+            return spark.table(table)
+        spark.sql(f"DROP TABLE {table}")  # an external table: only its catalog entry goes
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
     return spark.table(table)

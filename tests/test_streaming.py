@@ -56,6 +56,24 @@ def test_stream_equals_batch_report_across_restarts(spark, scratch):
     assert _as_dict(latest_result(spark, out)) == expected
 
 
+def test_restart_reads_the_films_and_actors_it_is_given(spark, scratch):
+    f, c, a = edge_tables(spark)
+    incoming = f"{scratch}/incoming"
+    out = f"{scratch}/report"
+    _write_credit_files(c, incoming, 0, 1)
+    stream = credit_stream(spark, f"{incoming}/*")
+    start_report_stream(spark, stream, f.limit(0), a.limit(0), out).awaitTermination()
+    assert _as_dict(latest_result(spark, out)) == {}
+    tables = {t.name for t in spark.catalog.listTables()}
+
+    # The first credit came before its film was known; all later ones count.
+    _write_credit_files(c, incoming, 1, c.count())
+    start_report_stream(spark, credit_stream(spark, f"{incoming}/*"), f, a, out).awaitTermination()
+    later = spark.createDataFrame(c.collect()[1:], c.schema)
+    assert _as_dict(latest_result(spark, out)) == _as_dict(report.long_film_actor_report(f, later, a))
+    assert {t.name for t in spark.catalog.listTables()} == tables
+
+
 def test_late_credits_still_count(spark, scratch):
     f, c, a = edge_tables(spark)
     incoming = f"{scratch}/incoming"
