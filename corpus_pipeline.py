@@ -23,8 +23,14 @@ LEAST_QUALITY = 0.7
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from ``labels`` holds for junk."""
+    """Drop the documents that a classifier learned from ``labels`` holds for junk.
+
+    All documents stay if there is nothing to learn from, as when no label
+    belongs to a document with text.
+    """
     weights = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
+    if not weights[:-1].any():  # the last one is the same for all texts
+        return docs
     scored = score_quality(docs, weights, score="quality_score")
     return scored.where(F.col("quality_score") >= LEAST_QUALITY).select(*docs.columns)
 

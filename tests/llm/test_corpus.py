@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import keep_good_documents
 from marquee.llm.byte_pairs import BytePairs, add_decoded_bytes, add_token_ids, token_count
 from marquee.llm.components import connected_components
 from marquee.llm.fingerprints import add_fingerprints, likeness, signatures
@@ -270,6 +271,11 @@ def test_quality_is_learned_for_texts_not_seen_before(spark, documents):
     assert {r["score"] for r in score_quality(documents, none).collect()} == {0.5}
 
 
+def test_all_documents_stay_without_usable_labels(spark, documents, scratch):
+    spark.createDataFrame([(9999, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    assert keep_good_documents(spark, documents, scratch).count() == documents.count()
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     assert cut_repeats(none).count() == jaccard_groups(none).count() == find_licenses(none).count() == 0
