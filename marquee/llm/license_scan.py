@@ -4,8 +4,8 @@ Every two neighbouring words of a text are hashed and joined to the places
 where the same two words stand in a template. A hit at word p of the text and
 word q of the template votes for the diagonal p - q. A whole phrase puts all its
 votes on one diagonal; a notice with words added or left out spreads them over
-neighbouring ones, which are merged. A span counts as the template if it has
-enough of the template's word pairs.
+neighbouring ones, which are counted together. A span counts as the template if
+it has enough of the template's word pairs and is at most about twice as long.
 
 Everything runs as DataFrame expressions. Only votes are shuffled, summed per
 task first.
@@ -39,7 +39,6 @@ NOTICES = {
 }
 
 SHARE = 0.75  # of a notice's word pairs that a span must have
-SHIFT = 2  # words added or left out between two votes for one notice
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -84,20 +83,27 @@ def find_licenses(
         .join(F.broadcast(_template_pairs(documents, phrases, notices)), "pair")  # a fixed set of templates
     )
     votes = hits.groupBy("key", "template", "label", "exact", "pairs", (F.col("word") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("word").alias("start"), F.max("word").alias("end")
+        F.count("*").alias("votes"), F.min("word").alias("start"), F.max("word").alias("end"), F.collect_set("at").alias("places")
     )
     whole = votes.where("exact AND votes = pairs").select("key", "label", "exact", "start", F.lit(1.0).alias("share"))
-    # Votes in the order of their diagonals; a new span begins where they jump.
+    # Each diagonal is taken together with the next ones, as far as their votes are close enough in the text.
     ordered = Window.partitionBy("key", "template").orderBy("diagonal")
-    begins = F.col("diagonal") - F.lag("diagonal", 1, None).over(ordered) > SHIFT
+    longest = max((len(n.split()) for n in notices), default=0)
+    near = F.collect_list(F.struct("start", "end", "places")).over(ordered.rangeBetween(0, longest))
+    room = F.col("pairs") * 2
+    together = F.filter(near, lambda v: (v["end"] - F.col("start") < room) & (F.col("end") - v["start"] < room))
+    # Of overlapping spans of one notice, the first with the best share stands for all.
+    begins = F.col("diagonal") - F.lag("diagonal").over(ordered) > F.col("pairs")
     spans = (
         votes.where("NOT exact")
+        .withColumn("together", together)
+        .withColumn("share", F.size(F.array_distinct(F.flatten("together.places"))) / F.col("pairs"))
+        .where(F.col("share") >= SHARE)
+        .withColumn("start", F.array_min("together.start"))
         .withColumn("begins", F.coalesce(begins, F.lit(False)).cast("int"))
         .withColumn("span", F.sum("begins").over(ordered))
-        .groupBy("key", "template", "label", "exact", "pairs", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
-        .withColumn("share", F.least(F.col("votes") / F.col("pairs"), F.lit(1.0)))
-        .where((F.col("share") >= SHARE) & (F.col("end") - F.col("start") < F.col("pairs") * 2))
-        .select("key", "label", "exact", "start", "share")
+        .groupBy("key", "template", "label", "exact", "span")
+        .agg(F.max(F.struct("share", (-F.col("start")).alias("before"))).alias("best"))
+        .select("key", "label", "exact", (-F.col("best.before")).alias("start"), "best.share")
     )
     return whole.unionByName(spans).withColumnRenamed("key", key)

@@ -232,6 +232,16 @@ def test_licenses_are_found_whole_and_with_small_changes(spark, documents):
     assert {r["start"] for r in find_licenses(documents).where("exact").collect()} == {0, 3, 5}
 
 
+def test_notices_with_several_words_added_in_one_place_are_found(spark):
+    notice = "released under the mit license"
+    texts = [
+        "Released under the terms of the MIT license", "released under the very same terms the MIT license",
+        f"{notice} or under the {notice} and under the {notice}", "under the sun under the moon under the sea under the sky",
+    ]
+    rows = spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate(texts)], SCHEMA)
+    assert {(r["doc_id"], r["label"]) for r in find_licenses(rows).collect()} == {(k, "mit") for k in range(3)}
+
+
 def test_longest_rule_wins_and_lists_are_exact(spark):
     urls = [
         "http://A.example.org/x", "http://example.org/es/1?q", "https://example.org/en/12#a", "ftp://b.net/p/", "http://b.net/p?x",
