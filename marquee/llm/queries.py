@@ -22,13 +22,17 @@ from marquee.llm.mixing import document_sizes, source_targets, taken_words
 from marquee.llm.neighbours import consecutive_groups
 from marquee.llm.quality import score_quality, train_quality_model
 from marquee.llm.repeated_text import cut_repeats
+from marquee.llm.shards import shard_plan
 from marquee.llm.stored import read_table, stored
+from marquee.llm.token_alignment import add_link_counts, pair_counts, summarise_alignments
 from marquee.llm.token_counts import add_token_counts
 from marquee.llm.url_filter import canonical_with_query, filter_urls
 from marquee.llm.vector_links import vector_groups
+from marquee.llm.whitening import whiten
 
 KEEP_SCORE = 0.7
 TOKEN_LIMIT = 512
+SHARDS = 40
 
 # Which parts of which sites a crawl keeps.
 SITE_RULES = {
@@ -204,3 +208,44 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare how two tokenizers cut every document, and how usual each pairing of their tokens is.
+
+    Tokens that end at the same byte are linked. ``n_best`` counts the links
+    whose first token is the second's most frequent partner in the corpus;
+    ``count_sum`` adds up how often each link's two ids are linked anywhere.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    files = _tokenizer_file("byte_bpe_50k.tiktoken"), _tokenizer_file("piece_bpe_32k.model")
+    summaries = stored(summarise_alignments(documents, *files), "alignments")
+    return add_link_counts(summaries, pair_counts(summaries)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents into 40 shards of nearly equal size in bytes.
+
+    ``law`` names what the shards keep equal. Another number of shards moves
+    documents between all of them, so ``grown_shard`` is NULL.
+    """
+    return shard_plan(read_table(spark, folder, "documents"), SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings' first eight whitened components, one row per vector and component."""
+    found = whiten(read_table(spark, folder, "embeddings"))
+    component = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found")
+    return found.select("vec_id", "n", "deviation", "identity_error", component).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "found.whitened", "found.explained", "identity_error"
+    )
