@@ -15,6 +15,10 @@ NULL_TEXT = "null"
 REPORT_ARROW = " -> "
 
 
+WEEK_SECONDS = 7 * 24 * 3600
+_FIRST_MONDAY = 4 * 24 * 3600  # 1970-01-05 in Unix time
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -42,6 +46,12 @@ def report_line(name: str | Column = "actor_name", count: str | Column = "film_c
     return F.concat(_col(name), F.lit(REPORT_ARROW), _col(count).cast("string"))
 
 
+def week_start(moment: str | Column) -> Column:
+    """The start of the week that holds ``moment``: Monday, 00:00 UTC, in any session time zone."""
+    seconds = F.unix_seconds(_col(moment))
+    return F.timestamp_seconds(seconds - F.pmod(seconds - _FIRST_MONDAY, F.lit(WEEK_SECONDS)))
+
+
 # Display names in SQL.
 ACTOR_FULL_NAME_SQL = """
 SELECT actor_id, coalesce(first_name, 'null') || ' ' || coalesce(last_name, 'null') AS actor_name
@@ -49,4 +59,4 @@ FROM actor
 """
 
 
-__all__ = ["NULL_TEXT", "REPORT_ARROW", "actor_full_name", "report_line", "strict_full_name"]
+__all__ = ["NULL_TEXT", "REPORT_ARROW", "WEEK_SECONDS", "actor_full_name", "report_line", "strict_full_name", "week_start"]

@@ -1,6 +1,7 @@
 """Each report as a function of a session and a folder of Parquet tables.
 
-``root`` holds ``film.parquet``, ``actor.parquet`` and ``film_actor.parquet``.
+``root`` holds ``film.parquet``, ``actor.parquet``, ``film_actor.parquet`` and,
+for the jobs on changes to credits, ``credit_feed.parquet``.
 Every function reads the whole tables, binds them to their declared schemas
 and returns a lazy DataFrame, except where noted: jobs that write (the report
 job, the text sink, the stream) do so under a fresh folder inside the
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import operators as ops
 from marquee.functions import actor_full_name as full_name_column
-from marquee.plans import audits, report
+from marquee.plans import active_actors as yearly_actors
+from marquee.plans import audits, catalogue, costars, credit_feed, report, search_index
 from marquee.plans.report_job import InputTables, load_inputs, read_report, run_report_job
 from marquee.schemas import (
     ACTOR_SCHEMA,
@@ -22,11 +24,19 @@ from marquee.schemas import (
     FILM_SCHEMA,
     required_columns,
 )
-from marquee.session import fresh_folder
+from marquee.session import fresh_folder, stored_step
 from marquee.sources import ParquetFolderSource, load_table, load_tables, read_lines, write_lines
 from marquee.sources.arrival import ARRIVAL_COLUMNS, with_arrival_order
 from marquee.sources.binding import bind_columns
-from marquee.streaming import credit_stream, latest_result, publish_initial, start_report_stream
+from marquee.streaming import (
+    change_counts,
+    credit_feed_stream,
+    credit_stream,
+    latest_result,
+    publish_initial,
+    start_change_counts,
+    start_report_stream,
+)
 
 
 def _inputs(spark: SparkSession, root: str) -> InputTables:
@@ -138,6 +148,97 @@ def streaming_long_film_actor_report(spark: SparkSession, root: str) -> DataFram
     return latest_result(spark, out)
 
 
+# -- credits and the feed of their changes -----------------------------------
+
+
+def refresh_credits(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Apply the feed of changes to the stored credits.
+
+    Writes the refreshed ``credits``, and the feed rows that name no actor or no
+    film to ``quarantine``, both under ``folder``, a new one by default. Returns
+    the credits as written.
+    """
+    t = _tables(spark, root, "film_actor", "credit_feed")
+    folder = folder or fresh_folder(spark, "refreshed-credits")
+    credit_feed.split_feed(t["credit_feed"])[1].write.parquet(f"{folder}/quarantine")
+    refreshed = credit_feed.refresh_credits(t["film_actor"], t["credit_feed"])
+    refreshed.write.parquet(f"{folder}/credits")
+    return spark.read.schema(refreshed.schema).parquet(f"{folder}/credits")
+
+
+def credit_history(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each credit stood."""
+    t = _tables(spark, root, "film_actor", "credit_feed")
+    return credit_feed.credit_history(t["film_actor"], t["credit_feed"])
+
+
+def feed_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Week by week, the changes that were made but not yet delivered."""
+    return credit_feed.feed_backlog(_table(spark, root, "credit_feed"))
+
+
+def streaming_credit_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded, withdrawn and late changes per week, counted over the feed as a stream."""
+    folder, glob = _stream_location(spark, ParquetFolderSource(spark, root).path("credit_feed"))
+    out = fresh_folder(spark, "credit-changes")
+    for query in start_change_counts(spark, credit_feed_stream(spark, folder, file_glob=glob), out):
+        query.awaitTermination()
+    return change_counts(spark, out)
+
+
+# -- the catalogue at a glance -------------------------------------------------
+
+
+def costar_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """All pairs of actors who share a film, and how many they share."""
+    t = _tables(spark, root, "film", "film_actor", "actor")
+    return costars.costar_pairs(t["film"], t["film_actor"], t["actor"])
+
+
+def actor_separation(spark: SparkSession, root: str, start: int | None = None) -> DataFrame:
+    """Over how many shared films the actor ``start`` is linked to every other one."""
+    t = _tables(spark, root, "film", "film_actor", "actor")
+    return costars.actor_separation(t["film"], t["film_actor"], t["actor"], start)
+
+
+def film_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """The words of the films' search text, with their positions and weights."""
+    return search_index.film_search_index(_table(spark, root, "film"))
+
+
+def catalogue_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Film length and cast size by audience rating and release year."""
+    t = _tables(spark, root, "film", "film_actor", "actor")
+    return catalogue.catalogue_trends(t["film"], t["film_actor"], t["actor"])
+
+
+def catalogue_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Films, credits and actors by rating, year and language, with all subtotals."""
+    t = _tables(spark, root, "film", "film_actor", "actor")
+    return catalogue.catalogue_totals(t["film"], t["film_actor"], t["actor"])
+
+
+def actor_careers(spark: SparkSession, root: str) -> DataFrame:
+    """First, last and busiest year of every actor, longest run of years and longest break."""
+    t = _tables(spark, root, "film", "film_actor", "actor")
+    return catalogue.actor_careers(t["film"], t["film_actor"], t["actor"])
+
+
+def film_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write one JSON document per film to ``folder``, a new one by default, and read them back."""
+    t = _tables(spark, root, "film", "film_actor", "actor")
+    folder = folder or fresh_folder(spark, "film-documents")
+    catalogue.write_film_documents(catalogue.film_documents(t["film"], t["film_actor"], t["actor"]), folder)
+    return catalogue.read_film_documents(spark, folder)
+
+
+def active_actors(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of the actors of each release year, and estimate from them how many were active."""
+    t = _tables(spark, root, "film", "film_actor", "actor")
+    summaries = yearly_actors.summarise_years(t["film"], t["film_actor"], t["actor"])
+    return yearly_actors.active_actors(stored_step(summaries, "active-actors"))
+
+
 # -- input audits -------------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DecimalType,
     LongType,
     ShortType,
@@ -53,6 +54,18 @@ FILM_ACTOR_SCHEMA = StructType(
     ]
 )
 
+# Changes to credits as they are delivered: recorded, or withdrawn again.
+CREDIT_FEED_SCHEMA = StructType(
+    [
+        StructField("feed_id", LongType(), nullable=False),
+        StructField("delivered_at", TimestampType(), nullable=False),
+        StructField("actor_id", LongType()),
+        StructField("film_id", LongType()),
+        StructField("last_update", TimestampType()),
+        StructField("withdrawn", BooleanType(), nullable=False),
+    ]
+)
+
 # Output of the bridge join: the film is absent for an actor without credits.
 FILM_ACTOR_TUPLE_SCHEMA = StructType(
     [
@@ -74,6 +87,7 @@ CATALOGUE_SCHEMAS: dict[str, StructType] = {
     "film": FILM_SCHEMA,
     "actor": ACTOR_SCHEMA,
     "film_actor": FILM_ACTOR_SCHEMA,
+    "credit_feed": CREDIT_FEED_SCHEMA,
 }
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -82,3 +82,14 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under :func:`shared_folder` for one run."""
     return f"{shared_folder(spark)}/marquee/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored_step(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written to a fresh folder and read back.
+
+    What follows starts from the files: a lost executor repeats nothing that
+    lies before them, and Spark knows their size.
+    """
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -40,7 +40,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marquee.functions import actor_full_name
@@ -129,7 +129,7 @@ def credit_stream(
     return bind_columns(reader.parquet(folder), FILM_ACTOR_SCHEMA, "film_actor")
 
 
-def _latest_path(spark: SparkSession, layout: StreamLayout) -> str | None:
+def latest_path(spark: SparkSession, layout: StreamLayout) -> str | None:
     """Snapshot path of the newest batch in the manifest; None before any."""
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(layout.manifest)
@@ -141,7 +141,8 @@ def _latest_path(spark: SparkSession, layout: StreamLayout) -> str | None:
     return newest["path"] if newest is not None else None
 
 
-def _publish(spark: SparkSession, layout: StreamLayout, batch_id: int, result: DataFrame) -> None:
+def publish_snapshot(spark: SparkSession, layout: StreamLayout, batch_id: int, result: DataFrame) -> None:
+    """Write ``result`` as a new snapshot, then name it in the manifest."""
     path = layout.snapshot(batch_id)
     result.write.parquet(path)
     spark.createDataFrame([(batch_id, path)], MANIFEST_SCHEMA).coalesce(1).write.mode(
@@ -161,6 +162,21 @@ def _named_totals(names: DataFrame, per_actor: DataFrame) -> DataFrame:
     )
 
 
+def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stateful query whose state lives in RocksDB on local disk, not in executor heap.
+
+    A state store that the session names itself is kept.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None):
+        return writer.start()
+    # The query copies the session's settings as it starts.
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE_CONF)
+
+
 def start_report_stream(
     spark: SparkSession,
     credits: DataFrame,
@@ -200,7 +216,7 @@ def start_report_stream(
     )
 
     def publish_batch(state: DataFrame, batch_id: int) -> None:
-        _publish(state.sparkSession, layout, batch_id, _named_totals(names, state))
+        publish_snapshot(state.sparkSession, layout, batch_id, _named_totals(names, state))
 
     writer = (
         per_actor.writeStream.outputMode("complete")
@@ -211,31 +227,23 @@ def start_report_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    if spark.conf.get(STATE_STORE_CONF, None):
-        return writer.start()
-    # Per-actor state lives in RocksDB on local disk, not in executor heap. The
-    # query copies the session's settings as it starts.
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(STATE_STORE_CONF)
+    return start_with_state_on_disk(spark, writer)
 
 
 def publish_initial(spark: SparkSession, actors: DataFrame, folder: str) -> bool:
     """Publish the result before any credit (every name at 0) if nothing has
     been published under ``folder`` yet; returns whether it did."""
     layout = StreamLayout(folder.rstrip("/"))
-    if _latest_path(spark, layout) is not None:
+    if latest_path(spark, layout) is not None:
         return False
     empty = spark.createDataFrame([], "actor_id bigint, film_count bigint")
-    _publish(spark, layout, -1, _named_totals(_actor_names(actors), empty))
+    publish_snapshot(spark, layout, -1, _named_totals(_actor_names(actors), empty))
     return True
 
 
 def latest_result(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot published by the newest batch in ``folder``'s manifest."""
-    path = _latest_path(spark, StreamLayout(folder.rstrip("/")))
+    path = latest_path(spark, StreamLayout(folder.rstrip("/")))
     if path is None:
         raise FileNotFoundError(f"no report has been published under {folder}")
     return spark.read.schema(RESULT_SCHEMA).parquet(path)

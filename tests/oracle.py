@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("film", "actor", "film_actor")
+TABLES = ("film", "actor", "film_actor", "credit_feed")
 
 
 def _norm(value):

@@ -17,6 +17,18 @@ EXPECTED_ROWS = {
     "orphan_credits": 0,
     "repeated_credits": 0,
     "late_credits": 0,
+    "refresh_credits": 0,
+    "credit_history": 0,
+    "feed_backlog": 0,
+    "streaming_credit_changes": 0,
+    "costar_pairs": 0,
+    "actor_separation": 0,
+    "film_search_index": 0,
+    "catalogue_trends": 0,
+    "catalogue_totals": 0,
+    "film_documents": 0,
+    "actor_careers": 0,
+    "active_actors": 0,
     "hot_credit_keys": 0,
     "namesake_groups": 0,
     "name_variants": 0,

@@ -22,9 +22,10 @@ from marquee.operators.joins import (
     PAIR_JOIN_SQL,
     PROJECT_FILM_ACTOR_SQL,
 )
-from marquee.plans import audits, report
+from marquee.plans import audits, catalogue, costars, credit_feed, report, search_index
 from marquee.sources.binding import BOUND_FILM_SQL
 from marquee.sources.named import NAMED_ACTOR_SQL
+from marquee.streaming.credit_changes import WEEKLY_CHANGES_SQL
 
 CASES = [
     (jobs.long_film_actor_report, report.LONG_FILM_ACTOR_REPORT_SQL),
@@ -41,6 +42,16 @@ CASES = [
     (jobs.hot_credit_keys, audits.HOT_CREDIT_KEYS_SQL),
     (jobs.namesake_groups, audits.NAMESAKE_GROUPS_SQL),
     (jobs.required_null_counts, audits.REQUIRED_NULL_COUNTS_SQL),
+    (jobs.refresh_credits, credit_feed.REFRESHED_CREDITS_SQL),
+    (jobs.credit_history, credit_feed.CREDIT_HISTORY_SQL),
+    (jobs.feed_backlog, credit_feed.FEED_BACKLOG_SQL),
+    (jobs.streaming_credit_changes, WEEKLY_CHANGES_SQL),
+    (jobs.costar_pairs, costars.COSTAR_PAIRS_SQL),
+    (jobs.film_search_index, search_index.FILM_SEARCH_INDEX_SQL),
+    (jobs.catalogue_trends, catalogue.CATALOGUE_TRENDS_SQL),
+    (jobs.catalogue_totals, catalogue.CATALOGUE_TOTALS_SQL),
+    (jobs.film_documents, catalogue.FILM_DOCUMENTS_SQL),
+    (jobs.actor_careers, catalogue.ACTOR_CAREERS_SQL),
     (jobs.bind_schema, BOUND_FILM_SQL),
     (jobs.named_table_source, NAMED_ACTOR_SQL),
     (jobs.actor_full_name, ACTOR_FULL_NAME_SQL),
