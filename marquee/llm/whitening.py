@@ -257,9 +257,11 @@ def whiten(vectors: DataFrame, vector: str = "embedding", key: str = "vec_id", c
                     }
                 )
 
+    # Stored, its size is known to be small, so the vectors are not shuffled to it.
+    model = stored(sums.join(solved, "size"), "model")
     key_type = dict(rows.dtypes)["key"]
     whitened = stored(
-        rows.join(sums.join(solved, "size"), "size").mapInPandas(
+        rows.join(model, "size").mapInPandas(
             project, f"key {key_type}, size int, n long, deviation long, whitened array<double>, explained array<double>"
         ),
         "whitened",
