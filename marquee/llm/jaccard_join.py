@@ -45,11 +45,13 @@ from marquee.llm.texts import mix, text_chunks
 # Documents link if 100 * shared >= similarity * all shingles of the two.
 SIMILARITY = 80
 SHINGLE_WORDS = 5
-# A shingle in this share of the documents has a long list. At most (shingles per
-# document / FREQUENT) * 2 shingles are that frequent, however many documents there are.
+# A shingle in this share of the documents has a long list.
 FREQUENT = 0.0001
 _LEAST_FREQUENT = 2
+BUCKET_BITS = 22
+_BUCKET_SHIFT = np.uint64(64 - BUCKET_BITS)
 BLOCK_ROWS = 1024  # of one short list, compared at once
+PAIRS_PER_TASK = 256  # whose whole sets are compared at once
 
 
 def needed_overlap(n: int, m: int, similarity: int) -> int:
@@ -85,11 +87,13 @@ def divide_skip(query: list[int], candidates: dict[int, list[int]], similarity:
     return found
 
 
-def _frequent_shingles(documents: DataFrame, words: int) -> pd.DataFrame:
-    """Shingles with long lists, and about how long they are.
+def _list_lengths(documents: DataFrame, words: int) -> np.ndarray:
+    """About how long the lists of shingles are, on a scale of 0 to 255, for each bucket of their hashes.
 
-    A shingle frequent in all documents is frequent in some batch of them, so
-    only those that are frequent in a batch are counted.
+    Any order of the shingles gives right results; this one keeps the long lists
+    last. The table's size is fixed, whatever the corpus. A shingle frequent in
+    all documents is frequent in some batch of them, so only those that are
+    frequent in a batch are counted.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,11 +101,15 @@ def _frequent_shingles(documents: DataFrame, words: int) -> pd.DataFrame:
             sets = [shingle_sets(data, offsets, words)[0] for _, data, offsets in text_chunks(batch.column("text"))]
             found, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
             often = counts >= max(_LEAST_FREQUENT, FREQUENT * batch.num_rows)
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "count"])
+            buckets = (found[often] >> _BUCKET_SHIFT).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(counts[often])], ["bucket", "count"])
 
     least = max(2 * _LEAST_FREQUENT, FREQUENT / 2 * documents.count())
-    rows = documents.select("text").mapInArrow(count, "shingle long, count long")
-    return rows.groupBy("shingle").agg(F.sum("count").alias("count")).where(F.col("count") >= least).toPandas()
+    rows = documents.select("text").mapInArrow(count, "bucket long, count long")
+    long = rows.groupBy("bucket").agg(F.sum("count").alias("count")).where(F.col("count") >= least).toPandas()
+    lengths = np.zeros(1 << BUCKET_BITS, np.uint8)
+    lengths[long["bucket"].to_numpy(np.int64)] = np.minimum(8 * np.log2(long["count"].to_numpy(float)), 255)
+    return lengths
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
@@ -125,25 +133,17 @@ def least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def _described(documents: DataFrame, frequent: pd.DataFrame, words: int, similarity: int) -> DataFrame:
+def _described(documents: DataFrame, lengths: np.ndarray, words: int, similarity: int) -> DataFrame:
     """``doc_id``, set size ``n``, set name, parity sketch and short-list shingles of every document."""
-    frequent = frequent.sort_values("shingle")
-    known = documents.sparkSession.sparkContext.broadcast(
-        (frequent["shingle"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64))
-    )
+    known = documents.sparkSession.sparkContext.broadcast(lengths)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, lengths = known.value
         for batch in batches:
             sizes, names, sketches, shorts = [], [], [], []
             for _, data, offsets in text_chunks(batch.column("text")):
                 found, first = shingle_sets(data, offsets, words)
-                length = np.zeros(len(found), np.int64)
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, found.view(np.int64)), len(keys) - 1)
-                    length = np.where(keys[at] == found.view(np.int64), lengths[at], 0)
                 owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                order = np.lexsort((found, length, owner))
+                order = np.lexsort((found, known.value[found >> _BUCKET_SHIFT], owner))
                 name = np.stack([mix(found), mix(found ^ np.uint64(0xA5A5A5A5))])
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
                     n = b - a
@@ -179,7 +179,8 @@ def _across_groups(rows: pd.DataFrame, similarity: int) -> pd.DataFrame:
         for k in range(a, b - 1, 64):  # a few rows at a time against all later ones
             own, later = slice(k, min(k + 64, b)), slice(k + 1, b)
             differ = np.bitwise_count(brief[own, None] ^ brief[None, later]).sum(axis=2)
-            possible = differ <= share * (sizes[own, None] + sizes[None, later]) + 1e-9
+            n, m = sizes[own, None], sizes[None, later]
+            possible = (differ <= share * (n + m) + 1e-9) & (100 * np.minimum(n, m) >= similarity * np.maximum(n, m))
             x, y = np.nonzero(possible & (groups[own, None] != groups[None, later]))
             found.append(np.stack([ids[own][x], ids[later][y]], axis=1))
     pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
@@ -215,18 +216,19 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int,
                 found += [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
-    def decide(rows: pd.DataFrame) -> pd.DataFrame:
-        found = {k: np.frombuffer(s, np.uint64).tolist() for k, s in zip(rows["id"], rows["shingles"], strict=True)}
-        query = int(rows["a"].iloc[0])
-        return pd.DataFrame({"b": divide_skip(found.pop(query), found, similarity)}).assign(a=query)[["a", "b"]]
+    def decide(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        known = {k: np.frombuffer(s, np.uint64).tolist() for k, s in zip(rows["id"], rows["shingles"], strict=True)}
+        found = [(a, b) for a, own in asked.groupby("a")["b"] for b in divide_skip(known[a], {k: known[k] for k in own}, similarity)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     whole = stored(documents.join(wanted, "doc_id", "left_semi").mapInArrow(add_sets, "doc_id long, shingles binary"), "shingles")
-    # A document with very many partners searches them in parts.
-    parted = likely.withColumn("part", F.pmod(F.floor(F.row_number().over(Window.partitionBy("a").orderBy("b")) / 256), F.lit(1 << 30)))
-    roles = parted.select("a", "part", F.col("b").alias("id")).union(parted.select("a", "part", "a").distinct())
-    found = roles.join(whole.withColumnRenamed("doc_id", "id"), "id").groupBy("a", "part").applyInPandas(decide, "a long, b long")
-    return stored(found, "links")
+    # Pairs are dealt evenly, so a document with very many partners is no hot task; a set goes to a task once.
+    tasks = F.lit(max(1, likely.count() // PAIRS_PER_TASK))
+    asked = likely.withColumn("task", F.pmod(F.xxhash64("a", "b"), tasks))
+    needed = asked.select(F.col("task").alias("at"), F.col("a").alias("id")).union(asked.select("task", "b")).distinct()
+    sets_of = needed.join(whole.withColumnRenamed("doc_id", "id"), "id")
+    return stored(asked.groupBy("task").cogroup(sets_of.groupBy("at")).applyInPandas(decide, "a long, b long"), "links")
 
 
 def jaccard_groups(
@@ -241,7 +243,7 @@ def jaccard_groups(
     ``component_id`` is the smallest id that links lead to, the document's own included.
     """
     documents = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = stored(_described(documents, _frequent_shingles(documents, words), words, similarity), "sets")
+    described = stored(_described(documents, _list_lengths(documents, words), words, similarity), "sets")
     classes = stored(described.groupBy("name").agg(F.min("doc_id").alias("doc_id")), "classes")
     sets = described.join(classes.select("doc_id"), "doc_id", "left_semi").where("n > 0")
 
