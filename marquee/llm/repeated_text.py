@@ -29,7 +29,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -244,8 +244,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     kinds = stored(
         runs.groupBy("run", "anchor").agg(F.min(F.struct("doc_id", "start", "name")).alias("first"), F.count("*").alias("count")), "kinds"
     )
-    firsts = kinds.where("count > 1").select("run", F.col("first.name").alias("first_name"))
-    whole = runs.join(firsts, "run").where("name != first_name").select("doc_id", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
+    firsts = kinds.where("count > 1").select("run", "anchor", F.col("first.name").alias("first_name"))
+    whole = runs.join(firsts, ["run", "anchor"]).where("name != first_name").select("doc_id", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
 
     differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     edges = stored(
@@ -274,23 +274,36 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     return whole.union(sorted_runs.where("bytes IS NULL").select("doc_id", "start", "end")).union(across)
 
 
-@F.pandas_udf(StructType([StructField("kept", BinaryType()), StructField("n_spans", LongType())]))
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """Texts without their spans, and how many separate ones there were."""
-    rows = []
-    for text, found in zip(texts, spans, strict=True):
-        raw, kept, end, count = text.encode(), [], 0, 0
-        for span in sorted((s["start"], s["end"]) for s in found if s is not None):
-            count += span[0] > end or not count
-            if span[0] > end:
-                kept.append(raw[end : span[0]])
-            end = max(end, span[1])
-        rows.append((b"".join([*kept, raw[end:]]), count))
-    return pd.DataFrame(rows, columns=["kept", "n_spans"])
+def _cutter(whole_characters: bool) -> Callable[..., Column]:
+    """A function of texts and their spans: what is left, and how many separate runs were cut."""
 
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, found in zip(texts, spans, strict=True):
+            raw, kept, end, count = text.encode(), [], 0, 0
+            for start, stop in sorted((s["start"], s["end"]) for s in found if s is not None):
+                if whole_characters:
+                    while raw[start] & 0xC0 == 0x80:
+                        start -= 1
+                    while stop < len(raw) and raw[stop] & 0xC0 == 0x80:
+                        stop += 1
+                count += start > end or not count
+                if start > end:
+                    kept.append(raw[end:start])
+                end = max(end, stop)
+            rows.append((b"".join([*kept, raw[end:]]), count))
+        return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
-def cut_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``documents`` with the columns ``kept``, the bytes that stay, and ``n_spans``, the runs cut out."""
+    return F.pandas_udf(cut, StructType([StructField("kept", BinaryType()), StructField("n_spans", LongType())]))
+
+
+def cut_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id", whole_characters: bool = False) -> DataFrame:
+    """``documents`` with the columns ``kept``, the bytes that stay, and ``n_spans``, the runs cut out.
+
+    Repeats are found in bytes, so a cut can split a character. With
+    ``whole_characters``, the rest of such a character goes too, and ``kept``
+    is valid UTF-8.
+    """
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     spans = repeated_spans(rows).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cut_spans"))
     spans = stored(spans.select(F.col("doc_id").alias("cut_id"), "cut_spans"), "spans")
@@ -298,7 +311,7 @@ def cut_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id") -
     touched = held_by(spans.select(F.xxhash64("cut_id").alias("hash")), "hash", F.xxhash64(F.col(key).cast("long")))
     marked = documents.withColumn("cut_text", F.coalesce(F.col(text), F.lit("")))
     found = marked.where(touched).join(spans, F.col(key) == F.col("cut_id"), "left")
-    found = found.withColumn("cut", _cut("cut_text", F.coalesce("cut_spans", F.array().cast(dict(spans.dtypes)["cut_spans"]))))
+    found = found.withColumn("cut", _cutter(whole_characters)("cut_text", F.coalesce("cut_spans", F.array().cast(dict(spans.dtypes)["cut_spans"]))))
     found = found.select(*documents.columns, "cut.kept", "cut.n_spans")
     others = marked.where(~touched).select(*documents.columns, F.col("cut_text").cast("binary").alias("kept"), F.lit(0).cast("long").alias("n_spans"))
     return found.union(others)
