@@ -34,6 +34,8 @@ TRAINING_ROWS = 10_000
 PARTS = 4
 PART_BITS = 16
 BLOCK_ROWS = 512
+SMALL_ENTRY = 16  # rows of an index entry
+ROWS_PER_TASK = 20_000
 _ROUNDS = 50
 
 
@@ -66,7 +68,7 @@ def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     codes = np.array(rows["parts"].tolist())
     for earlier in range(first["part"]):  # such pairs meet in an earlier index
         linked &= np.bitwise_count(codes[:, None, earlier] ^ codes[None, :, earlier]) > 1
-    own = codes[:, first["part"]] == first["bits"]
+    own = rows["own"].to_numpy()
     linked &= own[:, None] | own[None, :]  # two that are only looked up here meet elsewhere, if at all
     if first["low"] != first["high"]:  # pairs inside a block have a task of their own
         linked &= rows["block"].to_numpy()[:, None] != rows["block"].to_numpy()[None, :]
@@ -82,6 +84,35 @@ def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     return found[found["links"] > 0]
 
 
+def _compare_entries(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """Links inside many index entries: small ones are compared together, larger ones each for itself."""
+    entry = rows.groupby(["label", "part", "bits", "low", "high"], sort=False).ngroup().to_numpy()
+    order = np.argsort(entry, kind="stable")
+    rows, entry = rows.iloc[order].reset_index(drop=True), entry[order]
+    sizes = np.bincount(entry)
+    ends = np.cumsum(sizes)
+    large = np.flatnonzero(sizes > SMALL_ENTRY)
+    found = [_compare(rows.iloc[ends[k] - sizes[k] : ends[k]].reset_index(drop=True), cosine) for k in large]
+
+    small = sizes[entry] <= SMALL_ENTRY
+    rows, entry = rows[small], entry[small]
+    if len(rows):
+        x, codes = np.array(rows["unit"].tolist()), np.array(rows["parts"].tolist())
+        ids, copies, part, own, block = (rows[c].to_numpy() for c in ("vec_id", "copies", "part", "own", "block"))
+        cut = (rows["low"] != rows["high"]).to_numpy()
+        for step in range(1, SMALL_ENTRY):  # each row with the one so many places after it
+            a = np.flatnonzero(entry[:-step] == entry[step:])
+            b = a + step
+            keep = (own[a] | own[b]) & (~cut[a] | (block[a] != block[b]))
+            for earlier in range(PARTS - 1):
+                keep &= (part[a] <= earlier) | (np.bitwise_count(codes[a, earlier] ^ codes[b, earlier]) > 1)
+            a, b = a[keep], b[keep]
+            linked = np.einsum("ij,ij->i", x[a], x[b]) >= cosine
+            a, b = a[linked], b[linked]
+            found += [pd.DataFrame({"vec_id": ids[i], "links": copies[j], "joined": ids[j]}) for i, j in ((a, b), (b, a))]
+    return pd.concat([pd.DataFrame({"vec_id": [], "links": [], "joined": []}, dtype=np.int64), *found])
+
+
 def vector_groups(
     vectors: DataFrame, cosine: float = 0.98, vector: str = "embedding", label: str = "label", key: str = "vec_id"
 ) -> DataFrame:
@@ -132,10 +163,11 @@ def vector_groups(
     flipped = F.transform(F.filter(flips, lambda f: F.col("bits").bitwiseAND(f) != 0), lambda f: F.col("bits").bitwiseXOR(f))
     looked_up = indexed.withColumn("bits", F.explode(flipped))
     met = indexed.withColumn("own", F.lit(True)).unionByName(looked_up.withColumn("own", F.lit(False)))
-    full = (
+    full = stored(
         met.groupBy(*entry)
         .agg(F.count_if("own").alias("owners"), F.count_if(~F.col("own")).alias("guests"))
-        .where("owners > 0 AND owners + guests > 1")
+        .where("owners > 0 AND owners + guests > 1"),
+        "entries",
     )
     # Large entries are cut into blocks of owners, then blocks of guests, which need no comparison among themselves.
     large = F.col("owners") + F.col("guests") > BLOCK_ROWS
@@ -148,12 +180,16 @@ def vector_groups(
         met.join(full.select(*entry, owner_blocks.alias("owner_blocks"), guest_blocks.alias("guest_blocks")), entry)
         .withColumn("block", F.when(F.col("own"), own_block).otherwise(guest_block))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-        .select("vec_id", "part", "bits", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("vec_id", "part", "bits", "own", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
+    # Entries are compared many in a task; every one of them lies in one task as a whole.
+    members = F.col("owners") + F.col("guests")
+    tasks = max(1, (full.agg(F.sum(members * F.ceil(members / BLOCK_ROWS))).first()[0] or 0) // ROWS_PER_TASK)
+    task = F.pmod(F.xxhash64(*entry, "low", "high"), F.lit(tasks))
     compared = stored(
         placed.join(coded, "vec_id")
-        .groupBy(*entry, "low", "high")
-        .applyInPandas(lambda group: _compare(group, cosine), "vec_id long, links long, joined long"),
+        .groupBy("size", task.alias("task"))
+        .applyInPandas(lambda rows: _compare_entries(rows, cosine), "vec_id long, links long, joined long"),
         "compared",
     )
     links = compared.groupBy("vec_id").agg(F.sum("links").alias("links"))
