@@ -68,9 +68,10 @@ def signatures(texts: pa.Array) -> np.ndarray:
         least = np.full((len(offsets) - 1, SAMPLES), np.inf, np.float32)
         for low in range(0, len(keys), _SLAB):
             part = slice(low, low + _SLAB)
-            weighted = terms[part] << np.uint64(20) | np.minimum(counts[part], (1 << 20) - 1).astype(np.uint64)
-            distinct, row = np.unique(weighted, return_inverse=True)
-            draws, names = _draws(distinct >> np.uint64(20), distinct & np.uint64((1 << 20) - 1))
+            # A slab has fewer different weights than 20 bits can number, however large they are.
+            weights, number = np.unique(counts[part], return_inverse=True)
+            distinct, row = np.unique(terms[part] << np.uint64(20) | number.astype(np.uint64), return_inverse=True)
+            draws, names = _draws(distinct >> np.uint64(20), weights[distinct & np.uint64((1 << 20) - 1)])
             cuts = np.flatnonzero(np.diff(text_of[part], prepend=-1, append=-1))
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 k, own = text_of[low + a], row[a:b]
