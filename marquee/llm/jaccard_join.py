@@ -113,8 +113,8 @@ def _list_lengths(documents: DataFrame, words: int) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """Which of some thousand bins hold an odd number of the shingles."""
-    bins = max(512, 1 << (len(shingles) - 1).bit_length())
+    """Which of some hundred bins, at least half as many as shingles, hold an odd number of them."""
+    bins = max(512, (1 << (len(shingles) - 1).bit_length()) // 2)
     odd = np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -270,24 +270,27 @@ def jaccard_groups(
     groups = stored(connected_components(links), "groups")
 
     # Short lists that hold several groups are compared whole, large ones in pairs of blocks.
+    # Sets of similar size are in one size band or in neighbouring ones, so a list is cut by bands,
+    # each with the sets of the band below it as guests.
+    band = F.floor(F.ln("n") / (1.001 * math.log(100 / similarity)))
     grouped = stored(
         postings.join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group_id")),
+        .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group_id"), F.posexplode(F.array(band, band + 1)).alias("guest", "band")),
         "postings",
     )
     several = (
-        grouped.groupBy("shingle")
-        .agg(F.count("*").alias("length"), F.min("group_id").alias("low"), F.max("group_id").alias("high"))
-        .where("low < high")
-        .select("shingle", F.ceil(F.col("length") / BLOCK_ROWS).alias("blocks"))
+        grouped.groupBy("shingle", "band")
+        .agg(F.count("*").alias("length"), F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.min("guest").alias("guests_only"))
+        .where("low < high AND guests_only = 0")
+        .select("shingle", "band", F.ceil(F.col("length") / BLOCK_ROWS).alias("blocks"))
     )
-    mixed = stored(grouped.join(several, "shingle").join(sets.select("doc_id", "n", "sketch"), "doc_id"), "postings")
+    mixed = stored(grouped.join(several, ["shingle", "band"]).join(sets.select("doc_id", "n", "sketch"), "doc_id"), "postings")
     tasks = max(1, mixed.count() // (16 * BLOCK_ROWS))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     across = (
         mixed.withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("list", F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")))
+        .withColumn("list", F.xxhash64("shingle", "band", F.least("block", "other"), F.greatest("block", "other")))
         .select("list", "doc_id", "n", "group_id", "sketch", F.pmod("list", F.lit(tasks)).alias("task"))
         .groupBy("task")
         .applyInPandas(lambda rows: _across_groups(rows, similarity), "a long, b long")
