@@ -173,7 +173,7 @@ def test_crash_inside_a_batch_replays_it(spark, scratch, monkeypatch):
     expected = _as_dict(report.long_film_actor_report(f, c, a))
     _write_credit_files(c, incoming, 0, c.count())
 
-    publish = stream_module._publish
+    publish = stream_module.publish_snapshot
     crashed = []
 
     def crash_once(spark_, layout, batch_id, result):
@@ -183,7 +183,7 @@ def test_crash_inside_a_batch_replays_it(spark, scratch, monkeypatch):
             raise RuntimeError("simulated crash inside batch 1")
         publish(spark_, layout, batch_id, result)
 
-    monkeypatch.setattr(stream_module, "_publish", crash_once)
+    monkeypatch.setattr(stream_module, "publish_snapshot", crash_once)
     query = start_report_stream(
         spark, credit_stream(spark, f"{incoming}/*", max_files_per_trigger=5), f, a, out
     )
