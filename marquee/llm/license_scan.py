@@ -21,6 +21,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.license_texts import LICENSE_TEXTS
+
 # Phrases that count wherever their words stand together, and their labels.
 PHRASES = {
     "cc by": "cc-by",
@@ -28,7 +30,7 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Notices that may differ in some words, and their labels.
+# Notices and licenses that may differ in some words, and their labels.
 NOTICES = {
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
@@ -36,9 +38,11 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    **LICENSE_TEXTS,
 }
 
 SHARE = 0.75  # of a notice's word pairs that a span must have
+SHIFT = 16  # words that may be added to a notice, or left out
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -88,8 +92,7 @@ def find_licenses(
     whole = votes.where("exact AND votes = pairs").select("key", "label", "exact", "start", F.lit(1.0).alias("share"))
     # Each diagonal is taken together with the next ones, as far as their votes are close enough in the text.
     ordered = Window.partitionBy("key", "template").orderBy("diagonal")
-    longest = max((len(n.split()) for n in notices), default=0)
-    near = F.collect_list(F.struct("start", "end", "places")).over(ordered.rangeBetween(0, longest))
+    near = F.collect_list(F.struct("start", "end", "places")).over(ordered.rangeBetween(0, SHIFT))
     room = F.col("pairs") * 2
     together = F.filter(near, lambda v: (v["end"] - F.col("start") < room) & (F.col("end") - v["start"] < room))
     # Of overlapping spans of one notice, the first with the best share stands for all.
