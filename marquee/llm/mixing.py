@@ -29,7 +29,9 @@ from marquee.llm.stored import stored
 BLOCK_WORDS = 128
 MOST_REPEATS = 3
 SLOTS_PER_SHARD = 1024
-_SPREAD = 1024  # parts in which a source's documents are lined up
+_LEAST_PARTS = 1024  # in which a source's documents are lined up
+_ROWS_PER_PART = 65_536
+_PERMUTING_ROUNDS = 32
 _SLOTS_PER_ROW = 4096
 _WORD_GAP = r"[\x20\x09-\x0D]+"
 
@@ -78,16 +80,17 @@ def packed_blocks(sizes: DataFrame) -> DataFrame:
     small parts of a source, and over the parts, keep large sources spread out.
     """
     earlier = (Window.unboundedPreceding, -1)
-    rows = sizes.where("size > 0").withColumn("part", F.pmod(F.xxhash64("key"), F.lit(_SPREAD)))
+    parts = max(_LEAST_PARTS, sizes.count() // _ROWS_PER_PART)
+    rows = sizes.where("size > 0").withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)))
     in_part = Window.partitionBy("source", "part").orderBy("key").rowsBetween(*earlier)
     over_parts = Window.partitionBy("source").orderBy("part").rowsBetween(*earlier)
-    parts = (
+    starts = (
         rows.groupBy("source", "part")
         .agg(F.sum("size").alias("part_size"))
         .select(F.col("source").alias("part_source"), F.col("part").alias("of_part"), F.coalesce(F.sum("part_size").over(over_parts), F.lit(0)).alias("part_start"))
     )
     placed = rows.withColumn("start", F.coalesce(F.sum("size").over(in_part), F.lit(0))).join(
-        parts, F.col("source").eqNullSafe(F.col("part_source")) & (F.col("part") == F.col("of_part"))
+        starts, F.col("source").eqNullSafe(F.col("part_source")) & (F.col("part") == F.col("of_part"))
     )
     start = F.col("start") + F.col("part_start")
     first, last = F.floor(start / BLOCK_WORDS), F.floor((start + F.col("size") - 1) / BLOCK_WORDS)
@@ -103,10 +106,16 @@ def packed_blocks(sizes: DataFrame) -> DataFrame:
 
 
 def _permuted(index: Column, size: Column, seed: Column) -> Column:
-    """A pseudorandom permutation of 0 to ``size`` - 1, chosen by ``seed``."""
-    # A prime that doesn't divide the size steps through all its numbers.
-    step = F.when(size % 1_000_003 == 0, F.lit(999_983)).otherwise(F.lit(1_000_003))
-    return F.pmod(index * step + F.pmod(seed, size), size)
+    """A pseudorandom permutation of 0 to ``size`` - 1, chosen by ``seed``.
+
+    Each round pairs all numbers off by a random sum and swaps about half of the pairs.
+    """
+
+    def swap(at: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(seed, turn), size) - at, size)
+        return F.when(F.xxhash64(seed, turn, F.greatest(at, partner)) % 2 == 0, partner).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_PERMUTING_ROUNDS)), index, swap)
 
 
 def mixed_slots(targets: DataFrame) -> DataFrame:
