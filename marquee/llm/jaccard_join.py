@@ -247,15 +247,18 @@ def jaccard_groups(
     classes = stored(described.groupBy("name").agg(F.min("doc_id").alias("doc_id")), "classes")
     sets = described.join(classes.select("doc_id"), "doc_id", "left_semi").where("n > 0")
 
-    # Most shingles are in one document only; those lists lead nowhere and end here.
+    # Most shingles are in one document only, or in others of quite different sizes. Where the
+    # next smaller and the next larger set of a list are out of reach, so are all others.
+    # In the first list that two sets share, a set shares nothing that stands before its place,
+    # so with a larger set it can only reach the overlap if enough is left.
     by_size = Window.partitionBy("shingle").orderBy("n", "doc_id")
     next_in_size = F.struct(F.lag("doc_id").over(by_size).alias("id"), F.lag("n").over(by_size).alias("n"))
     first = F.min(F.struct(F.col("doc_id").alias("id"), "n")).over(Window.partitionBy("shingle"))
     postings = stored(
-        sets.select(F.explode("short").alias("shingle"), "doc_id", "n")
-        .select("*", next_in_size.alias("next"), first.alias("first"), F.lead("doc_id").over(by_size).alias("after"))
-        .where("next.id IS NOT NULL OR after IS NOT NULL")
-        .drop("after"),
+        sets.select(F.posexplode("short").alias("place", "shingle"), "doc_id", "n")
+        .select("*", next_in_size.alias("next"), first.alias("first"), F.lead("n").over(by_size).alias("after"))
+        .where((F.col("next.n") * 100 >= F.col("n") * similarity) | ((F.col("n") + F.col("after")) * similarity <= (F.col("n") - F.col("place")) * (100 + similarity)))
+        .drop("after", "place"),
         "postings",
     )
     near = (
