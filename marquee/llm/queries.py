@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -19,7 +20,7 @@ from marquee.llm.fingerprints import fingerprint_strings, likeness, signatures
 from marquee.llm.jaccard_join import jaccard_groups
 from marquee.llm.license_scan import find_licenses, word_array
 from marquee.llm.mixing import document_sizes, source_targets, taken_words
-from marquee.llm.neighbours import consecutive_groups
+from marquee.llm.neighbours import in_key_order
 from marquee.llm.quality import score_quality, train_quality_model
 from marquee.llm.repeated_text import cut_repeats
 from marquee.llm.shards import shard_plan
@@ -33,6 +34,7 @@ from marquee.llm.whitening import whiten
 KEEP_SCORE = 0.7
 TOKEN_LIMIT = 512
 SHARDS = 40
+ROWS_AT_ONCE = 1024  # fingerprinted together
 
 # Which parts of which sites a crawl keeps.
 SITE_RULES = {
@@ -61,9 +63,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _fingerprint_group(rows: pd.DataFrame) -> pd.DataFrame:
-    """Fingerprints of one group of consecutive documents and of their edited texts."""
-    rows = rows.sort_values(["follows", "doc_id"])
+def _fingerprint_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Fingerprints of all rows but the last, and of their texts edited with the row after them."""
     texts = [t or "" for t in rows["text"]]
     own, following = texts[:-1], texts[1:]
     edited = []
@@ -72,7 +73,7 @@ def _fingerprint_group(rows: pd.DataFrame) -> pd.DataFrame:
         edited.append(text[: len(text) - changed] + after[:changed])
     found = signatures(pa.array(texts, pa.large_string()))
     found_edited = signatures(pa.array(edited, pa.large_string()))
-    return pd.DataFrame(
+    compared = pd.DataFrame(
         {
             "doc_id": rows["doc_id"].to_numpy()[:-1],
             "n_chars": [len(t) for t in own],
@@ -83,6 +84,18 @@ def _fingerprint_group(rows: pd.DataFrame) -> pd.DataFrame:
             "near_next": likeness(found[:-1], found[1:]),
         }
     )
+    return compared[~rows["follows"].to_numpy(bool)[:-1]]
+
+
+def _fingerprint_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fingerprints of documents in order; the last one of each batch waits for its next document."""
+    waiting = None
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            part = batch.iloc[first : first + ROWS_AT_ONCE]
+            rows = part if waiting is None else pd.concat([waiting, part])
+            waiting = rows.iloc[-1:]
+            yield _fingerprint_pairs(rows)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,14 +106,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     fingerprint with that of its edited text and of the next document.
     """
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return (
-        consecutive_groups(documents, "doc_id")
-        .groupBy("group_id")
-        .applyInPandas(
-            _fingerprint_group,
-            "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-            "edited_fingerprint string, near_edited double, near_next double",
-        )
+    return in_key_order(documents, "doc_id").mapInPandas(
+        _fingerprint_stream,
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+        "edited_fingerprint string, near_edited double, near_next double",
     )
 
 

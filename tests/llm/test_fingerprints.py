@@ -7,6 +7,7 @@ import hashlib
 import pyarrow as pa
 
 from marquee.llm.fingerprints import likeness, signatures
+from marquee.llm.neighbours import in_key_order
 from marquee.llm.queries import document_fingerprints
 
 
@@ -36,3 +37,19 @@ def test_edited_texts_end_with_the_next_document(spark, scratch):
         samples = [[p[k : k + 4] for k in range(0, len(p), 4)] for p in (prints[key], prints[after], found[key]["edited_fingerprint"])]
         same = [sum(a == b for a, b in zip(samples[0], other, strict=True)) / len(samples[0]) for other in samples[1:]]
         assert (found[key]["near_next"], found[key]["near_edited"]) == tuple(same)
+
+
+def test_every_row_is_followed_by_the_next_however_large_its_key(spark):
+    keys = [*range(-40, 40, 3), *range(1 << 60, (1 << 60) + 90)]  # the last ones differ by less than a double can tell
+    rows = spark.createDataFrame([(k,) for k in reversed(keys)], "doc_id long").repartition(5)
+    for rows_per_range, most_ranges in ((4, 100), (4, 3), (1000, 100), (1, 1000)):
+        parts = in_key_order(rows, "doc_id", rows_per_range, most_ranges).rdd.glom().collect()
+        found = {}
+        for part in parts:
+            for row, after in zip(part, part[1:], strict=False):
+                if not row["follows"]:
+                    assert row["doc_id"] not in found
+                    found[row["doc_id"]] = after["doc_id"]
+            assert not part or part[-1]["follows"]
+        assert found == dict(zip(keys, [*keys[1:], keys[0]], strict=True))
+    assert in_key_order(rows.limit(0), "doc_id").count() == 0
