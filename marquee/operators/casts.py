@@ -3,17 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000  # credits that one task sorts or groups
 
-def known_credits(films: DataFrame, credits: DataFrame, actors: DataFrame | None = None) -> DataFrame:
+
+def dealt(rows: DataFrame, key: str, credits: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` dealt by ``key`` to a number of tasks that grows with ``credits``.
+
+    The memory of a task then stays the same for any catalogue. Small ones are
+    left to adaptive execution.
+    """
+    tasks = -(-credits.count() // rows_per_task)
+    return rows.repartition(tasks, key) if tasks > 8 else rows
+
+
+def join_actors(credits: DataFrame, actors: DataFrame, how: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``credits`` joined to ``actors`` on ``actor_id``: ``inner`` or ``left_semi``.
+
+    Actors with more credits than a task should hold are few, so theirs are
+    joined where they are; only the other credits are dealt by actor.
+    """
+    total = credits.count()
+    if total <= 8 * rows_per_task:
+        return credits.join(actors, "actor_id", how)
+    busy = credits.groupBy("actor_id").agg(F.count("*").alias("count")).where(F.col("count") > rows_per_task).select("actor_id")
+    others = credits.join(F.broadcast(busy), "actor_id", "left_anti").repartition(-(-total // rows_per_task), "actor_id")
+    theirs = credits.join(F.broadcast(actors.join(F.broadcast(busy), "actor_id", "left_semi")), "actor_id", how)
+    return others.join(actors, "actor_id", how).unionByName(theirs)
+
+
+def known_credits(films: DataFrame, credits: DataFrame, actors: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``film_id`` and ``actor_id`` of every credit whose film, and actor if given, exists.
 
-    Repeated credits stay. The semi joins keep credits on the side that
-    adaptive execution can split, so a hot actor or film is no hot task.
+    Repeated credits stay. The result is dealt by film, so a busy actor is no
+    hot task in what follows.
     """
-    found = credits.select("film_id", "actor_id").join(films.select("film_id"), "film_id", "left_semi")
+    found = credits.select("film_id", "actor_id")
     if actors is not None:
-        found = found.join(actors.select("actor_id"), "actor_id", "left_semi")
+        found = join_actors(found, actors.select("actor_id"), "left_semi", rows_per_task)
+    found = dealt(found, "film_id", credits, rows_per_task).join(films.select("film_id"), "film_id", "left_semi")
     return found.select("film_id", "actor_id")
 
 

@@ -14,6 +14,7 @@ from fixtures import actors, credits, edge_tables, films
 from oracle import duckdb_rows
 
 from marquee import jobs
+from marquee.operators.casts import known_credits
 from marquee.plans.active_actors import EXACT_ACTIVE_ACTORS_SQL, active_actors, merge_summaries, summarise_years
 from marquee.plans.costars import actor_separation, costar_pairs
 from marquee.plans.search_index import film_search_index, search_films
@@ -29,6 +30,15 @@ def test_large_casts_are_paired_in_blocks(spark):
     assert len(found) == 23 * 22 // 2
 
 
+def test_known_credits_are_dealt_to_more_tasks_as_they_grow(spark):
+    pairs = [(1, film) for film in range(40)] + [(actor, actor) for actor in range(2, 12)] + [(1, 3), (77, 3), (78, 99)]
+    c = credits(spark, *({"actor_id": a, "film_id": b} for a, b in pairs))
+    f, a = films(spark, *({"film_id": i} for i in range(1, 30))), actors(spark, *({"actor_id": i} for i in range(1, 11)))
+    found = known_credits(f, c, a, rows_per_task=4)
+    assert found.rdd.getNumPartitions() == -(-len(pairs) // 4)
+    assert sorted((r["actor_id"], r["film_id"]) for r in found.collect()) == sorted(p for p in pairs if p[0] < 11 and 0 < p[1] < 30)
+
+
 def separation_by_hand(folder: str) -> dict[int, int | None]:
     """Breadth-first search over a plain dictionary."""
     con = duckdb.connect()
