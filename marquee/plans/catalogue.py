@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import actor_full_name
-from marquee.operators.casts import casts, known_credits
+from marquee.operators.casts import casts, dealt, known_credits
 from marquee.operators.filters import LONG_FILM_MINUTES
 
 FILM_DOCUMENT_SCHEMA = (
@@ -74,12 +74,8 @@ def actor_careers(films: DataFrame, credits: DataFrame, actors: DataFrame) -> Da
 
     From the second step on, an actor has one row per release year, however many credits.
     """
-    per_year = (
-        casts(films, credits)
-        .join(_distinct_films(films, "release_year"), "film_id")
-        .groupBy("actor_id", "release_year")
-        .agg(F.count("*").alias("films"))
-    )
+    dated = casts(films, credits).join(_distinct_films(films, "release_year"), "film_id").select("actor_id", "release_year")
+    per_year = dealt(dated, "actor_id", credits).groupBy("actor_id", "release_year").agg(F.count("*").alias("films"))
     in_time = Window.partitionBy("actor_id").orderBy("release_year")
     # Consecutive years less their place in the list are one and the same number.
     years = per_year.where("release_year IS NOT NULL").select(
