@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import actor_full_name
-from marquee.operators.casts import casts, dealt, known_credits
+from marquee.operators.casts import casts, dealt, join_actors, known_credits
 from marquee.operators.filters import LONG_FILM_MINUTES
 
 FILM_DOCUMENT_SCHEMA = (
@@ -113,8 +113,8 @@ def actor_careers(films: DataFrame, credits: DataFrame, actors: DataFrame) -> Da
 def film_documents(films: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:
     """One self-contained row per film, with its cast by name in order of ``actor_id``."""
     person = F.struct("actor_id", actor_full_name().alias("actor_name"))
-    named = known_credits(films, credits).distinct().join(actors, "actor_id").select("film_id", person.alias("actor"))
-    listed = named.groupBy("film_id").agg(F.sort_array(F.collect_set("actor")).alias("actors"))
+    named = join_actors(credits.select("film_id", "actor_id"), actors, "inner").select("film_id", person.alias("actor"))
+    listed = dealt(named, "film_id", credits).groupBy("film_id").agg(F.sort_array(F.collect_set("actor")).alias("actors"))
     nobody = F.array().cast("array<struct<actor_id:bigint,actor_name:string>>")
     details = ["title", "description", "release_year", "rating", "length", "special_features"]
     return (
