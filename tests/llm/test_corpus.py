@@ -23,7 +23,7 @@ from marquee.llm.license_scan import find_licenses
 from marquee.llm.mixing import MOST_REPEATS, document_sizes, source_targets, taken_words
 from marquee.llm.quality import score_quality, train_quality_model
 from marquee.llm.queries import page_verdicts
-from marquee.llm.repeated_text import WINDOW, blind_trie_groups, cut_repeats
+from marquee.llm.repeated_text import WINDOW, _copied_texts, blind_trie_groups, cut_repeats
 from marquee.llm.stored import stored
 from marquee.llm.token_counts import add_token_counts
 from marquee.llm.url_filter import filter_urls
@@ -103,6 +103,13 @@ def test_fingerprints_estimate_the_weighted_jaccard_similarity(documents):
     assert all(prints[a] == prints[b] for a in texts for b in texts if texts[a] == texts[b])
 
 
+def test_equal_texts_are_searched_once(spark):
+    rows = spark.createDataFrame([(4, "é" * 60), (2, "é" * 60), (3, "b" * 100), (5, "short"), (6, "short"), (7, "")], "doc_id long, text string")
+    firsts, copies = _copied_texts(rows)
+    assert {r["first_id"] for r in firsts.collect()} == {2, 3}
+    assert [tuple(r) for r in copies.collect()] == [(4, 0, 120)]
+
+
 def test_repeats_are_cut_as_by_brute_force(documents):
     seen, expected = set(), {}
     for key, text in sorted(texts_of(documents).items()):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marquee.llm.license_scan import find_licenses
+from marquee.llm.license_scan import NOTICES, PHRASES, _template_pairs, find_licenses
 from marquee.llm.license_texts import LICENSE_TEXTS
 
 
@@ -24,3 +24,8 @@ def test_whole_licenses_are_found_with_small_edits_and_prose_is_not(spark):
     found = {(r["doc_id"], r["label"]) for r in find_licenses(rows).collect()}
     assert found >= set(enumerate(expected))
     assert {k for k, _ in found} == set(range(len(expected)))
+
+
+def test_votes_carry_numbers_instead_of_texts(spark):
+    templates = _template_pairs(spark.range(1), PHRASES, NOTICES)
+    assert dict(templates.dtypes)["template"] == "int"
