@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import actor_full_name
-from marquee.operators.casts import casts, dealt, join_actors, known_credits
+from marquee.operators.casts import ROWS_PER_TASK, casts, dealt, join_actors, known_credits
 from marquee.operators.filters import LONG_FILM_MINUTES
 
 FILM_DOCUMENT_SCHEMA = (
@@ -47,26 +47,37 @@ def catalogue_trends(films: DataFrame, credits: DataFrame, actors: DataFrame) ->
     )
 
 
-def catalogue_totals(films: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:
+def _with_subtotals(rows: DataFrame, flags: dict[str, str]) -> DataFrame:
+    """``rows`` once for every choice of attributes to total over: these are NULL, and their flag is true."""
+    for attribute, flag in flags.items():
+        rows = rows.withColumn(flag, F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(attribute, F.when(~F.col(flag), F.col(attribute)))
+    return rows
+
+
+def catalogue_totals(films: DataFrame, credits: DataFrame, actors: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Films, credits and actors by rating, release year and language, with every subtotal.
 
     ``all_ratings``, ``all_years`` and ``all_languages`` tell a total over an
-    attribute from the films that have no value in it: both show NULL. Films
-    and credits go through one aggregation together; credits are first added up
-    per film and actor.
+    attribute from the films that have no value in it: both show NULL. All
+    credits of an actor are dealt to one task, which counts the actor once in
+    every total, so different actors are counted without moving the subtotals.
     """
-    by = ["rating", "release_year", "language_id"]
-    known = _distinct_films(films, audience_rating().alias("rating"), "release_year", "language_id")
-    copies = known_credits(films, credits, actors).groupBy("film_id", "actor_id").agg(F.count("*").alias("credits"))
-    films_only = known.select(*by, F.lit(1).alias("film"), F.lit(None).cast("long").alias("actor_id"), F.lit(0).cast("long").alias("credits"))
-    credited = copies.join(known, "film_id").select(*by, F.lit(0).alias("film"), "actor_id", "credits")
-    totals = films_only.unionByName(credited).cube(*by).agg(
-        *((F.grouping(c) == 1).alias(f"all_{n}") for c, n in zip(by, ("ratings", "years", "languages"), strict=True)),
-        F.sum("film").alias("film_count"),
-        F.sum("credits").alias("credit_count"),
-        F.count_distinct("actor_id").alias("actor_count"),
+    flags = {"rating": "all_ratings", "release_year": "all_years", "language_id": "all_languages"}
+    by = [*flags, *flags.values()]
+    zero = F.lit(0).cast("long")
+    number = credits.count()
+    known = _distinct_films(dealt(films, "film_id", number, rows_per_task), audience_rating().alias("rating"), "release_year", "language_id")
+    credited = known_credits(films, credits, actors, rows_per_task).join(known, "film_id").select(*flags, "actor_id")
+    # A task holds up to eight totals for each of its credits.
+    per_actor = dealt(credited, "actor_id", number, -(-rows_per_task // 4)).groupBy(*flags, "actor_id").agg(F.count("*").alias("credits"))
+    in_totals = _with_subtotals(per_actor, flags).groupBy(*by, "actor_id").agg(F.sum("credits").alias("credits"))
+    film_counts = _with_subtotals(known.groupBy(*flags).agg(F.count("*").alias("films")), flags)
+    return (
+        film_counts.select(*by, "films", zero.alias("credits"), zero.alias("actors"))
+        .unionByName(in_totals.select(*by, zero.alias("films"), "credits", F.lit(1).cast("long").alias("actors")))
+        .groupBy(*by)
+        .agg(F.sum("films").alias("film_count"), F.sum("credits").alias("credit_count"), F.sum("actors").alias("actor_count"))
     )
-    return totals.where("film_count > 0")  # without any film, there is no grand total either
 
 
 def actor_careers(films: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from itertools import combinations
 from pathlib import Path
@@ -16,6 +17,7 @@ from oracle import duckdb_rows
 from marquee import jobs
 from marquee.operators.casts import known_credits
 from marquee.plans.active_actors import EXACT_ACTIVE_ACTORS_SQL, active_actors, merge_summaries, summarise_years
+from marquee.plans.catalogue import CATALOGUE_TOTALS_SQL, catalogue_totals
 from marquee.plans.costars import actor_separation, costar_pairs
 from marquee.plans.search_index import film_search_index, search_films
 
@@ -39,6 +41,25 @@ def test_known_credits_are_dealt_to_more_tasks_as_they_grow(spark):
     assert sorted((r["actor_id"], r["film_id"]) for r in found.collect()) == sorted(p for p in pairs if p[0] < 11 and 0 < p[1] < 30)
 
 
+def fixed_exchanges(frame, *columns: str) -> list[str]:
+    """The shuffles by any of ``columns`` that take the session's number of partitions, 8 in these tests."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return [keys for keys in re.findall(r"Exchange hashpartitioning\((.*), 8\), ", plan) if re.search(rf"\b({'|'.join(columns)})#", keys)]
+
+
+def test_totals_are_counted_in_more_tasks_as_credits_grow(spark):
+    pairs = [(1 + k % 9, 1 + k * k % 29) for k in range(70)] + [(1, film) for film in range(25)] + [(77, 3), (5, 99)]
+    c = credits(spark, *({"actor_id": a, "film_id": b} for a, b in pairs))
+    f = films(spark, *({"film_id": i, "rating": ("G", " g", None)[i % 3], "release_year": 2000 + i % 4, "language_id": i % 2} for i in range(1, 30)))
+    a = actors(spark, *({"actor_id": i} for i in range(1, 9)))
+    found = catalogue_totals(f, c, a, rows_per_task=4)
+    assert not [keys for keys in fixed_exchanges(found, "film_id", "actor_id") if "," in keys or "film_id" in keys]
+    con = duckdb.connect()
+    for name, table in (("film", f), ("film_actor", c), ("actor", a)):
+        con.register(name, table.toArrow())
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, con.execute(CATALOGUE_TOTALS_SQL).fetchall()))
+
+
 def separation_by_hand(folder: str) -> dict[int, int | None]:
     """Breadth-first search over a plain dictionary."""
     con = duckdb.connect()
