@@ -5,37 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.casts import casts
+from marquee.operators.casts import casts, dealt
 from marquee.session import stored_step
 
 # Actors of one film that are paired in one task.
 BLOCK_ACTORS = 1000
+PAIRS_PER_TASK = 2_000_000  # pairs that one task makes or counts
 
 
-def costar_pairs(films: DataFrame, credits: DataFrame, actors: DataFrame, block_actors: int = BLOCK_ACTORS) -> DataFrame:
+def costar_pairs(
+    films: DataFrame, credits: DataFrame, actors: DataFrame, block_actors: int = BLOCK_ACTORS, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """``actor_id``, ``costar_id`` and ``film_count`` of all actors who share a film, the smaller id first.
 
     A large cast is cut into blocks, and each pair of blocks is joined on its
-    own, so no task pairs more than ``block_actors`` with as many.
+    own, so no task pairs more than ``block_actors`` with as many. The number of
+    tasks follows from the number of pairs, which the sizes of the casts tell.
     """
-    cast = casts(films, credits, actors)
-    blocks = F.ceil(F.col("cast_size") / block_actors)
-    large = cast.groupBy("film_id").agg(F.count("*").alias("cast_size")).where(F.col("cast_size") > block_actors)
+    cast = stored_step(casts(films, credits, actors), "casts")
+    size, blocks = F.col("cast_size"), F.ceil(F.col("cast_size") / block_actors)
+    sizes = cast.groupBy("film_id").agg(F.count("*").alias("cast_size"))
+    # A large cast has over block_actors rows, so there are few of them.
+    large = F.broadcast(sizes.where(size > block_actors).select("film_id", blocks.alias("blocks")))
     blocked = (
-        cast.join(large.select("film_id", blocks.alias("blocks")), "film_id", "left")
+        cast.join(large, "film_id", "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
         .withColumn("block", F.pmod(F.xxhash64("actor_id"), F.col("blocks")))
     )
+    # Pairs, and the rows that are joined to them: an actor is in as many pairs of blocks as there are blocks.
+    number = sizes.agg(F.sum(size * (size - 1) / 2 + size * blocks).cast("long")).first()[0] or 0
     # Block i meets block j in (i, j) for i <= j.
     last = F.col("blocks") - 1
     left = blocked.select("film_id", F.col("actor_id").alias("a"), F.col("block").alias("i"), F.explode(F.sequence("block", last)).alias("j"))
     right = blocked.select("film_id", F.col("actor_id").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("i"), F.col("block").alias("j"))
-    return (
-        left.join(right, ["film_id", "i", "j"])
+    met = ["film_id", "i", "j"]
+    pairs = (
+        dealt(left, met, number, pairs_per_task)
+        .join(dealt(right, met, number, pairs_per_task), met)
         .where("i < j OR a < b")
-        .groupBy(F.least("a", "b").alias("actor_id"), F.greatest("a", "b").alias("costar_id"))
-        .agg(F.count("*").alias("film_count"))
+        .select(F.least("a", "b").alias("actor_id"), F.greatest("a", "b").alias("costar_id"))
     )
+    pair = ["actor_id", "costar_id"]
+    return dealt(pairs, pair, number, pairs_per_task).groupBy(*pair).agg(F.count("*").alias("film_count"))
 
 
 def least_credited_actor(cast: DataFrame) -> int | None:

@@ -60,6 +60,15 @@ def test_totals_are_counted_in_more_tasks_as_credits_grow(spark):
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, con.execute(CATALOGUE_TOTALS_SQL).fetchall()))
 
 
+def test_pairs_are_counted_in_more_tasks_as_they_grow(spark):
+    people = range(10, 33)
+    pairs = [(a, 1) for a in people] + [(a, 2) for a in range(10, 14)] + [(10, 1), (99, 1), (10, 7)]
+    c = credits(spark, *({"actor_id": a, "film_id": b} for a, b in pairs))
+    found = costar_pairs(films(spark, {"film_id": 1}, {"film_id": 2}), c, actors(spark, *({"actor_id": a} for a in people)), 4, pairs_per_task=9)
+    assert not fixed_exchanges(found, "i", "costar_id")
+    assert {(r[0], r[1]): r[2] for r in found.collect()} == {(a, b): 1 + (b < 14) for a, b in combinations(people, 2)}
+
+
 def separation_by_hand(folder: str) -> dict[int, int | None]:
     """Breadth-first search over a plain dictionary."""
     con = duckdb.connect()
