@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.casts import casts, dealt
+from marquee.operators.casts import ROWS_PER_TASK, casts, dealt, join_actors
 from marquee.session import stored_step
 
 # Actors of one film that are paired in one task.
@@ -55,7 +55,15 @@ def least_credited_actor(cast: DataFrame) -> int | None:
     return first["actor_id"] if first else None
 
 
-def actor_separation(films: DataFrame, credits: DataFrame, actors: DataFrame, start: int | None = None) -> DataFrame:
+def films_of(cast: DataFrame, people: DataFrame, number: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The different films of ``people``, by a ``cast`` of ``number`` rows."""
+    theirs = join_actors(cast, people, "left_semi", rows_per_task).select("film_id")
+    return dealt(theirs, "film_id", number, rows_per_task).distinct()
+
+
+def actor_separation(
+    films: DataFrame, credits: DataFrame, actors: DataFrame, start: int | None = None, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """``degrees`` for every actor: over how many shared films ``start`` is linked to them, NULL if not at all.
 
     The search goes from the actors of one degree to their films, and from
@@ -65,17 +73,18 @@ def actor_separation(films: DataFrame, credits: DataFrame, actors: DataFrame, st
     two alone. ``start`` defaults to :func:`least_credited_actor`.
     """
     cast = stored_step(casts(films, credits, actors), "casts")
+    number = cast.count()
     if start is None:
         start = least_credited_actor(cast)
     reached = stored_step(actors.where(F.col("actor_id") == F.lit(start)).select("actor_id").distinct(), "separation")
     levels = [reached]
     earlier_films = None
     while not levels[-1].isEmpty():
-        next_films = cast.join(levels[-1], "actor_id", "left_semi").select("film_id").distinct()
+        next_films = films_of(cast, levels[-1], number, rows_per_task)
         if earlier_films is not None:
             next_films = next_films.join(earlier_films, "film_id", "left_anti")
         earlier_films = stored_step(next_films, "separation-films")
-        found = cast.join(earlier_films, "film_id", "left_semi").select("actor_id").distinct()
+        found = cast.join(dealt(earlier_films, "film_id", number, rows_per_task), "film_id", "left_semi").select("actor_id").distinct()
         levels.append(stored_step(found.join(levels[-1], "actor_id", "left_anti"), "separation"))
     degrees = levels[0].withColumn("degrees", F.lit(0).cast("long"))
     for degree, level in enumerate(levels[1:-1], 1):

@@ -18,7 +18,7 @@ from marquee import jobs
 from marquee.operators.casts import known_credits
 from marquee.plans.active_actors import EXACT_ACTIVE_ACTORS_SQL, active_actors, merge_summaries, summarise_years
 from marquee.plans.catalogue import CATALOGUE_TOTALS_SQL, catalogue_totals
-from marquee.plans.costars import actor_separation, costar_pairs
+from marquee.plans.costars import actor_separation, costar_pairs, films_of
 from marquee.plans.search_index import film_search_index, search_films
 
 
@@ -69,6 +69,22 @@ def test_pairs_are_counted_in_more_tasks_as_they_grow(spark):
     assert {(r[0], r[1]): r[2] for r in found.collect()} == {(a, b): 1 + (b < 14) for a, b in combinations(people, 2)}
 
 
+def test_separation_searches_in_more_tasks_as_credits_grow(spark):
+    pairs = [(k, k + j) for k in range(4) for j in (0, 1)] + [(k, 20) for k in range(5, 12)] + [(3, 20)]
+    c = credits(spark, *({"actor_id": a, "film_id": b} for a, b in pairs))
+    f, a = films(spark, *({"film_id": k} for k in range(21))), actors(spark, *({"actor_id": k} for k in range(13)))
+    assert {r[0]: r[1] for r in actor_separation(f, c, a, 0, rows_per_task=1).collect()} == {0: 0, 1: 1, 2: 2, 3: 3, **dict.fromkeys(range(5, 12), 4), 4: None, 12: None}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        next_films = films_of(c.select("film_id", "actor_id"), a.where("actor_id IN (1, 3)").select("actor_id"), len(pairs), rows_per_task=1)
+        assert {r[0] for r in next_films.collect()} == {1, 2, 3, 4, 20}
+        assert not fixed_exchanges(next_films, "film_id")
+        assert next_films.rdd.getNumPartitions() == len(pairs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def separation_by_hand(folder: str) -> dict[int, int | None]:
     """Breadth-first search over a plain dictionary."""
     con = duckdb.connect()
