@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from marquee.llm.stored import stored
 from marquee.llm.token_alignment import (
     SparseRows,
+    TokenizerPair,
     add_link_counts,
     align_tokens,
     link_tokens,
@@ -109,6 +111,33 @@ def test_summaries_count_links_over_the_whole_corpus(documents, expected):
         assert row["groups_sha256"] == (hashlib.sha256(written.encode()).hexdigest() if written else "")
 
 
+class Recorder:
+    """Passes texts on to a sentencepiece model, and keeps them."""
+
+    def __init__(self, pieces: SentencePieceProcessor):
+        self.pieces, self.seen = pieces, []
+
+    def encode(self, texts: list[str], **options) -> list[list[int]]:
+        self.seen += texts
+        return self.pieces.encode(texts, **options)
+
+
+def test_words_are_encoded_once_and_as_in_their_text():
+    # Made up for the test: white space of all kinds between, before and after the same few words.
+    gaps = [" ", "  ", "\n", "\n ", " \n", "\u00a0 ", "\u2003  ", "\u3000 ", "\u0085 ", "' ", " '"]
+    texts = [f"{a}word{b}à{a}р{b}漢{a}it's{b}" for a in gaps for b in ["", *gaps]] + ["plain words again " * 500]
+    pair = TokenizerPair(file("byte_bpe_50k.tiktoken"), file("piece_bpe_32k.model"))
+    first, second = Tokenizer.from_file(file("byte_bpe_50k.json")), pair.pieces
+    pair.pieces = Recorder(second)
+    for _ in range(2):
+        (found,) = pair.encode(pa.array(texts))
+        for k, text in enumerate(texts):
+            assert found.a_ids[found.a_first[k] : found.a_first[k + 1]].tolist() == first.encode(" " + text).ids
+            assert found.b_ids[found.b_first[k] : found.b_first[k + 1]].tolist() == second.encode(text)
+    assert len(pair.pieces.seen) == len(set(pair.pieces.seen))
+    assert sum(map(len, pair.pieces.seen)) < sum(map(len, texts)) / 2
+
+
 def test_no_documents(documents):
     summaries = stored(summarise_alignments(documents.limit(0), file("byte_bpe_50k.tiktoken"), file("piece_bpe_32k.model")), "test")
     assert add_link_counts(summaries, pair_counts(summaries)).collect() == []
