@@ -19,14 +19,16 @@ def dealt(rows: DataFrame, key: str | list[str], credits: DataFrame | int, rows_
     return rows.repartition(tasks, *([key] if isinstance(key, str) else key)) if tasks > 8 else rows
 
 
-def join_actors(credits: DataFrame, actors: DataFrame, how: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def join_actors(credits: DataFrame, actors: DataFrame, how: str, rows_per_task: int = ROWS_PER_TASK, total: int | None = None) -> DataFrame:
     """``credits`` joined to ``actors`` on ``actor_id``: ``inner`` or ``left_semi``.
 
+    ``total`` is the number of credits; without it they are counted, which reads them once more.
+
     Actors with more credits than a task should hold are few, so theirs are
     joined where they are; only the other credits are dealt by actor, and only
     if there are too many actors to broadcast.
     """
-    total = credits.count()
+    total = credits.count() if total is None else total
     if total <= 8 * rows_per_task:
         return credits.join(actors, "actor_id", how)
     busy = credits.groupBy("actor_id").agg(F.count("*").alias("count")).where(F.col("count") > rows_per_task).select("actor_id")
@@ -46,7 +48,7 @@ def known_credits(films: DataFrame, credits: DataFrame, actors: DataFrame | None
     """
     found, total = credits.select("film_id", "actor_id"), credits.count()
     if actors is not None:
-        found = join_actors(found, actors.select("actor_id"), "left_semi", rows_per_task)
+        found = join_actors(found, actors.select("actor_id"), "left_semi", rows_per_task, total)
     # An inner join with different ids, as Spark would move a semi join before the dealing.
     film_ids = dealt(films.select("film_id"), "film_id", total, rows_per_task).distinct()
     return dealt(found, "film_id", total, rows_per_task).join(film_ids, "film_id").select("film_id", "actor_id")

@@ -122,10 +122,15 @@ def actor_careers(films: DataFrame, credits: DataFrame, actors: DataFrame) -> Da
 
 
 def film_documents(films: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:
-    """One self-contained row per film, with its cast by name in order of ``actor_id``."""
+    """One self-contained row per film, with its cast by name in order of ``actor_id``.
+
+    Credits are dealt by film before they are listed. A film's credits come from
+    many tasks, so lists made earlier would be short and take more bytes than plain rows.
+    """
+    number = credits.count()
     person = F.struct("actor_id", actor_full_name().alias("actor_name"))
-    named = join_actors(credits.select("film_id", "actor_id"), actors, "inner").select("film_id", person.alias("actor"))
-    listed = dealt(named, "film_id", credits).groupBy("film_id").agg(F.sort_array(F.collect_set("actor")).alias("actors"))
+    named = join_actors(credits.select("film_id", "actor_id"), actors, "inner", total=number).select("film_id", person.alias("actor"))
+    listed = dealt(named.repartition("film_id"), "film_id", number).groupBy("film_id").agg(F.sort_array(F.collect_set("actor")).alias("actors"))
     nobody = F.array().cast("array<struct<actor_id:bigint,actor_name:string>>")
     details = ["title", "description", "release_year", "rating", "length", "special_features"]
     return (

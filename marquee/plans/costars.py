@@ -57,7 +57,7 @@ def least_credited_actor(cast: DataFrame) -> int | None:
 
 def films_of(cast: DataFrame, people: DataFrame, number: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The different films of ``people``, by a ``cast`` of ``number`` rows."""
-    theirs = join_actors(cast, people, "left_semi", rows_per_task).select("film_id")
+    theirs = join_actors(cast, people, "left_semi", rows_per_task, number).select("film_id")
     return dealt(theirs, "film_id", number, rows_per_task).distinct()
 
 

@@ -17,7 +17,7 @@ from oracle import duckdb_rows
 from marquee import jobs
 from marquee.operators.casts import known_credits
 from marquee.plans.active_actors import EXACT_ACTIVE_ACTORS_SQL, active_actors, merge_summaries, summarise_years
-from marquee.plans.catalogue import CATALOGUE_TOTALS_SQL, catalogue_totals
+from marquee.plans.catalogue import CATALOGUE_TOTALS_SQL, catalogue_totals, film_documents
 from marquee.plans.costars import actor_separation, costar_pairs, films_of
 from marquee.plans.search_index import film_search_index, search_films
 
@@ -140,6 +140,22 @@ def test_documents_are_json_lines(spark, scratch):
     assert all(d["actors"] == sorted(d["actors"], key=lambda a: a["actor_id"]) for d in lines)
 
 
+def test_documents_count_credits_once_and_list_them_by_film(spark, monkeypatch):
+    f = films(spark, {"film_id": 1}, {"film_id": 1}, {"film_id": 2, "title": None}, {"film_id": 3})
+    a = actors(spark, {"actor_id": 7, "first_name": None}, {"actor_id": 8}, {"actor_id": 9, "last_name": None})
+    pairs = [(9, 1), (7, 1), (9, 1), (8, 2), (8, None), (None, 1), (77, 2), (8, 99)]
+    c = credits(spark, *({"actor_id": x, "film_id": y} for x, y in pairs))
+    counted, count = [], type(c).count
+    monkeypatch.setattr(type(c), "count", lambda self: counted.append(self) or count(self))
+    found = film_documents(f, c, a)
+    assert len(counted) == 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(film_id#\d+L?, 8\), REPARTITION_BY_COL", plan)
+    assert {r["film_id"]: [tuple(x) for x in r["actors"]] for r in found.collect()} == {
+        1: [(7, "null Example"), (9, "Noor null")], 2: [(8, "Noor Example")], 3: []
+    }
+
+
 def assert_close(spark_rows, exact: dict) -> None:
     found = {r[0]: r[1:] for r in spark_rows}
     assert found.keys() == exact.keys()
