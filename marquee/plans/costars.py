@@ -25,25 +25,27 @@ def costar_pairs(
     cast = stored_step(casts(films, credits, actors), "casts")
     size, blocks = F.col("cast_size"), F.ceil(F.col("cast_size") / block_actors)
     sizes = cast.groupBy("film_id").agg(F.count("*").alias("cast_size"))
-    # A large cast has over block_actors rows, so there are few of them.
-    large = F.broadcast(sizes.where(size > block_actors).select("film_id", blocks.alias("blocks")))
-    blocked = (
-        cast.join(large, "film_id", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", F.pmod(F.xxhash64("actor_id"), F.col("blocks")))
-    )
     # Pairs, and the rows that are joined to them: an actor is in as many pairs of blocks as there are blocks.
-    number = sizes.agg(F.sum(size * (size - 1) / 2 + size * blocks).cast("long")).first()[0] or 0
-    # Block i meets block j in (i, j) for i <= j.
-    last = F.col("blocks") - 1
-    left = blocked.select("film_id", F.col("actor_id").alias("a"), F.col("block").alias("i"), F.explode(F.sequence("block", last)).alias("j"))
-    right = blocked.select("film_id", F.col("actor_id").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("i"), F.col("block").alias("j"))
+    number, large_casts = sizes.agg(F.sum(size * (size - 1) / 2 + size * blocks).cast("long"), F.count_if(size > block_actors)).first()
+    number = number or 0
+    if large_casts:  # each has over block_actors rows, so there are few of them
+        large = F.broadcast(sizes.where(size > block_actors).select("film_id", blocks.alias("blocks")))
+        blocked = cast.join(large, "film_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    else:
+        blocked = cast.withColumn("blocks", F.lit(1).cast("long"))
+    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("actor_id"), F.col("blocks")))
+    # Block i meets block j in (i, j) for i <= j. Both sides of the join are the same rows, so they are shuffled once.
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    seats = blocked.select("film_id", "actor_id", "block", other.alias("other")).select(
+        "film_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "actor_id"
+    )
     met = ["film_id", "i", "j"]
+    seated = dealt(seats, met, number, pairs_per_task)
     pairs = (
-        dealt(left, met, number, pairs_per_task)
-        .join(dealt(right, met, number, pairs_per_task), met)
-        .where("i < j OR a < b")
-        .select(F.least("a", "b").alias("actor_id"), F.greatest("a", "b").alias("costar_id"))
+        seated.alias("a")
+        .join(seated.alias("b"), met)
+        .where("a.block < b.block OR (i = j AND a.actor_id < b.actor_id)")
+        .select(F.least("a.actor_id", "b.actor_id").alias("actor_id"), F.greatest("a.actor_id", "b.actor_id").alias("costar_id"))
     )
     pair = ["actor_id", "costar_id"]
     return dealt(pairs, pair, number, pairs_per_task).groupBy(*pair).agg(F.count("*").alias("film_count"))

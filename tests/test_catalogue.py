@@ -69,6 +69,22 @@ def test_pairs_are_counted_in_more_tasks_as_they_grow(spark):
     assert {(r[0], r[1]): r[2] for r in found.collect()} == {(a, b): 1 + (b < 14) for a, b in combinations(people, 2)}
 
 
+def test_casts_are_shuffled_once_to_be_paired(spark):
+    pairs = [(a, 1) for a in range(10, 21)] + [(a, 2) for a in (12, 10, 12)] + [(10, None), (None, 1), (None, None), (10, 3), (99, 2)]
+    c = credits(spark, *({"actor_id": a, "film_id": b} for a, b in pairs))
+    f, people = films(spark, *({"film_id": k} for k in (1, 2, 2, 3))), actors(spark, *({"actor_id": a} for a in range(10, 21)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = costar_pairs(f, c, people, block_actors=4)
+        rows = found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert len(re.findall(r"[-+] Exchange hashpartitioning\(film_id#\d+L?, i#", plan)) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, rows)) == [(a, b, 1 + ((a, b) == (10, 12))) for a, b in combinations(range(10, 21), 2)]
+
+
 def test_separation_searches_in_more_tasks_as_credits_grow(spark):
     pairs = [(k, k + j) for k in range(4) for j in (0, 1)] + [(k, 20) for k in range(5, 12)] + [(3, 20)]
     c = credits(spark, *({"actor_id": a, "film_id": b} for a, b in pairs))
