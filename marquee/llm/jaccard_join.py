near_copy_groups: drop chance meetings of documents before they are shuffled

Symptom: near_copy_groups shuffled more for each document as the corpus grew.
Evidence: in local runs, five times the documents took 6.6 times the shuffle (131 and 864 MB). Pairs of documents that only share a shingle by chance grew 13 times. Each list of two documents was compared twice, and pairs that had passed the sketches were joined to them again.
Fix: keep a document in a list only if enough of its shingles are left there to link with another one, and drop lists with one document left. Compare lists of two once, and check sketches once. Prune before building the pairs, so that the window over the lists shuffles fewer columns.
Effect: at 0.6 GB of input CPU 978 -> 609 s, shuffle 0.80 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.73 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 5950 -> 4296 s, shuffle 14.83 -> 10.72 GB, spill 0.00 -> 0.00 GB, read 28.86 -> 27.90 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 377 -> 352 MB; with hot keys, at 0.6 GB of input CPU 661 -> 700 s, shuffle 0.32 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.89 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 153 -> 69 MB.

@@ -194,8 +194,8 @@ def _across_groups(rows: pd.DataFrame, similarity: int) -> pd.DataFrame:
     return pd.DataFrame(likely, columns=["a", "b"], dtype=np.int64)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, similarity: int) -> DataFrame:
-    """The ``pairs`` of documents ``a`` and ``b`` that link, decided on their whole sets."""
+def _likely(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The ``pairs`` of documents ``a`` and ``b`` whose sketches allow a link."""
 
     @F.pandas_udf("boolean")
     def may_link(a: pd.Series, b: pd.Series, total: pd.Series) -> pd.Series:
@@ -206,7 +206,12 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int,
     sketches = sets.select("doc_id", "n", "sketch")
     for end in ("a", "b"):
         pairs = pairs.join(sketches.toDF(end, f"n_{end}", f"sketch_{end}"), end)
-    likely = stored(pairs.where(may_link("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))).select("a", "b"), "pairs")
+    return pairs.where(may_link("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _links(likely: DataFrame, documents: DataFrame, words: int, similarity: int) -> DataFrame:
+    """The ``likely`` pairs of documents ``a`` and ``b`` that link, decided on their whole sets."""
+    likely = stored(likely, "pairs")
 
     def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,35 +254,48 @@ def jaccard_groups(
 
     # Most shingles are in one document only, or in others of quite different sizes. Where the
     # next smaller and the next larger set of a list are out of reach, so are all others.
-    # In the first list that two sets share, a set shares nothing that stands before its place,
-    # so with a larger set it can only reach the overlap if enough is left.
-    by_size = Window.partitionBy("shingle").orderBy("n", "doc_id")
-    next_in_size = F.struct(F.lag("doc_id").over(by_size).alias("id"), F.lag("n").over(by_size).alias("n"))
-    first = F.min(F.struct(F.col("doc_id").alias("id"), "n")).over(Window.partitionBy("shingle"))
-    postings = stored(
+    # In the first list that two sets share, neither shares anything that stands before its place,
+    # so both need enough left for the overlap, the larger set at least with the smallest one in reach.
+    in_list = Window.partitionBy("shingle")
+    by_size = in_list.orderBy("n", "doc_id")
+    left = (F.col("n") - F.col("place")) * (100 + similarity)
+    smallest_in_reach = F.greatest(100 * F.col("smallest"), similarity * F.col("n"))
+    entries = (
         sets.select(F.posexplode("short").alias("place", "shingle"), "doc_id", "n")
-        .select("*", next_in_size.alias("next"), first.alias("first"), F.lead("n").over(by_size).alias("after"))
-        .where((F.col("next.n") * 100 >= F.col("n") * similarity) | ((F.col("n") + F.col("after")) * similarity <= (F.col("n") - F.col("place")) * (100 + similarity)))
-        .drop("after", "place"),
+        .select("*", F.lag("n").over(by_size).alias("before"), F.lead("n").over(by_size).alias("after"), F.first("n").over(by_size).alias("smallest"))
+        .where(
+            ((F.col("n") + F.col("after")) * similarity <= left)
+            | ((F.col("before") * 100 >= F.col("n") * similarity) & ((100 * F.col("n") + smallest_in_reach) * similarity <= 100 * left))
+        )
+    )
+    entry = F.struct(F.col("doc_id").alias("id"), "n", "place")
+    postings = stored(
+        entries.select(
+            "shingle", "doc_id", "n", "place",
+            F.lag(entry).over(by_size).alias("next"), F.min(entry).over(in_list).alias("first"), F.count("*").over(in_list).alias("length"),
+        )
+        .where("length > 1"),
         "postings",
     )
     near = (
         postings
-        .select("doc_id", "n", F.explode(F.array("next", "first")).alias("other"))
+        .select("doc_id", "n", "place", F.explode(F.array("next", "first")).alias("other"))
         .where("other.id != doc_id")
-        .where(F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * similarity)
+        .where((F.col("n") + F.col("other.n")) * similarity <= F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place")) * (100 + similarity))
         .select(F.least("other.id", "doc_id").alias("a"), F.greatest("other.id", "doc_id").alias("b"))
         .distinct()
     )
-    links = _links(near, sets, documents, words, similarity)
+    links = _links(_likely(near, sets, similarity), documents, words, similarity)
     groups = stored(connected_components(links), "groups")
 
     # Short lists that hold several groups are compared whole, large ones in pairs of blocks.
+    # Those of two documents have been compared above.
     # Sets of similar size are in one size band or in neighbouring ones, so a list is cut by bands,
     # each with the sets of the band below it as guests.
     band = F.floor(F.ln("n") / (1.001 * math.log(100 / similarity)))
     grouped = stored(
-        postings.join(groups, F.col("doc_id") == F.col("node"), "left")
+        postings.where("length > 2")
+        .join(groups, F.col("doc_id") == F.col("node"), "left")
         .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group_id"), F.posexplode(F.array(band, band + 1)).alias("guest", "band")),
         "postings",
     )
@@ -299,7 +317,7 @@ def jaccard_groups(
         .applyInPandas(lambda rows: _across_groups(rows, similarity), "a long, b long")
         .distinct()
     )
-    more = _links(across, sets, documents, words, similarity)
+    more = _links(across, documents, words, similarity)
     groups = connected_components(links.union(more))
 
     of_class = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select("name", F.coalesce("component", "doc_id").alias("component_id"))

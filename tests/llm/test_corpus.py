@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_good_documents
 from marquee.llm.byte_pairs import BytePairs, add_decoded_bytes, add_token_ids, token_count
@@ -161,6 +162,17 @@ def shingle_sets(texts: dict[int, str], n: int) -> dict[int, set]:
     return out
 
 
+def groups_by_hand(sets: dict[int, set], similarity: int) -> dict[int, int]:
+    """The smallest id that links lead to, comparing every two sets."""
+    group = {k: k for k in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    return group
+
+
 @pytest.mark.parametrize(("words", "similarity"), [(3, 90), (5, 80)])
 def test_near_copies_are_grouped_as_by_brute_force(spark, words, similarity):
     rng, texts = random.Random(words), odd_texts()
@@ -173,16 +185,30 @@ def test_near_copies_are_grouped_as_by_brute_force(spark, words, similarity):
             texts.append(" ".join(copy))
     rows = spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate(texts)], SCHEMA)
     sets = shingle_sets({k: t or "" for k, t in enumerate(texts)}, words)
-    group = {k: k for k in sets}
-    for a in sets:
-        for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]) and group[a] != group[b]:
-                low, high = sorted((group[a], group[b]))
-                group = {k: low if g == high else g for k, g in group.items()}
+    group = groups_by_hand(sets, similarity)
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_groups(rows, words, similarity).collect()}
     assert found == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_documents_that_meet_by_chance_are_compared_once_at_most(spark, monkeypatch):
+    rng, few, texts = random.Random(5), prose(6, 16), [None, "", "one"]
+    for _ in range(60):
+        text = [rng.choice(few) for _ in range(rng.randint(30, 90))]
+        texts += [" ".join(text), " ".join([*text, *rng.choices(few, k=rng.randint(0, 6))])]
+    kept = {"postings": []}
+
+    def noted(rows, purpose):
+        kept.setdefault(purpose, []).append(stored(rows, purpose))
+        return kept[purpose][-1]
+
+    monkeypatch.setattr("marquee.llm.jaccard_join.stored", noted)
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_groups(rows, 3, 90).collect()}
+    assert found == groups_by_hand(shingle_sets({k: t or "" for k, t in enumerate(texts)}, 3), 90)
+    in_lists, across_groups = ([len(set(r[1])) for r in p.groupBy("shingle").agg(F.collect_set("doc_id")).collect()] for p in kept["postings"][:2])
+    assert min(in_lists) == 2 and min(across_groups) > 2
+
+
 def test_divide_skip_finds_exactly_the_candidates_with_enough_overlap():
     rng = random.Random(9)
     for _ in range(200):
