@@ -121,7 +121,7 @@ def actor_careers(films: DataFrame, credits: DataFrame, actors: DataFrame) -> Da
     )
 
 
-def film_documents(films: DataFrame, credits: DataFrame, actors: DataFrame) -> DataFrame:
+def film_documents(films: DataFrame, credits: DataFrame, actors: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One self-contained row per film, with its cast by name in order of ``actor_id``.
 
     Credits are dealt by film before they are listed. A film's credits come from
@@ -129,12 +129,13 @@ def film_documents(films: DataFrame, credits: DataFrame, actors: DataFrame) -> D
     """
     number = credits.count()
     person = F.struct("actor_id", actor_full_name().alias("actor_name"))
-    named = join_actors(credits.select("film_id", "actor_id"), actors, "inner", total=number).select("film_id", person.alias("actor"))
-    listed = dealt(named.repartition("film_id"), "film_id", number).groupBy("film_id").agg(F.sort_array(F.collect_set("actor")).alias("actors"))
+    named = join_actors(credits.select("film_id", "actor_id"), actors, "inner", rows_per_task, number).select("film_id", person.alias("actor"))
+    listed = dealt(named.repartition("film_id"), "film_id", number, rows_per_task).groupBy("film_id").agg(F.sort_array(F.collect_set("actor")).alias("actors"))
     nobody = F.array().cast("array<struct<actor_id:bigint,actor_name:string>>")
     details = ["title", "description", "release_year", "rating", "length", "special_features"]
+    # Films are dealt to as many tasks as the lists, which then stay where they are.
     return (
-        _distinct_films(films, *details)
+        _distinct_films(dealt(films, "film_id", number, rows_per_task), *details)
         .join(listed, "film_id", "left")
         .select("film_id", *details, F.coalesce("actors", nobody).alias("actors"))
     )

@@ -172,6 +172,20 @@ def test_documents_count_credits_once_and_list_them_by_film(spark, monkeypatch):
     }
 
 
+def test_lists_of_actors_stay_where_they_are_made(spark):
+    pairs = [(actor, film) for film in (1, 2, 2, 3) for actor in (7, 8, 9)] + [(77, 2), (8, 99)]
+    c = credits(spark, *({"actor_id": x, "film_id": y} for x, y in pairs))
+    f, a = films(spark, *({"film_id": k} for k in (1, 1, 2, 3, 4))), actors(spark, *({"actor_id": k} for k in (7, 8, 9)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = film_documents(f, c, a, rows_per_task=1)
+        assert not fixed_exchanges(found, "film_id")
+        assert {r["film_id"]: [x["actor_id"] for x in r["actors"]] for r in found.collect()} == {1: [7, 8, 9], 2: [7, 8, 9], 3: [7, 8, 9], 4: []}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def assert_close(spark_rows, exact: dict) -> None:
     found = {r[0]: r[1:] for r in spark_rows}
     assert found.keys() == exact.keys()
